@@ -96,6 +96,42 @@ def read_files(
     return files.select("path", content.alias("content"), *extra)
 
 
+def line_position_columns(with_row: bool = True) -> list:
+    """Columns that locate a scanned line: its file, its split and its scan order.
+
+    Streaming plans cannot number rows, so a watcher selects the file and
+    split only and adds the scan order (``with_row_order``) per micro-batch.
+    """
+    cols = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split")]
+    return cols + ([F.monotonically_increasing_id().alias("_row")] if with_row else [])
+
+
+def with_row_order(rows: DataFrame) -> DataFrame:
+    """Add the scan order ``_row`` to rows taken straight from a text scan."""
+    return rows.withColumn("_row", F.monotonically_increasing_id())
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Number scanned lines from 1 within each file: ``path, line_no, line``.
+
+    ``rows`` holds :func:`line_position_columns` and ``value`` straight from
+    a text scan.  Each split's lines are counted, the counts are summed per
+    file in split order, and each line adds its offset within its split, so
+    only one row per split is shuffled and joined back (broadcast by adaptive
+    execution when small).
+    """
+    splits = rows.groupBy("_file", "_split").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "_file", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return rows.join(splits, ["_file", "_split"]).select(
+        unescape_path(F.col("_file")).alias("path"),
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        decode_utf8(F.col("value")).alias("line"),
+    )
+
+
 def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False) -> DataFrame:
     """Read files line by line: ``path STRING, line STRING`` (plus ``line_no INT``).
 
@@ -121,22 +157,7 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
         unzipped = zipped.select("path", F.explode(split_lines(decode_utf8(F.col("raw")))).alias("line"))
         return plain.unionByName(unzipped)
 
-    rows = scan.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value"),
-    )
-    splits = rows.groupBy("_file", "_split").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
-    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        "_file", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    plain = rows.join(splits, ["_file", "_split"]).select(
-        unescape_path(F.col("_file")).alias("path"),
-        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
-        decode_utf8(F.col("value")).alias("line"),
-    )
+    plain = number_lines(scan.select(*line_position_columns(), F.col("value")))
     unzipped = zipped.select(
         "path", F.posexplode(split_lines(decode_utf8(F.col("raw")))).alias("line_no", "line")
     ).select("path", (F.col("line_no") + 1).cast("int").alias("line_no"), "line")

@@ -1,0 +1,35 @@
+"""Watching folders and notice streams: sources, exactly-once sinks, idle stop."""
+
+from driftwood.streaming.idle import poll_schedule, stop_when_idle
+from driftwood.streaming.jobs import (
+    watch_copy_text_files,
+    watch_delimited_name_counts,
+    watch_delimited_to_avro,
+    watch_file_lengths,
+    watch_quarantine_bad_lines,
+    watch_xml_name_counts,
+    watch_xml_to_avro,
+    watch_xml_to_delimited,
+)
+from driftwood.streaming.sinks import append_avro, append_batches, read_batches, rewrite_counts
+from driftwood.streaming.sources import new_paths, watch_lines, watch_xml
+
+__all__ = [
+    "append_avro",
+    "append_batches",
+    "new_paths",
+    "poll_schedule",
+    "read_batches",
+    "rewrite_counts",
+    "stop_when_idle",
+    "watch_copy_text_files",
+    "watch_delimited_name_counts",
+    "watch_delimited_to_avro",
+    "watch_file_lengths",
+    "watch_lines",
+    "watch_quarantine_bad_lines",
+    "watch_xml",
+    "watch_xml_name_counts",
+    "watch_xml_to_avro",
+    "watch_xml_to_delimited",
+]
