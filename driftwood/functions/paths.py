@@ -38,3 +38,11 @@ def day_folder(path: Column, folder: str) -> Column:
     """The ``YYYY/MM/DD`` segment after ``/<folder>/`` as a DATE, else NULL."""
     segment = F.regexp_extract(path, "/" + folder + r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
     return F.when(segment != "", F.try_to_date(segment, "yyyy/MM/dd"))
+
+
+_GLOB_SPECIAL = set("{}[]*?\\")
+
+
+def glob_escape(path: str) -> str:
+    """Escape glob characters so a reader takes an explicit path literally."""
+    return "".join("\\" + ch if ch in _GLOB_SPECIAL else ch for ch in path)

@@ -13,38 +13,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.functions.paths import unescape_listed_path, unescape_path
+from driftwood.functions.paths import glob_escape, unescape_listed_path, unescape_path
 from driftwood.functions.text import decode_utf8, split_lines
 from driftwood.sources.archives import decompress_contents
 
-_ZIP_GLOB = "*.zip"
+
+
+_PACKED = r"\.(gz|bz2|deflate|zip)$"
+
+
+def _packed(name):
+    """True for file names whose extension asks for decompression."""
+    return F.lower(name).rlike(_PACKED)
+
+
+def _listing(spark: SparkSession, pattern: str) -> DataFrame:
+    """The pattern's files as a ``binaryFile`` relation: listed once, read lazily.
+
+    Every branch below is derived from this one DataFrame, so they share one
+    file index and the pattern is listed once however many branches read it.
+    Selecting only ``path`` and ``length`` reads no content, and filters on
+    ``_metadata.file_name`` prune files before they are opened.
+    """
+    return spark.read.format("binaryFile").load(pattern)
 
 
 def match_files(spark: SparkSession, pattern: str, *, include_empty: bool = True) -> DataFrame:
     """List the files a pattern matches: ``path STRING, length BIGINT`` (stored bytes).
 
-    Only file metadata is read.  A pattern that matches nothing raises
-    ``FileNotFoundError``.  Zero-byte files, which scans skip, are recovered
-    from the driver's file index when ``include_empty`` is set.
+    Only file metadata is read.  A pattern that matches nothing raises.
+    Zero-byte files, which scans skip, are recovered from the file index when
+    ``include_empty`` is set.
     """
-    listing = spark.read.format("binaryFile").load(pattern).select("path", "length")
+    files = _listing(spark, pattern)
+    listing = files.select("path", "length")
     if not include_empty:
         return listing
-    return listing.unionByName(_empty_files(spark, listing, pattern).withColumn("length", F.lit(0).cast("bigint")))
+    return listing.unionByName(_empty_files(spark, files, pattern).withColumn("length", F.lit(0).cast("bigint")))
 
 
-def _empty_files(spark: SparkSession, listing: DataFrame, pattern: str) -> DataFrame:
-    """Paths of the zero-byte files under a pattern.
+def _empty_files(spark: SparkSession, files: DataFrame, pattern: str) -> DataFrame:
+    """Paths of the zero-byte files of a listing.
 
-    Every listed file comes from the driver's file index; the ones no scan
-    returns (``listing`` holds the non-empty ones) are the empty files.  Only
-    paths travel, never content.
+    The file index (already on the driver, where Spark keeps it) names every
+    file; the ones the scan does not return are the empty files.  Only paths
+    travel, never content, and the anti-join is against a metadata-only scan.
     """
-    listed = [unescape_listed_path(p) for p in listing.inputFiles()]
+    listed = [unescape_listed_path(p) for p in files.inputFiles()]
     if not listed:
         raise FileNotFoundError(f"no file matches {pattern}")
     everything = spark.createDataFrame([(p,) for p in listed], "path STRING")
-    return everything.join(listing.select("path"), "path", "left_anti")
+    return everything.join(files.select("path"), "path", "left_anti")
 
 
 def read_files(
@@ -63,37 +82,28 @@ def read_files(
     ``decode=False`` content keeps the raw decompressed bytes, so byte counts
     and UTF-8 validity can still be measured.
 
-    ``on_error="fail"`` fails the job naming the first file that cannot be
-    decompressed; ``on_error="empty"`` logs it and yields empty content with
+    Plain files are read and decoded on the JVM.  Files named ``.gz``,
+    ``.bz2``, ``.deflate`` or ``.zip`` are decompressed in Python, one row per
+    file, so every codec follows the same strict rule: anything short of a
+    complete stream is unreadable.  ``on_error="fail"`` fails the job naming
+    the file; ``on_error="empty"`` logs it and yields empty content with
     ``ok = false``.
     """
-    if on_error == "fail":
-        plain = (
-            spark.read.text(pattern, wholetext=True)
-            .where(~F.lower(F.col("_metadata.file_name")).endswith(".zip"))
-            .select(unescape_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("raw"))
-        )
-        zipped = decompress_contents(
-            spark.read.format("binaryFile").option("pathGlobFilter", _ZIP_GLOB).load(pattern)
-        ).select("path", F.col("raw").cast("string").alias("raw"))
-        files = plain.unionByName(zipped)
-    elif on_error == "empty":
-        files = decompress_contents(
-            spark.read.format("binaryFile").load(pattern), on_error="empty"
-        ).select("path", F.col("raw").cast("string").alias("raw"), "ok")
-    else:
+    if on_error not in ("fail", "empty"):
         raise ValueError("on_error must be 'fail' or 'empty'")
-
+    files = _listing(spark, pattern)
+    name = F.col("_metadata.file_name")
+    plain = files.where(~_packed(name)).select("path", F.col("content").cast("string").alias("raw"), F.lit(True).alias("ok"))
+    packed = decompress_contents(files.where(_packed(name)), on_error=on_error).select(
+        "path", F.col("raw").cast("string").alias("raw"), "ok"
+    )
+    everything = plain.unionByName(packed)
     if include_empty:
-        listing = spark.read.format("binaryFile").load(pattern).select("path")
-        empty = _empty_files(spark, listing, pattern).withColumn("raw", F.lit(""))
-        if on_error == "empty":
-            empty = empty.withColumn("ok", F.lit(True))
-        files = files.unionByName(empty)
-
+        empty = _empty_files(spark, files, pattern).select("path", F.lit("").alias("raw"), F.lit(True).alias("ok"))
+        everything = everything.unionByName(empty)
     content = decode_utf8(F.col("raw")) if decode else F.col("raw")
     extra = ["ok"] if on_error == "empty" else []
-    return files.select("path", content.alias("content"), *extra)
+    return everything.select("path", content.alias("content"), *extra)
 
 
 def line_position_columns(with_row: bool = True) -> list:
@@ -139,18 +149,19 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
     stay; a final terminator does not start an extra line; a leading BOM is
     not part of the first line.  Lines are decoded as UTF-8 with U+FFFD for
     invalid sequences.  Plain and Hadoop-compressed files are split by the
-    text source (large plain files split across tasks); zip archives are
-    unpacked in Python and split on the JVM.
+    text source (large plain files split across tasks); zip archives, found
+    in the same file index, are unpacked in Python and split on the JVM.
 
     ``with_position`` numbers lines from 1 within each file.  Numbering works
     across file splits: each split's lines are counted, the counts are summed
     per file in split order, and each line adds its offset within the split.
     Only one row per split is shuffled for that.
     """
-    scan = spark.read.text(pattern).where(~F.lower(F.col("_metadata.file_name")).endswith(".zip"))
-    zipped = decompress_contents(
-        spark.read.format("binaryFile").option("pathGlobFilter", _ZIP_GLOB).load(pattern)
-    ).select("path", F.col("raw").cast("string").alias("raw"))
+    text = spark.read.text(pattern)
+    scan = text.where(~F.lower(F.col("_metadata.file_name")).endswith(".zip"))
+    zips = [glob_escape(unescape_listed_path(p)) for p in text.inputFiles() if p.lower().endswith(".zip")]
+    archives = spark.read.format("binaryFile").load(zips) if zips else spark.createDataFrame([], "path STRING, content BINARY")
+    zipped = decompress_contents(archives.select("path", "content")).select("path", F.col("raw").cast("string").alias("raw"))
 
     if not with_position:
         plain = scan.select(unescape_path(F.col("_metadata.file_path")).alias("path"), decode_utf8(F.col("value")).alias("line"))
