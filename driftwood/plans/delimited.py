@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.delimited import format_delimited
 from driftwood.operators.aggregates import approx_distinct, count_by, heavy_hitters, sample_rows
-from driftwood.operators.delimited import classify_lines, line_report, parse_delimited, quarantine
+from driftwood.operators.delimited import line_report, parse_delimited, quarantine
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro, write_lines
 from driftwood.sources.files import match_files, read_lines
@@ -54,14 +54,13 @@ def delimited_to_avro_quarantine(
 ) -> DataFrame:
     """Convert valid lines to Avro and set bad lines aside; never fails on bad lines.
 
-    Lines are read and classified once: the classified rows are written to a
-    scratch table, then split into the Avro output and the quarantine.
-    Returns the written ``name, age`` rows.
+    The valid rows go straight from the scan to Avro.  Only the quarantine
+    needs line numbers, so only that (small) branch pays for numbering;
+    reading the input twice is cheaper than copying every line to a scratch
+    table.  Returns the written ``name, age`` rows.
     """
-    lines = classify_lines(read_lines(spark, pattern, with_position=True))
-    classified = materialize(lines, "classified-lines")
-    write_avro(classified.where("ok").select("name", "age"), out, avro_schema)
-    classified.where(~F.col("ok")).select("path", "line_no", "line", "reason").write.parquet(quarantine_out)
+    write_avro(valid_people(spark, pattern), out, avro_schema)
+    quarantine_lines(spark, pattern).write.parquet(quarantine_out)
     return read_avro(spark, out).select("name", "age")
 
 

@@ -45,9 +45,13 @@ def scan_xml(spark: SparkSession, pattern: str, row_tag: str = "person", fields:
 
 
 def xml_to_delimited(spark: SparkSession, pattern: str, out: str, row_tag: str = "person") -> DataFrame:
-    """Write each record as a ``name;age`` line, NULL name as ``null``; return ``line``."""
+    """Write each record as a ``name;age`` line, NULL name as ``null``; return ``line``.
+
+    The lines are written in one pass over the XML; the returned DataFrame
+    is the same plan, evaluated again only if the caller reads it.
+    """
     people = read_xml(spark, pattern, row_tag, PERSON)
-    lines = materialize(people.select(format_delimited([F.col("name"), F.col("age")], ";").alias("line")), "xml-lines")
+    lines = people.select(format_delimited([F.col("name"), F.col("age")], ";").alias("line"))
     write_lines(lines, out, "line")
     return lines
 
