@@ -35,7 +35,13 @@ def _listing(spark: SparkSession, pattern: str) -> DataFrame:
     Selecting only ``path`` and ``length`` reads no content, and filters on
     ``_metadata.file_name`` prune files before they are opened.
     """
-    return spark.read.format("binaryFile").load(pattern)
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.where(_visible(F.col("_metadata.file_name")))
+
+
+def _visible(name):
+    """Names that are not hidden: not starting with ``.`` or ``_`` (partial uploads)."""
+    return ~name.rlike(r"^[._]")
 
 
 def match_files(spark: SparkSession, pattern: str, *, include_empty: bool = True) -> DataFrame:
@@ -59,7 +65,7 @@ def _empty_files(spark: SparkSession, files: DataFrame, pattern: str) -> DataFra
     file; the ones the scan does not return are the empty files.  Only paths
     travel, never content, and the anti-join is against a metadata-only scan.
     """
-    listed = [unescape_listed_path(p) for p in files.inputFiles()]
+    listed = [p for p in map(unescape_listed_path, files.inputFiles()) if not p.rsplit("/", 1)[-1].startswith((".", "_"))]
     if not listed:
         raise FileNotFoundError(f"no file matches {pattern}")
     everything = spark.createDataFrame([(p,) for p in listed], "path STRING")
@@ -158,8 +164,13 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
     Only one row per split is shuffled for that.
     """
     text = spark.read.text(pattern)
-    scan = text.where(~F.lower(F.col("_metadata.file_name")).endswith(".zip"))
-    zips = [glob_escape(unescape_listed_path(p)) for p in text.inputFiles() if p.lower().endswith(".zip")]
+    name = F.col("_metadata.file_name")
+    scan = text.where(_visible(name) & ~F.lower(name).endswith(".zip"))
+    zips = [
+        glob_escape(path)
+        for path in map(unescape_listed_path, text.inputFiles())
+        if path.lower().endswith(".zip") and not path.rsplit("/", 1)[-1].startswith((".", "_"))
+    ]
     archives = spark.read.format("binaryFile").load(zips) if zips else spark.createDataFrame([], "path STRING, content BINARY")
     zipped = decompress_contents(archives.select("path", "content")).select("path", F.col("raw").cast("string").alias("raw"))
 

@@ -49,6 +49,7 @@ def read_xml(
         .option("inferSchema", "false")
         .schema(schema)
         .load(pattern)
+        .where(~F.col("_metadata.file_name").rlike(r"^[._]"))
     )
     cols = []
     if with_path:

@@ -31,11 +31,3 @@ def spark():
 def folder():
     """A new scratch folder for one test's input and output files."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def put(folder: str, relative: str, data: bytes) -> str:
-    path = os.path.join(folder, relative)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "wb") as handle:
-        handle.write(data)
-    return path

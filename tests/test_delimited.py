@@ -1,5 +1,5 @@
 import pytest
-from conftest import put
+from filemaker import put
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -5,7 +5,7 @@ import zipfile
 import zlib
 
 import pytest
-from conftest import put
+from filemaker import put
 
 from driftwood.sources import match_files, read_files, read_lines
 

@@ -1,5 +1,5 @@
 import pytest
-from conftest import put
+from filemaker import put
 from pyspark.sql import functions as F
 
 from driftwood import plans
