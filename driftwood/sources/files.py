@@ -10,6 +10,8 @@ deflate through Hadoop codecs on the JVM, zip through Python
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from driftwood.sources.archives import decompress_contents
 
 
 _PACKED = r"\.(gz|bz2|deflate|zip)$"
+_PACKED_NAME = re.compile(_PACKED)
 
 
 def _packed(name):
@@ -58,14 +61,20 @@ def match_files(spark: SparkSession, pattern: str, *, include_empty: bool = True
     return listing.unionByName(_empty_files(spark, files, pattern).withColumn("length", F.lit(0).cast("bigint")))
 
 
-def _empty_files(spark: SparkSession, files: DataFrame, pattern: str) -> DataFrame:
+def _listed(files: DataFrame) -> list[str]:
+    """Plain paths of the visible files in a relation's file index (already on the driver)."""
+    paths = map(unescape_listed_path, files.inputFiles())
+    return [p for p in paths if not p.rsplit("/", 1)[-1].startswith((".", "_"))]
+
+
+def _empty_files(spark: SparkSession, files: DataFrame, pattern: str, listed: list[str] | None = None) -> DataFrame:
     """Paths of the zero-byte files of a listing.
 
     The file index (already on the driver, where Spark keeps it) names every
     file; the ones the scan does not return are the empty files.  Only paths
     travel, never content, and the anti-join is against a metadata-only scan.
     """
-    listed = [p for p in map(unescape_listed_path, files.inputFiles()) if not p.rsplit("/", 1)[-1].startswith((".", "_"))]
+    listed = _listed(files) if listed is None else listed
     if not listed:
         raise FileNotFoundError(f"no file matches {pattern}")
     everything = spark.createDataFrame([(p,) for p in listed], "path STRING")
@@ -98,14 +107,20 @@ def read_files(
     if on_error not in ("fail", "empty"):
         raise ValueError("on_error must be 'fail' or 'empty'")
     files = _listing(spark, pattern)
+    listed = _listed(files)
+    if not listed:
+        raise FileNotFoundError(f"no file matches {pattern}")
     name = F.col("_metadata.file_name")
-    plain = files.where(~_packed(name)).select("path", F.col("content").cast("string").alias("raw"), F.lit(True).alias("ok"))
-    packed = decompress_contents(files.where(_packed(name)), on_error=on_error).select(
-        "path", F.col("raw").cast("string").alias("raw"), "ok"
+    everything = files.where(~_packed(name)).select(
+        "path", F.col("content").cast("string").alias("raw"), F.lit(True).alias("ok")
     )
-    everything = plain.unionByName(packed)
+    if any(_PACKED_NAME.search(p.rsplit("/", 1)[-1].lower()) for p in listed):
+        packed = decompress_contents(files.where(_packed(name)), on_error=on_error).select(
+            "path", F.col("raw").cast("string").alias("raw"), "ok"
+        )
+        everything = everything.unionByName(packed)
     if include_empty:
-        empty = _empty_files(spark, files, pattern).select("path", F.lit("").alias("raw"), F.lit(True).alias("ok"))
+        empty = _empty_files(spark, files, pattern, listed).select("path", F.lit("").alias("raw"), F.lit(True).alias("ok"))
         everything = everything.unionByName(empty)
     content = decode_utf8(F.col("raw")) if decode else F.col("raw")
     extra = ["ok"] if on_error == "empty" else []
@@ -166,20 +181,21 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
     text = spark.read.text(pattern)
     name = F.col("_metadata.file_name")
     scan = text.where(_visible(name) & ~F.lower(name).endswith(".zip"))
-    zips = [
-        glob_escape(path)
-        for path in map(unescape_listed_path, text.inputFiles())
-        if path.lower().endswith(".zip") and not path.rsplit("/", 1)[-1].startswith((".", "_"))
-    ]
-    archives = spark.read.format("binaryFile").load(zips) if zips else spark.createDataFrame([], "path STRING, content BINARY")
-    zipped = decompress_contents(archives.select("path", "content")).select("path", F.col("raw").cast("string").alias("raw"))
+    zips = [glob_escape(path) for path in _listed(text) if path.lower().endswith(".zip")]
+    zipped = None
+    if zips:
+        archives = spark.read.format("binaryFile").load(zips).select("path", "content")
+        zipped = decompress_contents(archives).select("path", F.col("raw").cast("string").alias("raw"))
 
     if not with_position:
         plain = scan.select(unescape_path(F.col("_metadata.file_path")).alias("path"), decode_utf8(F.col("value")).alias("line"))
-        unzipped = zipped.select("path", F.explode(split_lines(decode_utf8(F.col("raw")))).alias("line"))
-        return plain.unionByName(unzipped)
+        if zipped is None:
+            return plain
+        return plain.unionByName(zipped.select("path", F.explode(split_lines(decode_utf8(F.col("raw")))).alias("line")))
 
     plain = number_lines(scan.select(*line_position_columns(), F.col("value")))
+    if zipped is None:
+        return plain
     unzipped = zipped.select(
         "path", F.posexplode(split_lines(decode_utf8(F.col("raw")))).alias("line_no", "line")
     ).select("path", (F.col("line_no") + 1).cast("int").alias("line_no"), "line")
