@@ -22,6 +22,7 @@ from driftwood.functions.text import (
     has_bom,
     is_invalid_utf8,
     split_lines,
+    text_length,
     utf16_length,
 )
 
@@ -37,6 +38,7 @@ __all__ = [
     "line_reason",
     "split_lines",
     "strict_int",
+    "text_length",
     "unescape_path",
     "utf16_length",
     "xml_int_or_zero",

@@ -39,6 +39,17 @@ def utf16_length(text: Column) -> Column:
     return (F.length(text) + F.regexp_count(text, F.lit(_SUPPLEMENTARY))).cast("bigint")
 
 
+def text_length(text: Column, unit: str = "utf16") -> Column:
+    """Length of decoded text in ``utf16`` code units, ``code_points`` or UTF-8 ``bytes``."""
+    if unit == "utf16":
+        return utf16_length(text)
+    if unit == "code_points":
+        return F.length(text).cast("bigint")
+    if unit == "bytes":
+        return F.octet_length(text).cast("bigint")
+    raise ValueError("unit must be 'utf16', 'code_points' or 'bytes'")
+
+
 def split_lines(text: Column) -> Column:
     """Split decoded content into lines at LF, CRLF or CR, terminators removed.
 

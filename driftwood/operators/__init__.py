@@ -15,8 +15,11 @@ from driftwood.operators.delimited import (
     quarantine,
 )
 from driftwood.operators.duplicates import first_notices, repeated_contents
+from driftwood.operators.records import avro_fields, conform
 
 __all__ = [
+    "avro_fields",
+    "conform",
     "approx_distinct",
     "classify_lines",
     "count_by",

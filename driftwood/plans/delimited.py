@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.delimited import format_delimited
 from driftwood.operators.aggregates import approx_distinct, count_by, heavy_hitters, sample_rows
 from driftwood.operators.delimited import line_report, parse_delimited, quarantine
+from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro, write_lines
 from driftwood.sources.files import match_files, read_lines
@@ -32,7 +33,7 @@ def delimited_to_avro(spark: SparkSession, pattern: str, out: str, avro_schema:
     output.  Returns the written ``name, age`` rows.
     """
     people = parse_delimited(read_lines(spark, pattern), on_error="fail")
-    write_avro(people, out, avro_schema)
+    write_avro(conform(people, avro_schema), out, avro_schema)
     return read_avro(spark, out).select("name", "age")
 
 
@@ -59,7 +60,7 @@ def delimited_to_avro_quarantine(
     reading the input twice is cheaper than copying every line to a scratch
     table.  Returns the written ``name, age`` rows.
     """
-    write_avro(valid_people(spark, pattern), out, avro_schema)
+    write_avro(conform(valid_people(spark, pattern), avro_schema), out, avro_schema)
     quarantine_lines(spark, pattern).write.parquet(quarantine_out)
     return read_avro(spark, out).select("name", "age")
 

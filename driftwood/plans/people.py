@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators.delimited import parse_delimited
+from driftwood.operators.records import conform
 from driftwood.plans.delimited import valid_people
 from driftwood.plans.xml_records import PERSON
 from driftwood.sinks import read_avro, write_avro
@@ -26,7 +27,7 @@ def all_people_to_avro(
     """
     lines = parse_delimited(read_lines(spark, delimited_pattern), on_error="fail")
     records = read_xml(spark, xml_pattern, row_tag, PERSON)
-    write_avro(lines.unionByName(records), out, avro_schema)
+    write_avro(conform(lines.unionByName(records), avro_schema), out, avro_schema)
     return read_avro(spark, out).select("name", "age")
 
 

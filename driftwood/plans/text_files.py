@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.paths import day_folder
-from driftwood.functions.text import decode_utf8, has_bom, is_invalid_utf8, split_lines, utf16_length
+from driftwood.functions.text import decode_utf8, has_bom, is_invalid_utf8, utf16_length
 from driftwood.operators.aggregates import length_quantiles
 from driftwood.operators.duplicates import repeated_contents
+from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import drain, read_avro, write_avro, write_lines
 from driftwood.sources.archives import decompress_contents, read_listed_files
-from driftwood.sources.files import read_files
+from driftwood.sources.files import read_files, read_lines
 
 
 def file_lengths(spark: SparkSession, pattern: str, out: str) -> DataFrame:
@@ -52,7 +53,7 @@ def copy_text_files(spark: SparkSession, pattern: str, out: str) -> DataFrame:
 
 def text_files_to_avro(spark: SparkSession, pattern: str, out: str, avro_schema: str) -> DataFrame:
     """Store each file as one Avro record ``path, content`` with the given schema."""
-    write_avro(read_files(spark, pattern), out, avro_schema)
+    write_avro(conform(read_files(spark, pattern), avro_schema), out, avro_schema)
     return read_avro(spark, out).select("path", "content")
 
 
@@ -93,8 +94,6 @@ def repeated_file_contents(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_note_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line of the matched files: ``path, line``."""
-    from driftwood.sources.files import read_lines
-
     return read_lines(spark, pattern)
 
 
@@ -103,16 +102,16 @@ def forced_gzip_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     A body that is not a complete gzip stream fails the job, naming the file.
     """
-    files = decompress_contents(spark.read.format("binaryFile").load(pattern), codec="gzip")
-    return files.select("path", F.explode(split_lines(decode_utf8(F.col("raw").cast("string")))).alias("line"))
+    return read_lines(spark, pattern, compression="gzip")
 
 
 def zip_archives(spark: SparkSession, pattern: str) -> DataFrame:
     """The single entry of each matched ``.zip`` archive, decoded: ``path, content``."""
-    files = decompress_contents(
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(pattern), codec="zip"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(pattern)
+    visible = files.where(~F.col("_metadata.file_name").rlike(r"^[._]"))
+    return decompress_contents(visible, codec="zip").select(
+        "path", decode_utf8(F.col("raw").cast("string")).alias("content")
     )
-    return files.select("path", decode_utf8(F.col("raw").cast("string")).alias("content"))
 
 
 def read_listed_text(files: DataFrame, *, path_col: str = "path") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.delimited import format_delimited
 from driftwood.operators.aggregates import count_by
+from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import drain, read_avro, write_avro, write_lines
 from driftwood.sources.archives import read_listed_files
@@ -58,7 +59,7 @@ def xml_to_delimited(spark: SparkSession, pattern: str, out: str, row_tag: str =
 
 def xml_to_avro(spark: SparkSession, pattern: str, out: str, avro_schema: str, row_tag: str = "person") -> DataFrame:
     """Convert records to Avro ``name, age`` with the given schema; return the written rows."""
-    write_avro(read_xml(spark, pattern, row_tag, PERSON), out, avro_schema)
+    write_avro(conform(read_xml(spark, pattern, row_tag, PERSON), avro_schema), out, avro_schema)
     return read_avro(spark, out).select("name", "age")
 
 

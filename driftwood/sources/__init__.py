@@ -2,10 +2,12 @@
 
 from driftwood.sources.archives import decompress, decompress_contents, read_listed_files
 from driftwood.sources.files import match_files, read_files, read_lines
-from driftwood.sources.storage import fs_uri, s3a_options, storage_options_by_file
-from driftwood.sources.xml import inspect_xml, read_xml
+from driftwood.sources.storage import apply_s3a_options, fs_uri, s3a_options, storage_options_by_file
+from driftwood.sources.xml import check_xml_root, inspect_xml, read_xml
 
 __all__ = [
+    "check_xml_root",
+    "apply_s3a_options",
     "decompress",
     "decompress_contents",
     "fs_uri",

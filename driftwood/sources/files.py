@@ -88,6 +88,7 @@ def read_files(
     on_error: str = "fail",
     decode: bool = True,
     include_empty: bool = True,
+    compression: str = "auto",
 ) -> DataFrame:
     """Read each file whole, decompressed by extension: one row per file.
 
@@ -102,7 +103,9 @@ def read_files(
     file, so every codec follows the same strict rule: anything short of a
     complete stream is unreadable.  ``on_error="fail"`` fails the job naming
     the file; ``on_error="empty"`` logs it and yields empty content with
-    ``ok = false``.
+    ``ok = false``.  ``compression`` names a codec (``gzip``, ``bzip2``,
+    ``deflate``, ``zip``) to apply to every file whatever its name; a
+    zero-byte file is then unreadable too.
     """
     if on_error not in ("fail", "empty"):
         raise ValueError("on_error must be 'fail' or 'empty'")
@@ -110,6 +113,8 @@ def read_files(
     listed = _listed(files)
     if not listed:
         raise FileNotFoundError(f"no file matches {pattern}")
+    if compression != "auto":
+        return _read_forced(spark, files, pattern, listed, compression, on_error, decode, include_empty)
     name = F.col("_metadata.file_name")
     everything = files.where(~_packed(name)).select(
         "path", F.col("content").cast("string").alias("raw"), F.lit(True).alias("ok")
@@ -127,6 +132,23 @@ def read_files(
     return everything.select("path", content.alias("content"), *extra)
 
 
+def _read_forced(spark, files, pattern, listed, codec, on_error, decode, include_empty) -> DataFrame:
+    everything = decompress_contents(files, codec=codec, on_error=on_error).select(
+        "path", F.col("raw").cast("string").alias("raw"), "ok"
+    )
+    if include_empty:
+        empty = _empty_files(spark, files, pattern, listed)
+        if on_error == "fail":
+            failed = F.raise_error(F.concat(F.lit(f"cannot read as {codec}: "), F.col("path")))
+            empty = empty.select("path", failed.cast("string").alias("raw"), F.lit(False).alias("ok"))
+        else:
+            empty = empty.select("path", F.lit("").alias("raw"), F.lit(False).alias("ok"))
+        everything = everything.unionByName(empty)
+    content = decode_utf8(F.col("raw")) if decode else F.col("raw")
+    extra = ["ok"] if on_error == "empty" else []
+    return everything.select("path", content.alias("content"), *extra)
+
+
 def line_position_columns(with_row: bool = True) -> list:
     """Columns that locate a scanned line: its file, its split and its scan order.
 
@@ -163,7 +185,7 @@ def number_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False, compression: str = "auto") -> DataFrame:
     """Read files line by line: ``path STRING, line STRING`` (plus ``line_no INT``).
 
     Lines end at LF, CRLF or a lone CR and lose their terminator; empty lines
@@ -177,7 +199,16 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
     across file splits: each split's lines are counted, the counts are summed
     per file in split order, and each line adds its offset within the split.
     Only one row per split is shuffled for that.
+
+    ``compression`` names a codec to apply to every file whatever its name
+    (for example gzip under ``.dat`` or ``.log``); such files are read whole.
     """
+    if compression != "auto":
+        whole = read_files(spark, pattern, compression=compression, include_empty=False)
+        if with_position:
+            exploded = whole.select("path", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
+            return exploded.select("path", (F.col("line_no") + 1).cast("int").alias("line_no"), "line")
+        return whole.select("path", F.explode(split_lines(F.col("content"))).alias("line"))
     text = spark.read.text(pattern)
     name = F.col("_metadata.file_name")
     scan = text.where(_visible(name) & ~F.lower(name).endswith(".zip"))

@@ -68,3 +68,14 @@ def storage_options_by_file(
         F.col("loc.region").alias("region"),
         F.col("loc.part_size_bytes").alias("part_size_bytes"),
     )
+
+
+def apply_s3a_options(spark, options: dict[str, str]) -> None:
+    """Set S3A options on the running session's Hadoop configuration.
+
+    Takes the keys :func:`s3a_options` returns (``spark.hadoop.`` prefix
+    optional); reads and writes started afterwards use them.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for key, value in options.items():
+        conf.set(key.removeprefix("spark.hadoop."), value)

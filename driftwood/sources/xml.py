@@ -31,15 +31,20 @@ def read_xml(
     fields: dict[str, str],
     *,
     with_path: bool = False,
+    root_tag: str | None = None,
 ) -> DataFrame:
     """Bind each ``row_tag`` element of the matched files to a typed row.
 
     ``fields`` maps child element names to ``"string"`` or ``"int"``.  A
     string field is the child's text, NULL when absent and '' when empty; an
     int field is the whitespace-trimmed text when it is an optional sign and
-    ASCII digits within 32-bit range, else 0.  The root element is not
-    checked.  Only the fields a query uses are parsed.
+    ASCII digits within 32-bit range, else 0.  Only the fields a query uses
+    are parsed.  The root element is not checked unless ``root_tag`` is
+    given; then every file's document element is compared first, and the
+    first file with another root raises ``ValueError`` naming it.
     """
+    if root_tag is not None:
+        check_xml_root(spark, pattern, root_tag)
     schema = ", ".join(f"`{name}` STRING" for name in fields)
     records = (
         spark.read.format("xml")
@@ -64,6 +69,26 @@ def read_xml(
     return records.select(*cols)
 
 
+# Prolog items that may precede the document element: BOM, white space,
+# declarations and processing instructions, comments, a DOCTYPE.
+_ROOT_ELEMENT = r"^\x{FEFF}?(?:\s+|<\?[\s\S]*?\?>|<!--[\s\S]*?-->|<!DOCTYPE[^>]*>)*<([A-Za-z_:][-\w.:]*)"
+
+
+def check_xml_root(spark: SparkSession, pattern: str, root_tag: str) -> None:
+    """Raise ``ValueError`` naming a matched file whose document element is not ``root_tag``.
+
+    Only the head of each file (its first 64 KiB) is searched for the first
+    element after the prolog.
+    """
+    heads = spark.read.text(pattern, wholetext=True).select(
+        unescape_path(F.col("_metadata.file_path")).alias("path"),
+        F.regexp_extract(F.substring("value", 1, 65536), _ROOT_ELEMENT, 1).alias("root"),
+    )
+    wrong = heads.where(F.col("root") != root_tag).limit(1).collect()
+    if wrong:
+        raise ValueError(f"{wrong[0].path}: root element <{wrong[0].root}>, expected <{root_tag}>")
+
+
 _REPORT_SCHEMA = (
     "path STRING, well_formed BOOLEAN, root STRING, records BIGINT, null_names BIGINT, default_ages BIGINT"
 )
