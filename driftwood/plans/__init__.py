@@ -6,13 +6,14 @@ from driftwood.plans.delimited import (
     delimited_to_avro,
     delimited_to_avro_quarantine,
     heavy_hitter_names,
+    name_case_variants,
     quarantine_bad_lines,
     quarantine_lines,
     sample_people,
     valid_people,
     validate_delimited_files,
 )
-from driftwood.plans.notices import dedupe_file_arrivals, storage_options
+from driftwood.plans.notices import arrival_delays, dedupe_file_arrivals, storage_options, unannounced_files
 from driftwood.plans.people import all_people_to_avro, name_counts_all_sources
 from driftwood.plans.text_files import (
     copy_text_files,
@@ -43,6 +44,7 @@ __all__ = [
     "age_value_counts",
     "all_people_to_avro",
     "approx_distinct_names",
+    "arrival_delays",
     "copy_text_files",
     "dedupe_file_arrivals",
     "delimited_name_counts",
@@ -53,6 +55,7 @@ __all__ = [
     "folder_length_totals",
     "forced_gzip_lines",
     "heavy_hitter_names",
+    "name_case_variants",
     "name_counts_all_sources",
     "note_length_quantiles",
     "quarantine_bad_lines",
@@ -66,6 +69,7 @@ __all__ = [
     "scan_xml",
     "storage_options",
     "text_files_to_avro",
+    "unannounced_files",
     "unreadable_files",
     "valid_people",
     "validate_delimited_files",

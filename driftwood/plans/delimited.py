@@ -83,3 +83,18 @@ def heavy_hitter_names(spark: SparkSession, pattern: str, min_share: float = 0.0
 def sample_people(spark: SparkSession, pattern: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of the valid ``name, age`` rows."""
     return sample_rows(valid_people(spark, pattern), fraction, seed)
+
+
+def name_case_variants(spark: SparkSession, pattern: str) -> DataFrame:
+    """Names on valid lines that differ only by letter case.
+
+    Returns ``folded, spellings, lines``: the lower-cased name, its distinct
+    spellings (sorted) and the number of valid lines bearing any of them, for
+    every folded name written in two or more ways.  Counts per spelling are
+    combined before the shuffle, so a hot name costs one row per task.
+    """
+    spellings = count_by(valid_people(spark, pattern).select("name"), "name")
+    folded = spellings.groupBy(F.lower("name").alias("folded")).agg(
+        F.array_sort(F.collect_list("name")).alias("spellings"), F.sum("count").cast("bigint").alias("lines")
+    )
+    return folded.where(F.size("spellings") >= 2)
