@@ -112,3 +112,14 @@ def test_s3a_options_carry_no_credentials():
 def test_fs_uri(spark):
     df = spark.createDataFrame([("s3://b/k",), ("file:/x",)], "u STRING")
     assert [r.v for r in df.select(fs_uri(F.col("u")).alias("v")).collect()] == ["s3a://b/k", "file:/x"]
+
+
+def test_heavy_hitter_summaries_stay_within_their_bound(spark):
+    # Few counters per task, many tasks: each estimate may fall short by at most rows / (k + 1).
+    names = ["hot"] * 2000 + ["warm"] * 300 + [f"tail{i % 900}" for i in range(7700)]
+    df = spark.createDataFrame([(n,) for n in names], "name STRING").repartition(8)
+    k = 50
+    got = {r.name: r.share for r in heavy_hitters(df, "name", min_share=0.02, floor=0.0, counters=k).collect()}
+    true = {"hot": 0.2, "warm": 0.03}
+    for name, share in true.items():
+        assert share - 1 / (k + 1) <= got[name] <= share
