@@ -22,11 +22,6 @@ def field(line: Column, n: int, sep: str = ";") -> Column:
     return F.split_part(line, F.lit(sep), F.lit(n))
 
 
-def has_field(line: Column, n: int, sep: str = ";") -> Column:
-    """True when the line has at least n fields."""
-    return F.size(F.split(line, _regex_quote(sep), -1)) >= n
-
-
 def strict_int(text: Column) -> Column:
     """The 32-bit integer the text spells, or NULL when it is not strictly one."""
     return F.when(text.rlike(STRICT_INT_PATTERN), text.try_cast("int"))
@@ -54,7 +49,3 @@ def line_reason(line: Column, sep: str = ";") -> Column:
 def format_delimited(cols: list[Column], sep: str, null_text: str = "null") -> Column:
     """Join values with ``sep`` unquoted, printing NULL as ``null_text``."""
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit(null_text)) for c in cols])
-
-
-def _regex_quote(sep: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)

@@ -1,6 +1,5 @@
 import pytest
 from filemaker import put
-from pyspark.sql import functions as F
 
 from driftwood import plans
 from driftwood.sources import inspect_xml, read_xml
