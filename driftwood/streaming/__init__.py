@@ -11,15 +11,25 @@ from driftwood.streaming.jobs import (
     watch_xml_to_avro,
     watch_xml_to_delimited,
 )
-from driftwood.streaming.sinks import append_avro, append_batches, read_batches, rewrite_counts
+from driftwood.streaming.sinks import (
+    append_avro,
+    append_batches,
+    latest_version,
+    read_batches,
+    read_latest,
+    rewrite_counts,
+    write_once,
+)
 from driftwood.streaming.sources import new_paths, watch_lines, watch_xml
 
 __all__ = [
     "append_avro",
     "append_batches",
+    "latest_version",
     "new_paths",
     "poll_schedule",
     "read_batches",
+    "read_latest",
     "rewrite_counts",
     "stop_when_idle",
     "watch_copy_text_files",
@@ -32,4 +42,5 @@ __all__ = [
     "watch_xml_name_counts",
     "watch_xml_to_avro",
     "watch_xml_to_delimited",
+    "write_once",
 ]
