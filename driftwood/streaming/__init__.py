@@ -6,6 +6,7 @@ from driftwood.streaming.jobs import (
     watch_delimited_name_counts,
     watch_delimited_to_avro,
     watch_file_lengths,
+    watch_first_notices,
     watch_quarantine_bad_lines,
     watch_xml_name_counts,
     watch_xml_to_avro,
@@ -36,6 +37,7 @@ __all__ = [
     "watch_delimited_name_counts",
     "watch_delimited_to_avro",
     "watch_file_lengths",
+    "watch_first_notices",
     "watch_lines",
     "watch_quarantine_bad_lines",
     "watch_xml",
