@@ -11,7 +11,7 @@ from driftwood.operators.delimited import line_report, parse_delimited, quaranti
 from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro, write_lines
-from driftwood.sources.files import match_files, read_lines
+from driftwood.sources.files import files_of, read_lines
 
 
 def valid_people(spark: SparkSession, pattern: str) -> DataFrame:
@@ -66,8 +66,13 @@ def delimited_to_avro_quarantine(
 
 
 def validate_delimited_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Per file: ``path, lines, empty_lines, valid_lines, bad_lines``; empty files report zeros."""
-    return line_report(read_lines(spark, pattern), match_files(spark, pattern))
+    """Per file: ``path, lines, empty_lines, valid_lines, bad_lines``; empty files report zeros.
+
+    The file list comes from the line read's own file index, so the pattern
+    is listed once.
+    """
+    lines = read_lines(spark, pattern)
+    return line_report(lines, files_of(lines))
 
 
 def approx_distinct_names(spark: SparkSession, pattern: str, rsd: float = 0.005) -> DataFrame:

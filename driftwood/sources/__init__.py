@@ -1,7 +1,7 @@
 """Readers: file listing, whole files, lines, XML records, archives, storage."""
 
 from driftwood.sources.archives import decompress, decompress_contents, read_listed_files
-from driftwood.sources.files import match_files, read_files, read_lines
+from driftwood.sources.files import files_of, match_files, read_files, read_lines
 from driftwood.sources.storage import apply_s3a_options, fs_uri, s3a_options, storage_options_by_file
 from driftwood.sources.xml import check_xml_root, inspect_xml, read_xml
 
@@ -10,6 +10,7 @@ __all__ = [
     "apply_s3a_options",
     "decompress",
     "decompress_contents",
+    "files_of",
     "fs_uri",
     "inspect_xml",
     "match_files",

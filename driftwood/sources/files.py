@@ -67,6 +67,16 @@ def _listed(files: DataFrame) -> list[str]:
     return [p for p in paths if not p.rsplit("/", 1)[-1].startswith((".", "_"))]
 
 
+def files_of(df: DataFrame) -> DataFrame:
+    """The visible files a DataFrame reads, zero-byte ones included: ``path``.
+
+    Taken from the file indexes already built for ``df``, so nothing is
+    listed again; only paths pass through the driver.
+    """
+    listed = _listed(df)
+    return df.sparkSession.createDataFrame([(p,) for p in listed], "path STRING")
+
+
 def _empty_files(spark: SparkSession, files: DataFrame, pattern: str, listed: list[str] | None = None) -> DataFrame:
     """Paths of the zero-byte files of a listing.
 
