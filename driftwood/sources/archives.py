@@ -1,11 +1,12 @@
-"""Decompression that Hadoop codecs cannot do, and reads of explicitly named files.
+"""Strict decompression of whole files, and reads of explicitly named files.
 
 Spark's file sources pick a codec from the file extension and know gzip,
-bzip2 and deflate, but not zip, not gzip under another name, and they skip
+bzip2 and deflate, but not zip or gzip under another name, and they skip
 files whose names start with ``.`` or ``_`` even when named explicitly.
-These cases go through Arrow batches into Python, one row per file, where the
-standard library does the decompression in C.  Only raw bytes come back; the
-caller decodes them on the JVM like any other content.
+Whole files therefore go through Arrow batches into Python, one row per
+file, where the standard library decompresses in C and treats anything short
+of one complete stream as unreadable, for every codec alike.  Only raw bytes
+come back; the caller decodes them on the JVM like any other content.
 """
 
 from __future__ import annotations

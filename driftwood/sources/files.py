@@ -1,11 +1,13 @@
 """File listing, whole-file reads and line reads over a path or glob pattern.
 
-Spark lists the pattern once on the driver, skips names starting with ``.``
-or ``_`` and does not descend into sub-folders of matched files.  Scans drop
-zero-byte files, so readers that promise one row per file add those back
-from the listing.  Decompression follows the file extension: gzip, bzip2 and
-deflate through Hadoop codecs on the JVM, zip through Python
-(:mod:`driftwood.sources.archives`).
+Each read lists its pattern once (Spark keeps the file index on the driver)
+and skips names starting with ``.`` or ``_``.  Scans drop zero-byte files, so
+readers that promise one row per file add those back from the same index.
+Decompression follows the file extension.  Whole-file reads keep plain files
+on the JVM and decompress ``.gz``, ``.bz2``, ``.deflate`` and ``.zip`` in
+Python under one strict rule (:mod:`driftwood.sources.archives`); line reads
+use Hadoop's streaming codecs, so large plain files still split into tasks,
+and unpack zip archives in Python.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from driftwood.functions.paths import glob_escape, unescape_listed_path, unescap
 from driftwood.functions.text import decode_utf8, split_lines
 from driftwood.sources.archives import decompress_contents
 
-
-
 _PACKED = r"\.(gz|bz2|deflate|zip)$"
 _PACKED_NAME = re.compile(_PACKED)
 
