@@ -32,6 +32,7 @@ def read_xml(
     *,
     with_path: bool = False,
     root_tag: str | None = None,
+    split_records: bool = False,
 ) -> DataFrame:
     """Bind each ``row_tag`` element of the matched files to a typed row.
 
@@ -42,10 +43,15 @@ def read_xml(
     are parsed.  The root element is not checked unless ``root_tag`` is
     given; then every file's document element is compared first, and the
     first file with another root raises ``ValueError`` naming it.
+
+    ``split_records=True`` reads very large files in many tasks instead of
+    one per file (see :func:`split_xml_records`).
     """
     if root_tag is not None:
         check_xml_root(spark, pattern, root_tag)
     schema = ", ".join(f"`{name}` STRING" for name in fields)
+    if split_records:
+        return _bind(split_xml_records(spark, pattern, row_tag, schema), fields, with_path)
     records = (
         spark.read.format("xml")
         .option("rowTag", row_tag)
@@ -56,9 +62,14 @@ def read_xml(
         .load(pattern)
         .where(~F.col("_metadata.file_name").rlike(r"^[._]"))
     )
-    cols = []
     if with_path:
-        cols.append(unescape_path(F.col("_metadata.file_path")).alias("path"))
+        records = records.withColumn("path", unescape_path(F.col("_metadata.file_path")))
+    return _bind(records, fields, with_path)
+
+
+def _bind(records: DataFrame, fields: dict[str, str], with_path: bool) -> DataFrame:
+    """Type the string fields: ints strictly with a 0 default, strings as read."""
+    cols = [F.col("path")] if with_path else []
     for name, kind in fields.items():
         if kind == "int":
             cols.append(xml_int_or_zero(F.col(name)).alias(name))
@@ -69,6 +80,30 @@ def read_xml(
     return records.select(*cols)
 
 
+def split_xml_records(spark: SparkSession, pattern: str, row_tag: str, schema: str) -> DataFrame:
+    """Records of large XML files, read in byte-range splits: the ``schema`` fields plus ``path``.
+
+    The text source splits the files at the record's closing tag (a custom
+    line separator, so any byte range of a file can be read on its own);
+    each piece is cut at its last opening tag and parsed with ``from_xml``.
+    An opening tag after an unclosed ``<!--`` in the same piece is a
+    commented-out record and is skipped.  Not for records that close inside
+    CDATA, self-closing records or comments spanning several records; a cut
+    final record fails the job.
+    """
+    close = f"</{row_tag}>"
+    pieces = spark.read.option("lineSep", close).text(pattern)
+    pieces = pieces.where(~F.col("_metadata.file_name").rlike(r"^[._]"))
+    record = F.regexp_extract("value", r"(?s)^.*(<" + row_tag + r"[\s>/].*)$", 1)
+    before = F.substring("value", F.lit(1), F.length("value") - F.length(record))
+    commented = before.rlike(r"<!--(?:(?!-->)[\s\S])*$")
+    options = {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}
+    parsed = F.from_xml(F.concat(record, F.lit(close)), schema, options)
+    kept = pieces.where((record != "") & ~commented)
+    rows = kept.select(unescape_path(F.col("_metadata.file_path")).alias("path"), parsed.alias("r"))
+    return rows.select("path", "r.*")
+
+
 # Prolog items that may precede the document element: BOM, white space,
 # declarations and processing instructions, comments, a DOCTYPE.
 _ROOT_ELEMENT = r"^\x{FEFF}?(?:\s+|<\?[\s\S]*?\?>|<!--[\s\S]*?-->|<!DOCTYPE[^>]*>)*<([A-Za-z_:][-\w.:]*)"
