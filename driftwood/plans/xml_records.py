@@ -17,7 +17,9 @@ PERSON = {"name": "string", "age": "int"}
 RECORD = {"name": "string", "age": "int", "comment": "string"}
 
 
-def xml_name_counts(spark: SparkSession, pattern: str, out: str, row_tag: str = "record", *, prefix: str | None = None) -> DataFrame:
+def xml_name_counts(
+    spark: SparkSession, pattern: str, out: str, row_tag: str = "record", *, prefix: str | None = None
+) -> DataFrame:
     """Count records per name (NULL is one group) and write ``name,count`` lines.
 
     Only the ``name`` child is parsed.  With ``prefix`` the output files are

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from driftwood.session import avro_format
 
 
-def write_lines(df: DataFrame, path: str, line: str | Column = "line", *, mode: str = "errorifexists", prefix: str | None = None) -> None:
+def write_lines(
+    df: DataFrame, path: str, line: str | Column = "line", *, mode: str = "errorifexists", prefix: str | None = None
+) -> None:
     """Write one text line per row: the value, then ``\\n``.
 
     Nothing is quoted or escaped.  Spark writes one file per task; with
@@ -41,7 +43,14 @@ def rename_shards(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return names
 
 
-def write_avro(df: DataFrame, path: str, avro_schema: str | None = None, *, mode: str = "errorifexists", compression: str | None = None) -> None:
+def write_avro(
+    df: DataFrame,
+    path: str,
+    avro_schema: str | None = None,
+    *,
+    mode: str = "errorifexists",
+    compression: str | None = None,
+) -> None:
     """Write Avro container files, with ``avro_schema`` (JSON) in every file header.
 
     Spark matches Avro fields to columns by name; nullable fields must be
