@@ -7,7 +7,6 @@ whole-stage code generation on the JVM.
 from driftwood.functions.delimited import (
     field,
     format_delimited,
-    line_reason,
     strict_int,
     xml_int_or_zero,
 )
@@ -35,7 +34,6 @@ __all__ = [
     "has_bom",
     "is_hidden_name",
     "is_invalid_utf8",
-    "line_reason",
     "split_lines",
     "strict_int",
     "text_length",

@@ -33,19 +33,6 @@ def xml_int_or_zero(text: Column) -> Column:
     return F.coalesce(strict_int(trimmed), F.lit(0)).cast("int")
 
 
-def line_reason(line: Column, sep: str = ";") -> Column:
-    """Why a non-empty line fails the ``name;age`` rule; NULL when it is valid.
-
-    ``no_age`` when field 2 is missing or empty, ``bad_age`` when it is not a
-    strict 32-bit integer.
-    """
-    age = field(line, 2, sep)
-    return (
-        F.when(age == "", F.lit("no_age"))
-        .when(strict_int(age).isNull(), F.lit("bad_age"))
-    )
-
-
 def format_delimited(cols: list[Column], sep: str, null_text: str = "null") -> Column:
     """Join values with ``sep`` unquoted, printing NULL as ``null_text``."""
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit(null_text)) for c in cols])

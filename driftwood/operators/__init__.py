@@ -13,6 +13,7 @@ from driftwood.operators.delimited import (
     line_report,
     parse_delimited,
     quarantine,
+    reason,
 )
 from driftwood.operators.duplicates import first_notices, repeated_contents
 from driftwood.operators.records import avro_fields, conform
@@ -30,6 +31,7 @@ __all__ = [
     "line_report",
     "parse_delimited",
     "quarantine",
+    "reason",
     "repeated_contents",
     "sample_rows",
 ]

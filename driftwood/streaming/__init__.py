@@ -21,7 +21,7 @@ from driftwood.streaming.sinks import (
     rewrite_counts,
     write_once,
 )
-from driftwood.streaming.sources import new_paths, watch_lines, watch_xml
+from driftwood.streaming.sources import new_paths, watch, watch_lines, watch_whole_files, watch_xml
 
 __all__ = [
     "append_avro",
@@ -33,6 +33,7 @@ __all__ = [
     "read_latest",
     "rewrite_counts",
     "stop_when_idle",
+    "watch",
     "watch_copy_text_files",
     "watch_delimited_name_counts",
     "watch_delimited_to_avro",
@@ -40,6 +41,7 @@ __all__ = [
     "watch_first_notices",
     "watch_lines",
     "watch_quarantine_bad_lines",
+    "watch_whole_files",
     "watch_xml",
     "watch_xml_name_counts",
     "watch_xml_to_avro",

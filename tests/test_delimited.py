@@ -85,3 +85,11 @@ def test_delimited_files_end_to_end(spark, folder):
     assert sorted(tuple(r) for r in counts.collect()) == [("Ada", 3), ("Zoé", 1)]
     written = sorted(r.value for r in spark.read.text(f"{folder}/out").collect())
     assert written == ["Ada,3", "Zoé,1"]
+
+
+def test_schema_driven_parse(spark):
+    df = spark.createDataFrame([("f", "7;x;-2"), ("f", "8;y"), ("f", "z;q;1")], "path STRING, line STRING")
+    schema = "id INT, label STRING, delta INT"
+    got = {r.line: (r.ok, r.reason) for r in classify_lines(df, schema=schema).collect()}
+    assert got == {"7;x;-2": (True, None), "8;y": (False, "no_delta"), "z;q;1": (False, "bad_id")}
+    assert [tuple(r) for r in parse_delimited(df, on_error="skip", schema=schema).collect()] == [(7, "x", -2)]
