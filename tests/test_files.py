@@ -119,3 +119,16 @@ def test_line_numbers_survive_file_splits(spark, folder):
     assert len(got) == 3002
     assert all(got[("people.txt", i + 1)] == line for i, line in enumerate(lines))
     assert got[("small.txt", 1)] == "a;1" and got[("small.txt", 2)] == "b;2"
+
+
+def test_awkward_file_names_read_alike(spark, folder):
+    names = ["a[1].zip", "50%off.txt", "x{y}.txt", "sp ace+plus.txt"]
+    put(folder, "n/a[1].zip", _zip("inner.txt", b"z\n"))
+    put(folder, "n/50%off.txt", b"p\n")
+    put(folder, "n/x{y}.txt", b"q\n")
+    put(folder, "n/sp ace+plus.txt", b"r\n")
+    listed = sorted(_name(r.path) for r in match_files(spark, f"{folder}/n").collect())
+    whole = sorted(_name(r.path) for r in read_files(spark, f"{folder}/n").collect())
+    lines = sorted(_name(r.path) for r in read_lines(spark, f"{folder}/n").collect())
+    numbered = sorted(_name(r.path) for r in read_lines(spark, f"{folder}/n", with_position=True).collect())
+    assert listed == whole == lines == numbered == sorted(names)
