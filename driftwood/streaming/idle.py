@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 def stop_when_idle(query: StreamingQuery, idle_seconds: float = 120.0, check_seconds: float = 5.0, clock=time.monotonic) -> int:
     """Block until ``idle_seconds`` pass without new input rows, then stop the query.
 
-    Returns the number of input rows the query processed.
+    Returns the number of input rows the query processed; a query that
+    fails meanwhile raises its error here.
     """
     last_input, seen_batches, total = clock(), set(), 0
     while query.isActive:
@@ -37,6 +38,9 @@ def stop_when_idle(query: StreamingQuery, idle_seconds: float = 120.0, check_sec
             query.stop()
             break
         query.awaitTermination(check_seconds)
+    failure = query.exception()
+    if failure is not None:
+        raise failure
     return total
 
 
