@@ -122,3 +122,11 @@ def test_heavy_hitter_summaries_stay_within_their_bound(spark):
     true = {"hot": 0.2, "warm": 0.03}
     for name, share in true.items():
         assert share - 1 / (k + 1) <= got[name] <= share
+
+
+def test_repeated_contents_as_rows(spark):
+    df = spark.createDataFrame(
+        [("b", "same"), ("a", "same"), ("c", "Same"), ("d", ""), ("e", ""), ("f", "solo")], "path STRING, content STRING"
+    )
+    got = sorted((r.path, r.files, r.length) for r in repeated_contents(df, as_rows=True).collect())
+    assert got == [("a", 2, 4), ("b", 2, 4), ("d", 2, 0), ("e", 2, 0)]
