@@ -112,12 +112,12 @@ _ROOT_ELEMENT = r"^\x{FEFF}?(?:\s+|<\?[\s\S]*?\?>|<!--[\s\S]*?-->|<!DOCTYPE[^>]*
 def check_xml_root(spark: SparkSession, pattern: str, root_tag: str) -> None:
     """Raise ``ValueError`` naming a matched file whose document element is not ``root_tag``.
 
-    Only the head of each file (its first 64 KiB) is searched for the first
-    element after the prolog.
+    The pattern is anchored at the start of each file, so matching stops at
+    the first element after the prolog.
     """
     heads = spark.read.text(pattern, wholetext=True).select(
         unescape_path(F.col("_metadata.file_path")).alias("path"),
-        F.regexp_extract(F.substring("value", 1, 65536), _ROOT_ELEMENT, 1).alias("root"),
+        F.regexp_extract("value", _ROOT_ELEMENT, 1).alias("root"),
     )
     wrong = heads.where(F.col("root") != root_tag).limit(1).collect()
     if wrong:

@@ -43,9 +43,10 @@ def test_count_by_keeps_null_group(spark):
 def test_heavy_hitters_with_a_hot_key(spark):
     names = ["hot"] * 3000 + ["warm"] * 80 + [f"cold{i}" for i in range(6920)]
     df = spark.createDataFrame([(n,) for n in names], "name STRING")
-    got = {r.name: r.share for r in heavy_hitters(df, "name").collect()}
-    assert set(got) == {"hot", "warm"}
-    assert got["hot"] == pytest.approx(0.3) and got["warm"] == pytest.approx(0.008)
+    for counters in (None, 2000):
+        got = {r.name: r.share for r in heavy_hitters(df, "name", counters=counters).collect()}
+        assert set(got) == {"hot", "warm"}
+        assert got["hot"] == pytest.approx(0.3) and got["warm"] == pytest.approx(0.008)
 
 
 def test_approx_distinct_within_two_percent(spark):
