@@ -81,12 +81,16 @@ def _empty_files(spark: SparkSession, files: DataFrame, pattern: str, listed: li
     """Paths of the zero-byte files of a listing.
 
     The file index (already on the driver, where Spark keeps it) names every
-    file; the ones the scan does not return are the empty files.  Only paths
-    travel, never content, and the anti-join is against a metadata-only scan.
+    file; the ones the scan does not return are the empty files.  A
+    metadata-only count comes first, and only when it falls short of the
+    index are the paths turned into a DataFrame and anti-joined against a
+    metadata-only scan.  Only paths travel, never content.
     """
     listed = _listed(files) if listed is None else listed
     if not listed:
         raise FileNotFoundError(f"no file matches {pattern}")
+    if files.select("path").count() == len(listed):
+        return spark.createDataFrame([], "path STRING")
     everything = spark.createDataFrame([(p,) for p in listed], "path STRING")
     return everything.join(files.select("path"), "path", "left_anti")
 
