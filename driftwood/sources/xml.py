@@ -19,16 +19,37 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from driftwood.functions.delimited import STRICT_INT_PATTERN, XML_SPACE, xml_int_or_zero
 from driftwood.functions.paths import unescape_path
 
 
+def record_fields(fields) -> dict[str, str]:
+    """Normalise a record description to ``{child name: "string" | "int"}``.
+
+    Accepts that dict itself, a DDL string such as ``"name STRING, age INT"``
+    or a ``StructType`` of STRING and INT fields.
+    """
+    if isinstance(fields, dict):
+        return dict(fields)
+    struct = fields if isinstance(fields, StructType) else StructType.fromDDL(fields)
+    kinds = {}
+    for f in struct.fields:
+        if isinstance(f.dataType, StringType):
+            kinds[f.name] = "string"
+        elif isinstance(f.dataType, IntegerType):
+            kinds[f.name] = "int"
+        else:
+            raise ValueError(f"field {f.name}: only STRING and INT fields are supported")
+    return kinds
+
+
 def read_xml(
     spark: SparkSession,
     pattern: str,
     row_tag: str,
-    fields: dict[str, str],
+    fields: dict[str, str] | str | StructType,
     *,
     with_path: bool = False,
     root_tag: str | None = None,
@@ -36,7 +57,9 @@ def read_xml(
 ) -> DataFrame:
     """Bind each ``row_tag`` element of the matched files to a typed row.
 
-    ``fields`` maps child element names to ``"string"`` or ``"int"``.  A
+    ``fields`` maps child element names to ``"string"`` or ``"int"`` (or is a
+    DDL string / ``StructType`` of STRING and INT fields, see
+    :func:`record_fields`).  A
     string field is the child's text, NULL when absent and '' when empty; an
     int field is the whitespace-trimmed text when it is an optional sign and
     ASCII digits within 32-bit range, else 0.  Only the fields a query uses
@@ -47,6 +70,7 @@ def read_xml(
     ``split_records=True`` reads very large files in many tasks instead of
     one per file (see :func:`split_xml_records`).
     """
+    fields = record_fields(fields)
     if root_tag is not None:
         check_xml_root(spark, pattern, root_tag)
     schema = ", ".join(f"`{name}` STRING" for name in fields)

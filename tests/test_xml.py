@@ -110,3 +110,10 @@ def test_split_records_fail_on_a_cut_record(spark, folder):
     put(folder, "x/cut.xml", b"<root>\n  <person><name>A</name></person>\n  <person><name>B</name><ag")
     with pytest.raises(Exception):
         read_xml(spark, f"{folder}/x", "person", {"name": "string"}, split_records=True).collect()
+
+
+def test_fields_as_ddl(spark, folder):
+    put(folder, "x/people.xml", DOC.encode())
+    as_ddl = read_xml(spark, f"{folder}/x", "person", "name STRING, age INT").collect()
+    as_dict = read_xml(spark, f"{folder}/x", "person", {"name": "string", "age": "int"}).collect()
+    assert sorted(map(tuple, as_ddl), key=repr) == sorted(map(tuple, as_dict), key=repr)
