@@ -1,13 +1,12 @@
 """File listing, whole-file reads and line reads over a path or glob pattern.
 
-Each read lists its pattern once (Spark keeps the file index on the driver)
-and skips names starting with ``.`` or ``_``.  Scans drop zero-byte files, so
-readers that promise one row per file add those back from the same index.
-Decompression follows the file extension.  Whole-file reads keep plain files
-on the JVM and decompress ``.gz``, ``.bz2``, ``.deflate`` and ``.zip`` in
-Python under one strict rule (:mod:`driftwood.sources.archives`); line reads
-use Hadoop's streaming codecs, so large plain files still split into tasks,
-and unpack zip archives in Python.
+Spark keeps each read's file index on the driver and skips names starting
+with ``.`` or ``_``.  Scans drop zero-byte files, so readers that promise one
+row per file add those back from a metadata-only ``binaryFile`` relation of
+the same pattern.  Decompression follows the file extension: gzip, bzip2 and
+deflate through Hadoop's streaming codecs on the JVM (about twice as fast as
+a round trip through Python), zip archives and tolerant reads through Python
+(:mod:`driftwood.sources.archives`).
 """
 
 from __future__ import annotations
@@ -112,11 +111,12 @@ def read_files(
     ``decode=False`` content keeps the raw decompressed bytes, so byte counts
     and UTF-8 validity can still be measured.
 
-    Plain files are read and decoded on the JVM.  Files named ``.gz``,
-    ``.bz2``, ``.deflate`` or ``.zip`` are decompressed in Python, one row per
-    file, so every codec follows the same strict rule: anything short of a
-    complete stream is unreadable.  ``on_error="fail"`` fails the job naming
-    the file; ``on_error="empty"`` logs it and yields empty content with
+    ``on_error="fail"`` reads plain, ``.gz``, ``.bz2`` and ``.deflate`` files
+    with the text source, whose Hadoop codecs decompress on the JVM and fail
+    on a cut stream, naming the file; only ``.zip`` archives go through
+    Python.  ``on_error="empty"`` reads plain files on the JVM and
+    decompresses the others in Python, one row per file, where a file that
+    is not one complete stream is logged and yields empty content with
     ``ok = false``.  ``compression`` names a codec (``gzip``, ``bzip2``,
     ``deflate``, ``zip``) to apply to every file whatever its name; a
     zero-byte file is then unreadable too.
@@ -130,11 +130,22 @@ def read_files(
     if compression != "auto":
         return _read_forced(spark, files, pattern, listed, compression, on_error, decode, include_empty)
     name = F.col("_metadata.file_name")
-    everything = files.where(~_packed(name)).select(
-        "path", F.col("content").cast("string").alias("raw"), F.lit(True).alias("ok")
-    )
-    if any(_PACKED_NAME.search(p.rsplit("/", 1)[-1].lower()) for p in listed):
-        packed = decompress_contents(files.where(_packed(name)), on_error=on_error).select(
+    if on_error == "fail":
+        # Hadoop codecs stream-decompress on the JVM and fail on a cut stream.
+        text = spark.read.text(pattern, wholetext=True)
+        everything = text.where(_visible(name) & ~F.lower(name).endswith(".zip")).select(
+            unescape_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("raw"), F.lit(True).alias("ok")
+        )
+        packed_names = [p for p in listed if p.lower().endswith(".zip")]
+        packed_files = files.where(F.lower(name).endswith(".zip"))
+    else:
+        everything = files.where(~_packed(name)).select(
+            "path", F.col("content").cast("string").alias("raw"), F.lit(True).alias("ok")
+        )
+        packed_names = [p for p in listed if _PACKED_NAME.search(p.rsplit("/", 1)[-1].lower())]
+        packed_files = files.where(_packed(name))
+    if packed_names:
+        packed = decompress_contents(packed_files, on_error=on_error).select(
             "path", F.col("raw").cast("string").alias("raw"), "ok"
         )
         everything = everything.unionByName(packed)
