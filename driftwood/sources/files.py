@@ -2,11 +2,12 @@
 
 Spark keeps each read's file index on the driver and skips names starting
 with ``.`` or ``_``.  Scans drop zero-byte files, so readers that promise one
-row per file add those back from a metadata-only ``binaryFile`` relation of
-the same pattern.  Decompression follows the file extension: gzip, bzip2 and
-deflate through Hadoop's streaming codecs on the JVM (about twice as fast as
-a round trip through Python), zip archives and tolerant reads through Python
-(:mod:`driftwood.sources.archives`).
+row per file add those back from the same index.  Decompression follows the
+file extension: whole-file reads decompress in Python by default (one
+listing, one strict rule; best for many small files) or with Hadoop codecs
+on request (best for large compressed files); line reads use Hadoop's
+streaming codecs so large plain files still split into tasks; zip archives
+always go through Python (:mod:`driftwood.sources.archives`).
 """
 
 from __future__ import annotations
@@ -102,6 +103,7 @@ def read_files(
     decode: bool = True,
     include_empty: bool = True,
     compression: str = "auto",
+    codecs: str = "arrow",
 ) -> DataFrame:
     """Read each file whole, decompressed by extension: one row per file.
 
@@ -111,13 +113,15 @@ def read_files(
     ``decode=False`` content keeps the raw decompressed bytes, so byte counts
     and UTF-8 validity can still be measured.
 
-    ``on_error="fail"`` reads plain, ``.gz``, ``.bz2`` and ``.deflate`` files
-    with the text source, whose Hadoop codecs decompress on the JVM and fail
-    on a cut stream, naming the file; only ``.zip`` archives go through
-    Python.  ``on_error="empty"`` reads plain files on the JVM and
-    decompresses the others in Python, one row per file, where a file that
-    is not one complete stream is logged and yields empty content with
-    ``ok = false``.  ``compression`` names a codec (``gzip``, ``bzip2``,
+    Plain files are read on the JVM.  With ``codecs="arrow"`` (the default)
+    compressed files travel in Arrow batches to Python, one row per file,
+    and are decompressed there under one strict rule for every codec; the
+    pattern is listed once.  With ``codecs="hadoop"`` a strict read
+    decompresses gzip, bzip2 and deflate with Hadoop codecs on the JVM
+    instead (faster for large compressed files, slower for many small ones,
+    and a second listing); zip archives always go through Python.
+    ``on_error="fail"`` fails the job naming the first unreadable file;
+    ``on_error="empty"`` logs it and yields empty content with ``ok = false``.  ``compression`` names a codec (``gzip``, ``bzip2``,
     ``deflate``, ``zip``) to apply to every file whatever its name; a
     zero-byte file is then unreadable too.
     """
@@ -129,8 +133,10 @@ def read_files(
         raise FileNotFoundError(f"no file matches {pattern}")
     if compression != "auto":
         return _read_forced(spark, files, pattern, listed, compression, on_error, decode, include_empty)
+    if codecs not in ("arrow", "hadoop"):
+        raise ValueError("codecs must be 'arrow' or 'hadoop'")
     name = F.col("_metadata.file_name")
-    if on_error == "fail":
+    if on_error == "fail" and codecs == "hadoop":
         # Hadoop codecs stream-decompress on the JVM and fail on a cut stream.
         text = spark.read.text(pattern, wholetext=True)
         everything = text.where(_visible(name) & ~F.lower(name).endswith(".zip")).select(

@@ -33,12 +33,16 @@ def test_strict_delimited_conversion_has_no_shuffle_or_python(spark, folder):
     assert "MapInArrow" not in text and "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 
-def test_strict_whole_file_reads_decompress_on_the_jvm(spark, folder):
+def test_codec_engines(spark, folder):
     put(folder, "p/a.txt", b"x")
-    put(folder, "p/b.txt.gz", gzip.compress(b"y"))
     assert "MapInArrow" not in plan(read_files(spark, f"{folder}/p"))
-    put(folder, "p/c.zip", _zip(b"z"))
+    put(folder, "p/b.txt.gz", gzip.compress(b"y"))
     assert "MapInArrow" in plan(read_files(spark, f"{folder}/p"))
+    assert "MapInArrow" not in plan(read_files(spark, f"{folder}/p", codecs="hadoop"))
+    put(folder, "p/c.zip", _zip(b"z"))
+    assert "MapInArrow" in plan(read_files(spark, f"{folder}/p", codecs="hadoop"))
+    got = sorted(r.content for r in read_files(spark, f"{folder}/p", codecs="hadoop").collect())
+    assert got == sorted(r.content for r in read_files(spark, f"{folder}/p").collect()) == ["x", "y", "z"]
 
 
 def test_tolerant_reads_prune_each_branch_by_name(spark, folder):
