@@ -1,4 +1,9 @@
-"""Jobs over whole text files: lengths, scans, copies, Avro, reports."""
+"""Jobs over whole text files: lengths, scans, copies, Avro, reports.
+
+Strict jobs take ``codecs`` (``"arrow"`` or ``"hadoop"``), passed to
+:func:`driftwood.sources.read_files`: the default suits many small files,
+Hadoop codecs suit large compressed ones.
+"""
 
 from __future__ import annotations
 
@@ -16,26 +21,26 @@ from driftwood.sources.archives import decompress_contents, read_listed_files
 from driftwood.sources.files import read_files, read_lines
 
 
-def file_lengths(spark: SparkSession, pattern: str, out: str) -> DataFrame:
+def file_lengths(spark: SparkSession, pattern: str, out: str, *, codecs: str = "arrow") -> DataFrame:
     """Write ``path,length`` for every matched file; return ``path, length``.
 
     length is the decoded content's size in UTF-16 code units, terminators and
     BOM included.  Zero-byte files report 0; a file that cannot be
     decompressed fails the job, naming it.
     """
-    lengths = read_files(spark, pattern).select("path", utf16_length(F.col("content")).alias("length"))
+    lengths = read_files(spark, pattern, codecs=codecs).select("path", utf16_length(F.col("content")).alias("length"))
     result = materialize(lengths, "file-lengths")
     write_lines(result, out, F.concat_ws(",", "path", F.col("length").cast("string")))
     return result
 
 
-def scan_text_files(spark: SparkSession, pattern: str) -> DataFrame:
+def scan_text_files(spark: SparkSession, pattern: str, *, codecs: str = "arrow") -> DataFrame:
     """Read and decode every matched file in full, write nothing; report ``files, chars``.
 
     This is the text-scan workload: each file is decompressed and decoded,
     and its UTF-16 length is observed while the rows are discarded.
     """
-    files = read_files(spark, pattern)
+    files = read_files(spark, pattern, codecs=codecs)
     metrics = drain(files, chars=F.coalesce(F.sum(utf16_length(F.col("content"))), F.lit(0)).cast("bigint"))
     return spark.createDataFrame([(int(metrics["rows"]), int(metrics["chars"]))], "files BIGINT, chars BIGINT")
 
@@ -51,15 +56,15 @@ def copy_text_files(spark: SparkSession, pattern: str, out: str) -> DataFrame:
     return files
 
 
-def text_files_to_avro(spark: SparkSession, pattern: str, out: str, avro_schema: str) -> DataFrame:
+def text_files_to_avro(spark: SparkSession, pattern: str, out: str, avro_schema: str, *, codecs: str = "arrow") -> DataFrame:
     """Store each file as one Avro record ``path, content`` with the given schema."""
-    write_avro(conform(read_files(spark, pattern), avro_schema), out, avro_schema)
+    write_avro(conform(read_files(spark, pattern, codecs=codecs), avro_schema), out, avro_schema)
     return read_avro(spark, out).select("path", "content")
 
 
-def folder_length_totals(spark: SparkSession, pattern: str, folder: str) -> DataFrame:
+def folder_length_totals(spark: SparkSession, pattern: str, folder: str, *, codecs: str = "arrow") -> DataFrame:
     """Per ``YYYY/MM/DD`` folder after ``/<folder>/``: ``day, files, chars``."""
-    files = read_files(spark, pattern).select(
+    files = read_files(spark, pattern, codecs=codecs).select(
         day_folder(F.col("path"), folder).alias("day"), utf16_length(F.col("content")).alias("chars")
     )
     return files.where(F.col("day").isNotNull()).groupBy("day").agg(
@@ -67,15 +72,17 @@ def folder_length_totals(spark: SparkSession, pattern: str, folder: str) -> Data
     )
 
 
-def note_length_quantiles(spark: SparkSession, pattern: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
+def note_length_quantiles(
+    spark: SparkSession, pattern: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10000, *, codecs: str = "arrow"
+) -> DataFrame:
     """Approximate quantiles of file lengths (UTF-16 units): ``q, length``."""
-    lengths = read_files(spark, pattern).select(utf16_length(F.col("content")).alias("length"))
+    lengths = read_files(spark, pattern, codecs=codecs).select(utf16_length(F.col("content")).alias("length"))
     return length_quantiles(lengths, "length", list(qs), accuracy)
 
 
-def file_length_units(spark: SparkSession, pattern: str) -> DataFrame:
+def file_length_units(spark: SparkSession, pattern: str, *, codecs: str = "arrow") -> DataFrame:
     """Per file: ``bytes, code_points, utf16_units, bom, invalid`` of the decompressed content."""
-    raw = read_files(spark, pattern, decode=False)
+    raw = read_files(spark, pattern, decode=False, codecs=codecs)
     text = decode_utf8(F.col("content"))
     return raw.select(
         "path",
@@ -87,9 +94,9 @@ def file_length_units(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def repeated_file_contents(spark: SparkSession, pattern: str) -> DataFrame:
+def repeated_file_contents(spark: SparkSession, pattern: str, *, codecs: str = "arrow") -> DataFrame:
     """Groups of files with identical decoded content: ``paths, files, length``."""
-    return repeated_contents(read_files(spark, pattern))
+    return repeated_contents(read_files(spark, pattern, codecs=codecs))
 
 
 def read_note_lines(spark: SparkSession, pattern: str) -> DataFrame:

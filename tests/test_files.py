@@ -132,3 +132,12 @@ def test_awkward_file_names_read_alike(spark, folder):
     lines = sorted(_name(r.path) for r in read_lines(spark, f"{folder}/n").collect())
     numbered = sorted(_name(r.path) for r in read_lines(spark, f"{folder}/n", with_position=True).collect())
     assert listed == whole == lines == numbered == sorted(names)
+
+
+def test_codec_engines_agree(spark, notes, folder):
+    from driftwood import plans
+
+    pattern = f"{notes}/d/*.*"
+    arrow = sorted(map(tuple, plans.file_lengths(spark, pattern, f"{folder}/out-arrow").collect()))
+    hadoop = sorted(map(tuple, plans.file_lengths(spark, pattern, f"{folder}/out-hadoop", codecs="hadoop").collect()))
+    assert arrow == hadoop and len(arrow) == 10
