@@ -95,13 +95,13 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     kept = F.expr("substring(text, 1, length(text) - int(length(text) / 2))")
     pairs = pairs.withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), half)))
     found = pairs.withColumn("found", winnowing.compare(F.col("text"), F.col("edited"), F.col("next_text")))
-    prints, alike = F.col("found.fingerprints"), F.col("found.likeness")
+    alike = F.col("found.likeness")
     return found.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        prints[0].alias("fingerprint"),
-        prints[1].alias("edited_fingerprint"),
+        "found.fingerprint",
+        F.col("found.other_fingerprint").alias("edited_fingerprint"),
         alike[0].alias("near_edited"),
         alike[1].alias("near_next"),
     )

@@ -59,21 +59,26 @@ def fingerprint(text, k: int = K, window: int = WINDOW):
     return run(text)
 
 
-def compare(text, *others, k: int = K, window: int = WINDOW):
-    """Column: fingerprints of several texts, and how alike the first is to each of the others.
+def compare(text, other, *more, k: int = K, window: int = WINDOW):
+    """Column: fingerprints of two texts, and how alike the first is to the second and to any further ones.
 
-    A struct of ``fingerprints``, as :func:`fingerprint` gives them, and
-    ``likeness``, the shares of common hashes, from 0 to 1.  Nulls count as
-    empty texts; two empty texts are alike.
+    A struct of ``fingerprint`` and ``other_fingerprint``, as :func:`fingerprint`
+    gives them, and ``likeness``, the shares of common hashes, from 0 to 1.  Nulls
+    count as empty texts; two empty texts are alike.
     """
 
-    @F.arrow_udf("fingerprints array<string>, likeness array<double>")
+    @F.arrow_udf("fingerprint string, other_fingerprint string, likeness array<double>")
     def run(*columns: pa.Array) -> pa.Array:
-        prints, shares = [], []
-        for texts in zip(*columns, strict=True):
-            kept = [winnow(x.as_py() or "", k, window) for x in texts]
-            prints.append([encode(*x) for x in kept])
-            shares.append([likeness(kept[0][0], x[0]) for x in kept[1:]])
-        return pa.StructArray.from_arrays([pa.array(prints, pa.list_(pa.string())), pa.array(shares, pa.list_(pa.float64()))], names=["fingerprints", "likeness"])
-
-    return run(text, *others)
+        parts = []
+        for i in range(0, len(columns[0]), 256):  # Python holds few texts at a time
+            prints, shares = ([], []), []
+            for texts in zip(*[c.slice(i, 256) for c in columns], strict=True):
+                kept = [winnow(x.as_py() or "", k, window) for x in texts]
+                for listed, found in zip(prints, kept, strict=False):
+                    listed.append(encode(*found))
+                shares.append([likeness(kept[0][0], x[0]) for x in kept[1:]])
+            values = [pa.array(prints[0], pa.string()), pa.array(prints[1], pa.string()), pa.array(shares, pa.list_(pa.float64()))]
+            parts.append(pa.StructArray.from_arrays(values, names=["fingerprint", "other_fingerprint", "likeness"]))
+        return pa.concat_arrays(parts)
+
+    return run(text, other, *more)

@@ -160,7 +160,7 @@ def test_fingerprint_columns_take_nulls_and_report_likeness(spark):
     docs = spark.createDataFrame([(None, None), ("abc" * 90, "abc" * 90), ("abc", "xyz")], "a string, b string")
     rows = docs.select(winnowing.compare("a", "b").alias("c"), winnowing.fingerprint("a").alias("f")).collect()
     assert [r.c.likeness for r in rows] == [[1.0], [1.0], [0.0]]
-    assert [r.f for r in rows] == [r.c.fingerprints[0] for r in rows] and rows[0].f == ""
+    assert [r.f for r in rows] == [r.c.fingerprint for r in rows] and rows[0].f == ""
 
 
 def test_every_row_gets_the_text_of_the_next_id(spark):
