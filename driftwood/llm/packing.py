@@ -19,14 +19,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words whose tokens a task keeps at hand; a fuller table starts afresh.
-KNOWN_WORDS = 400_000
-_STOP = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+#: Words whose tokens a task keeps at hand, about 150 MB; a fuller table starts afresh.
+KNOWN_WORDS = 800_000
+#: Texts that are encoded together.
+TOGETHER = 128
+_PUNCTUATED = re.compile(r"(?:[^\w\s]|_)[.,][ \n]")
+
+
+def _words(text: str) -> list[str]:
+    """Split a text at spaces and line feeds, with commas and full stops at the end of a word apart.
+
+    Those are token groups of their own, unless other punctuation stands before them.
+    """
+    if not _PUNCTUATED.search(text):
+        for mark in ".,":
+            text = text.replace(f"{mark} ", f" {mark} ").replace(f"{mark}\n", f" {mark} ")
+    return text.replace("\n", " ").split(" ")
 
 
 @cache
 def _word_encoder(path: str):
-    """Token ids of whole texts for a tokenizer that splits at white space, kept word by word."""
+    """Token ids of texts for a tokenizer that splits at white space, kept word by word."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -34,37 +47,38 @@ def _word_encoder(path: str):
     closes = np.array([(tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(tokenizer.get_vocab_size())])
     known: dict[str, bytes] = {}
 
-    def learn(new: list[str]) -> None:
+    def learn(new: set[str]) -> None:
         letters = [w for w in new if w.isalpha()]  # one token group each, so many go in one call
-        for i in range(0, len(letters), 500):
-            ids = np.array(tokenizer.encode(" ".join(letters[i : i + 500]), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(closes[ids]) + 1
-            if len(ends) == len(letters[i : i + 500]):
-                known.update(zip(letters[i : i + 500], (x.tobytes() for x in np.split(ids, ends[:-1])), strict=True))
+        for i in range(0, len(letters), 1000):
+            some = letters[i : i + 1000]
+            ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(closes[ids]) + 1)).tolist()
+            if len(ends) == len(some):
+                raw = ids.tobytes()
+                known.update(zip(some, [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
         rest = [w for w in new if w not in known]
         for word, found in zip(rest, tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
             known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(text: str) -> bytes:
-        # A full stop or comma after a letter and before a space is a token group of its own, so it may stand apart.
-        found = _STOP.sub(r" \1", text).replace("\n", " ").split(" ")
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [_words(text) for text in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        if new := [w for w in set(found) if w not in known]:
+        if new := set().union(*split).difference(known):
             learn(new)
-        return b"".join(map(known.__getitem__, found))
+        return [b"".join(map(known.__getitem__, found)) for found in split]
 
     return encode
 
 
 @cache
 def _text_encoder(path: str):
-    """Token ids of whole texts for any other tokenizer file."""
+    """Token ids of texts for any other tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    return lambda texts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def splits_at_spaces(path: str) -> bool:
@@ -88,8 +102,8 @@ def token_pieces(text, tokenizer: str, max_tokens: int = 4096, end_id: int = 1):
         encode = (_word_encoder if by_word else _text_encoder)(tokenizer)
         end, size = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
         at, out = [0], ([], [], [], [])
-        for text in column:
-            ids = memoryview(encode(text.as_py() or "") + end)
+        texts = (column.slice(i, TOGETHER).fill_null("").to_pylist() for i in range(0, len(column), TOGETHER))
+        for ids in (memoryview(ids + end) for some in texts for ids in encode(some)):
             for i, a in enumerate(range(0, len(ids), size)):
                 part = ids[a : a + size]
                 for values, x in zip(out, (i, a // 4, len(part) // 4, zlib.crc32(part)), strict=True):
