@@ -134,6 +134,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     chance, text = F.xxhash64(F.col(id_col).cast("string")), F.col(text_col)
     place = F.pmod(chance, F.greatest(F.length(text) - 256, F.lit(0)) + 1).cast("int") + 1
     labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text) > 0))
+    share = min(1.0, 2 * excerpts / max(1, labelled.count()))  # no task sends the driver more than its part
+    labelled = labelled.where(F.pmod(chance, F.lit(1 << 31)) < int(share * (1 << 31)))
     rows = labelled.select(chance.alias("_at"), F.col(lang_col).alias("lang"), F.substring(text, place, F.lit(256)).alias("text")).orderBy("_at", "lang", "text").limit(excerpts).collect()
     if not rows:
         raise ValueError("no labelled text to learn languages from")

@@ -70,7 +70,7 @@ def compare(text, other, *more, k: int = K, window: int = WINDOW):
     @F.arrow_udf("fingerprint string, other_fingerprint string, likeness array<double>")
     def run(*columns: pa.Array) -> pa.Array:
         parts = []
-        for i in range(0, len(columns[0]), 256):  # Python holds few texts at a time
+        for i in range(0, max(1, len(columns[0])), 256):  # Python holds few texts at a time
             prints, shares = ([], []), []
             for texts in zip(*[c.slice(i, 256) for c in columns], strict=True):
                 kept = [winnow(x.as_py() or "", k, window) for x in texts]
