@@ -148,8 +148,8 @@ def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.
     measured = docs.withColumn("_measured", text_measures(F.col(text_col)))
     pattern = F.concat(*[(v + 1).cast("string") for v in rules(m).values()])
     failed = (m.n_words < 10) | (100 * m.n_repeat_words > 20 * m.n_words)
-    open_cases = docs.select(text_measures(F.col(text_col)).alias("_measured")).where(~failed)
-    counted = open_cases.groupBy(pattern.alias("p")).count().collect()  # a row per pattern
+    counted = docs.select(text_measures(F.col(text_col)).alias("_measured")).groupBy(failed.alias("failed"), pattern.alias("p")).count()
+    counted = [r for r in counted.collect() if not r.failed]  # a row per pattern
     share, likely = fit([(tuple(int(v) - 1 for v in r.p), r["count"]) for r in counted] or [((0,) * len(rules(m)), 1)])
     weights = np.log(likely[1]) - np.log(likely[0])
     odds = F.lit(float(np.log(share / (1 - share))))
