@@ -101,7 +101,7 @@ def find_secrets(versions: DataFrame, ledger: str | None = None, rules: tuple[Ru
 
     found = _read(spark, f"{ledger}/found", "blob string, rule int, start long, end long, kind string, version int")
     current = found.drop("rule").join(F.broadcast(kinds), ["kind", "version"]).distinct()
-    by_blob = current.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind"))).alias("secrets"))
+    by_blob = current.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind"))).alias("secrets")).checkpoint()  # read apart, a join can divide a large content
     none = F.array().cast("array<struct<start: long, rule: int, end: long, kind: string>>")
     return rows.join(by_blob, "blob", "left").select(F.col("_id").alias(id_col), "blob", F.coalesce("secrets", none).alias("secrets"))
 
