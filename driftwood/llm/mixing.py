@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of a source that one task rounds together.
-SHARE = 50_000
+SHARE = 2_000
 
 
 def word_count(text):
