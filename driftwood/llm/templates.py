@@ -136,7 +136,7 @@ def deduce_templates(pages: DataFrame, share: float = 0.5, id_col: str = "page_i
     """
     steps = pages.select(host_of(F.col(url_col)).alias("host"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.explode(area_tokens(F.col(html_col))).alias("t"))
     vector = F.pmod(F.xxhash64("id", "t.count"), F.lit(2**31 - 1))
-    paths = steps.groupBy("host", "t.path").agg(F.count("*").alias("pages"), F.sum(vector).alias("vector"), F.avg("t.first").alias("place"))
+    paths = steps.groupBy("host", "t.path").agg(F.count("*").alias("pages"), F.sum(vector).alias("vector"), F.avg("t.first").alias("place")).checkpoint()
     classes = paths.groupBy("host", "pages", "vector").agg(F.collect_list(F.struct("place", "path")).alias("members"))
     most = paths.groupBy("host").agg(F.max("pages").alias("_all"))
     valid = classes.join(most, "host").where(F.col("pages") >= share * F.col("_all"))
@@ -154,7 +154,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     has an empty text; pages without a host share a template; repeated rows are
     all kept; an empty table gives an empty result; other columns are ignored.
     """
-    templates = deduce_templates(pages, id_col=id_col, url_col=url_col, html_col=html_col)
+    templates = deduce_templates(pages, id_col=id_col, url_col=url_col, html_col=html_col).checkpoint()  # read apart, a join can divide a large host
 
     @F.arrow_udf("string")
     def run(column: pa.Array, template: pa.Array) -> pa.Array:
