@@ -229,5 +229,6 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     fields = ("record_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload")
     placed = packages.select("path").repartition("path").mapInArrow(locate, places)
-    dealt = placed.repartition("path", "part").sortWithinPartitions("path", "at")
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, as the rows are small beside what they name
+    dealt = placed.repartition(tasks, "path", "part").sortWithinPartitions("path", "at")
     return dealt.mapInArrow(fetch, ", ".join(f"{n} {'long' if n == 'payload_bytes' else 'binary' if n == 'payload' else 'string'}" for n in fields))
