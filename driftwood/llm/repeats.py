@@ -28,7 +28,7 @@ from driftwood.llm import arrays
 
 GRAM = 32
 #: Different strings of one anchor that are indexed together; groups with more are divided.
-GROUP = 2048
+GROUP = 512
 #: How many consecutive stretches a string of a divided group covers, division after division.
 WIDTHS = (24, 4, 1)
 #: Strings that one index holds, of one or more anchors.
