@@ -99,7 +99,7 @@ def parse_delimited(
     if on_error != "fail":
         raise ValueError("on_error must be 'fail' or 'skip'")
     where = F.col(path_col) if path_col else F.lit("input")
-    failed = F.raise_error(F.concat(F.lit("malformed delimited line in "), where, F.lit(": "), line))
+    failed = F.raise_error(F.concat(F.lit("malformed delimited line in "), where, F.lit(": "), reason(line, schema, sep)))
     cols = []
     for name, kind, _, value in bound:
         cols.append((F.when(value.isNotNull(), value).otherwise(failed).cast("int") if kind == "int" else value).alias(name))

@@ -3,7 +3,7 @@
 from driftwood.sources.archives import decompress, decompress_contents, read_listed_files
 from driftwood.sources.files import files_of, match_files, read_files, read_lines
 from driftwood.sources.storage import apply_s3a_options, fs_uri, s3a_options, storage_options_by_file
-from driftwood.sources.xml import check_xml_root, inspect_xml, read_xml, record_fields, split_xml_records
+from driftwood.sources.xml import check_xml_root, inspect_xml, read_xml, record_fields
 
 __all__ = [
     "check_xml_root",
@@ -20,6 +20,5 @@ __all__ = [
     "read_xml",
     "record_fields",
     "s3a_options",
-    "split_xml_records",
     "storage_options_by_file",
 ]

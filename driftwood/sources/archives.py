@@ -81,6 +81,8 @@ def _decode_rows(items, codec, tolerant, keep=()):
         try:
             raw = decompress(load() or b"", codec or codec_for(path))
             ok = True
+        except MemoryError:
+            raise  # the file may be fine, so it must not pass as an empty one
         except Exception as exc:
             if not tolerant:
                 raise RuntimeError(f"cannot read {path}: {exc}") from exc

@@ -53,7 +53,6 @@ def read_xml(
     *,
     with_path: bool = False,
     root_tag: str | None = None,
-    split_records: bool = False,
 ) -> DataFrame:
     """Bind each ``row_tag`` element of the matched files to a typed row.
 
@@ -63,19 +62,13 @@ def read_xml(
     string field is the child's text, NULL when absent and '' when empty; an
     int field is the whitespace-trimmed text when it is an optional sign and
     ASCII digits within 32-bit range, else 0.  Only the fields a query uses
-    are parsed.  The root element is not checked unless ``root_tag`` is
-    given; then every file's document element is compared first, and the
-    first file with another root raises ``ValueError`` naming it.
-
-    ``split_records=True`` reads very large files in many tasks instead of
-    one per file (see :func:`split_xml_records`).
+    are parsed.  A file whose root element is never closed, such as an upload cut
+    short between two records, raises ``ValueError`` naming it, before any record
+    is read; so does a file with another root than ``root_tag``, if given.
     """
     fields = record_fields(fields)
-    if root_tag is not None:
-        check_xml_root(spark, pattern, root_tag)
+    check_xml_root(spark, pattern, root_tag)
     schema = ", ".join(f"`{name}` STRING" for name in fields)
-    if split_records:
-        return _bind(split_xml_records(spark, pattern, row_tag, schema), fields, with_path)
     records = (
         spark.read.format("xml")
         .option("rowTag", row_tag)
@@ -104,46 +97,29 @@ def _bind(records: DataFrame, fields: dict[str, str], with_path: bool) -> DataFr
     return records.select(*cols)
 
 
-def split_xml_records(spark: SparkSession, pattern: str, row_tag: str, schema: str) -> DataFrame:
-    """Records of large XML files, read in byte-range splits: the ``schema`` fields plus ``path``.
-
-    The text source splits the files at the record's closing tag (a custom
-    line separator, so any byte range of a file can be read on its own);
-    each piece is cut at its last opening tag and parsed with ``from_xml``.
-    An opening tag after an unclosed ``<!--`` in the same piece is a
-    commented-out record and is skipped.  Not for records that close inside
-    CDATA, self-closing records or comments spanning several records; a cut
-    final record fails the job.
-    """
-    close = f"</{row_tag}>"
-    pieces = spark.read.option("lineSep", close).text(pattern)
-    pieces = pieces.where(~F.col("_metadata.file_name").rlike(r"^[._]"))
-    record = F.regexp_extract("value", r"(?s)^.*(<" + row_tag + r"[\s>/].*)$", 1)
-    before = F.substring("value", F.lit(1), F.length("value") - F.length(record))
-    commented = before.rlike(r"<!--(?:(?!-->)[\s\S])*$")
-    options = {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}
-    parsed = F.from_xml(F.concat(record, F.lit(close)), schema, options)
-    kept = pieces.where((record != "") & ~commented)
-    rows = kept.select(unescape_path(F.col("_metadata.file_path")).alias("path"), parsed.alias("r"))
-    return rows.select("path", "r.*")
-
-
 # Prolog items that may precede the document element: BOM, white space,
 # declarations and processing instructions, comments, a DOCTYPE.
 _ROOT_ELEMENT = r"^\x{FEFF}?(?:\s+|<\?[\s\S]*?\?>|<!--[\s\S]*?-->|<!DOCTYPE[^>]*>)*<([A-Za-z_:][-\w.:]*)"
 
 
-def check_xml_root(spark: SparkSession, pattern: str, root_tag: str) -> None:
-    """Raise ``ValueError`` naming a matched file whose document element is not ``root_tag``.
+# The last tag of a document, a closing or an empty one, and what may follow it.
+_LAST_TAG = r"<(?:/|(?=[^<>]*/>))([A-Za-z_:][-\w.:]*)[^<>]*>\s*+(?:(?:<!--[\s\S]*?-->|<\?[\s\S]*?\?>)\s*+)*+$"
+
+
+def check_xml_root(spark: SparkSession, pattern: str, root_tag: str | None = None) -> None:
+    """Raise ``ValueError`` naming a matched file whose document element is not closed, or is not ``root_tag``.
 
-    The pattern is anchored at the start of each file, so matching stops at
-    the first element after the prolog.
+    Spark's record reader looks no further than the records, so it takes a
+    document that ends after one of them as complete.
     """
     heads = spark.read.text(pattern, wholetext=True).select(
         unescape_path(F.col("_metadata.file_path")).alias("path"),
         F.regexp_extract("value", _ROOT_ELEMENT, 1).alias("root"),
+        F.regexp_extract("value", _LAST_TAG, 1).alias("last"),
     )
-    wrong = heads.where(F.col("root") != root_tag).limit(1).collect()
+    wrong = heads.where((F.col("root") != F.col("last")) | (F.lit(root_tag is not None) & (F.col("root") != F.lit(root_tag or "")))).limit(1).collect()
+    if wrong and wrong[0].root != wrong[0].last:
+        raise ValueError(f"{wrong[0].path}: the root element <{wrong[0].root}> is not closed")
     if wrong:
         raise ValueError(f"{wrong[0].path}: root element <{wrong[0].root}>, expected <{root_tag}>")
 

@@ -2,7 +2,7 @@
 
 Spark has no trigger that ends after a quiet spell, so :func:`stop_when_idle`
 watches query progress from the driver and stops the query once no poll has
-brought a new row for ``idle`` seconds.  :func:`poll_schedule` computes what
+brought a new file for ``idle`` seconds.  :func:`poll_schedule` computes what
 such a watch picks up from a log of arrival notices, so a run can be
 replayed or audited without waiting in real time.
 """
@@ -18,8 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def stop_when_idle(query: StreamingQuery, idle_seconds: float = 120.0, check_seconds: float = 5.0, clock=time.monotonic) -> int:
-    """Block until ``idle_seconds`` pass without new input rows, then stop the query.
+    """Block until ``idle_seconds`` pass without new input, then stop the query.
 
+    A file without rows is new input too, and so is a batch for as long as it
+    runs: a running batch is never stopped, whatever time it takes.
     Returns the number of input rows the query processed; a query that
     fails meanwhile raises its error here.
     """
@@ -32,8 +34,10 @@ def stop_when_idle(query: StreamingQuery, idle_seconds: float = 120.0, check_sec
             seen_batches.add(batch)
             rows = progress.get("numInputRows", 0) or 0
             total += rows
-            if rows:
+            if rows or any(s["startOffset"] != s["endOffset"] for s in progress["sources"]):
                 last_input = clock()
+        if query.status["isTriggerActive"] and query.status["isDataAvailable"]:
+            last_input = clock()
         if clock() - last_input >= idle_seconds:
             query.stop()
             break

@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 from filemaker import put
 
@@ -87,29 +89,20 @@ def test_xml_to_delimited_prints_null(spark, folder):
     assert sorted(r.value for r in spark.read.text(f"{folder}/out").collect()) == ["a;b;0", "null;5"]
 
 
-def test_split_records_match_the_file_reader(spark, folder):
-    records = "".join(
-        f'\n  <person id="{i}"><name>n{i % 37} &amp; co</name><age> {i} </age></person>' for i in range(3000)
-    )
-    put(folder, "big/people.xml", f"<?xml version=\"1.0\"?>\n<!-- export -->\n<rootTag>{records}\n</rootTag>\n".encode())
-    put(folder, "big/small.xml", DOC.encode())
-    fields = {"name": "string", "age": "int"}
-    whole = sorted(map(tuple, read_xml(spark, f"{folder}/big", "person", fields, with_path=True).collect()), key=repr)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
-    try:
-        split = read_xml(spark, f"{folder}/big", "person", fields, with_path=True, split_records=True)
-        assert split.rdd.getNumPartitions() > 4
-        got = sorted(map(tuple, split.collect()), key=repr)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got == whole and len(got) == 3009
-
-
-def test_split_records_fail_on_a_cut_record(spark, folder):
-    # made-up truncated document for the test
-    put(folder, "x/cut.xml", b"<root>\n  <person><name>A</name></person>\n  <person><name>B</name><ag")
-    with pytest.raises(Exception):
-        read_xml(spark, f"{folder}/x", "person", {"name": "string"}, split_records=True).collect()
+@pytest.mark.parametrize("name", ["cut.xml", "cut.xml.gz"])
+def test_a_document_that_ends_between_records_fails(spark, folder, name):
+    # made-up upload that was cut short after its second record
+    cut = b"<?xml version='1.0'?>\n<root>\n  <person><name>A</name></person>\n  <person><name>B</name></person>\n"
+    put(folder, f"x/{name}", gzip.compress(cut) if name.endswith("gz") else cut)
+    for fields in ({"name": "string"}, {"name": "string", "age": "int"}):
+        with pytest.raises(ValueError, match="root.* is not closed"):
+            read_xml(spark, f"{folder}/x", "person", fields).count()
+
+
+def test_documents_may_end_in_comments_or_have_an_empty_root(spark, folder):
+    put(folder, "x/a.xml", b"<root><person><name>A</name></person></root >\n<!-- done -->\n<?end?>\n")
+    put(folder, "x/b.xml", b"<!-- none --><root at='now'/>\n")
+    assert [r.name for r in read_xml(spark, f"{folder}/x", "person", {"name": "string"}).collect()] == ["A"]
 
 
 def test_fields_as_ddl(spark, folder):
