@@ -1,6 +1,7 @@
 """End-to-end jobs: each reads files matched by a pattern, transforms, and writes."""
 
 from driftwood.plans.delimited import (
+    current_people,
     approx_distinct_names,
     delimited_name_counts,
     delimited_to_avro,
@@ -29,6 +30,7 @@ from driftwood.plans.text_files import (
     text_files_to_avro,
     unreadable_files,
     zip_archives,
+    word_counts,
 )
 from driftwood.plans.xml_records import (
     age_value_counts,
@@ -41,6 +43,8 @@ from driftwood.plans.xml_records import (
 )
 
 __all__ = [
+    "current_people",
+    "word_counts",
     "age_value_counts",
     "all_people_to_avro",
     "approx_distinct_names",

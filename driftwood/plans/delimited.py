@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.delimited import format_delimited
 from driftwood.operators.aggregates import approx_distinct, count_by, heavy_hitters, sample_rows
-from driftwood.operators.delimited import line_report, parse_delimited, quarantine
+from driftwood.operators.delimited import classify_lines, line_report, parse_delimited, quarantine
 from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro, write_lines
@@ -90,6 +90,21 @@ def sample_people(spark: SparkSession, pattern: str, fraction: float = 0.01, see
     return sample_rows(valid_people(spark, pattern), fraction, seed)
 
 
+def current_people(spark: SparkSession, pattern: str, deliveries: DataFrame) -> DataFrame:
+    """Each name once, with its age from the newest file that holds it: ``name, age, path``.
+
+    ``deliveries`` gives ``path, modified_at, file_id`` of the matched files.  Of
+    files modified at the same time the one with the highest id counts, and
+    within a file the last valid line of a name.  The order of reading does not
+    matter, so an older file that turns up late changes nothing that a newer one
+    holds.  Tasks keep one row per name before the shuffle.
+    """
+    lines = classify_lines(read_lines(spark, pattern, with_position=True)).where("ok")
+    dated = lines.join(deliveries.select("path", "modified_at", "file_id"), "path")
+    newest = dated.groupBy("name").agg(F.max(F.struct("modified_at", "file_id", "line_no", "age", "path")).alias("last"))
+    return newest.select("name", "last.age", "last.path")
+
+
 def name_case_variants(spark: SparkSession, pattern: str) -> DataFrame:
     """Names on valid lines that differ only by letter case.
 

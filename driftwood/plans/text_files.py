@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.paths import day_folder
 from driftwood.functions.text import decode_utf8, has_bom, is_invalid_utf8, utf16_length
-from driftwood.operators.aggregates import length_quantiles
+from driftwood.operators.aggregates import count_by, length_quantiles
 from driftwood.operators.duplicates import repeated_contents
 from driftwood.operators.records import conform
 from driftwood.session import materialize
@@ -34,6 +34,22 @@ def file_lengths(spark: SparkSession, pattern: str, out: str, *, codecs: str = "
     return result
 
 
+def word_counts(spark: SparkSession, pattern: str, out: str, *, codecs: str = "arrow") -> DataFrame:
+    """Count every word of the matched files, write ``word,count`` lines, and return ``word, count``.
+
+    A word is a longest run of characters other than Unicode white space, so
+    punctuation and digits belong to words; words compare exactly.  A leading
+    BOM is dropped, and a file that cannot be decompressed fails the job.
+    """
+    text = F.regexp_replace("content", r"^\x{FEFF}", "")
+    words = read_files(spark, pattern, codecs=codecs).select(
+        F.explode(F.regexp_extract_all(text, F.lit(r"[^\p{IsWhite_Space}]+"), F.lit(0))).alias("word")
+    )
+    counts = materialize(count_by(words, "word"), "word-counts")
+    write_lines(counts, out, F.concat_ws(",", "word", F.col("count").cast("string")))
+    return counts
+
+
 def scan_text_files(spark: SparkSession, pattern: str, *, codecs: str = "arrow") -> DataFrame:
     """Read and decode every matched file in full, write nothing; report ``files, chars``.
 

@@ -7,6 +7,7 @@ import io
 from filemaker import put
 from pyspark.sql import functions as F
 
+from driftwood import plans
 from driftwood.operators import count_by, parse_delimited
 from driftwood.sources import read_files, read_lines, read_xml
 
@@ -64,3 +65,24 @@ def _zip(data: bytes) -> bytes:
     with zipfile.ZipFile(buffer, "w") as archive:
         archive.writestr("entry.txt", data)
     return buffer.getvalue()
+
+
+def test_words_are_runs_between_unicode_spaces(spark, folder):
+    put(folder, "in/a.txt", "\ufeffone two\u00a0Two\r\none,\u3000one\n".encode())
+    put(folder, "in/b.txt.gz", gzip.compress(b"two"))
+    put(folder, "in/c.txt", b"")
+    counts = plans.word_counts(spark, f"{folder}/in", f"{folder}/out")
+    assert {r.word: r["count"] for r in counts.collect()} == {"one": 2, "two": 2, "Two": 1, "one,": 1}
+    assert sorted(r.value for r in spark.read.text(f"{folder}/out").collect()) == ["Two,1", "one,,1", "one,2", "two,2"]
+
+
+def test_people_take_their_age_from_the_newest_file(spark, folder):
+    names = {"old": 1, "new": 3, "tie": 3}
+    put(folder, "in/old.csv", b"Ada;1\nBo;2\n")
+    put(folder, "in/new.csv", b"Ada;5\nAda;6\nAda;x\nCy;7\n")
+    put(folder, "in/tie.csv", b"Cy;8\n;9\n")
+    path = {r.path.rsplit("/", 1)[1][:-4]: r.path for r in read_lines(spark, f"{folder}/in").distinct().collect()}
+    rows = [(path[n], f"2026-03-0{day}", i) for i, (n, day) in enumerate(names.items())]
+    deliveries = spark.createDataFrame(rows, "path string, modified_at string, file_id long")
+    got = {r.name: (r.age, r.path) for r in plans.current_people(spark, f"{folder}/in", deliveries).collect()}
+    assert got == {"Ada": (6, path["new"]), "Bo": (2, path["old"]), "Cy": (8, path["tie"]), "": (9, path["tie"])}
