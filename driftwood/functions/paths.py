@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,14 +14,6 @@ def unescape_path(escaped: Column) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def unescape_listed_path(uri: str) -> str:
-    """Plain form of a path from ``DataFrame.inputFiles()``, matching scan paths."""
-    plain = unquote(uri)
-    if plain.startswith("file:///"):
-        plain = "file:/" + plain[len("file:///"):]
-    return plain
-
-
 def file_name(path: Column) -> Column:
     """The part of a path after its last ``/``."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
@@ -38,11 +28,3 @@ def day_folder(path: Column, folder: str) -> Column:
     """The ``YYYY/MM/DD`` segment after ``/<folder>/`` as a DATE, else NULL."""
     segment = F.regexp_extract(path, "/" + folder + r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
     return F.when(segment != "", F.try_to_date(segment, "yyyy/MM/dd"))
-
-
-_GLOB_SPECIAL = set("{}[]*?\\")
-
-
-def glob_escape(path: str) -> str:
-    """Escape glob characters so a reader takes an explicit path literally."""
-    return "".join("\\" + ch if ch in _GLOB_SPECIAL else ch for ch in path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.delimited import format_delimited
@@ -85,9 +87,18 @@ def heavy_hitter_names(spark: SparkSession, pattern: str, min_share: float = 0.0
     return heavy_hitters(valid_people(spark, pattern), "name", min_share)
 
 
-def sample_people(spark: SparkSession, pattern: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of the valid ``name, age`` rows."""
-    return sample_rows(valid_people(spark, pattern), fraction, seed)
+def sample_people(
+    spark: SparkSession, pattern: str, fraction: float = 0.01, seed: int = 42, file_key: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """A reproducible Bernoulli sample of the valid ``name, age`` rows.
+
+    File and line number decide, so neither the size of tasks nor the cluster
+    changes the sample.  ``file_key`` maps paths to lasting names where files
+    may move between runs.
+    """
+    lines = read_lines(spark, pattern, with_position=True)
+    path = file_key(F.col("path")) if file_key else F.col("path")
+    return parse_delimited(sample_rows(lines, fraction, seed, path, "line_no"), on_error="skip")
 
 
 def current_people(spark: SparkSession, pattern: str, deliveries: DataFrame) -> DataFrame:

@@ -1,9 +1,4 @@
-"""Jobs over whole text files: lengths, scans, copies, Avro, reports.
-
-Strict jobs take ``codecs`` (``"arrow"`` or ``"hadoop"``), passed to
-:func:`driftwood.sources.read_files`: the default suits many small files,
-Hadoop codecs suit large compressed ones.
-"""
+"""Jobs over whole text files: lengths, scans, copies, Avro, reports."""
 
 from __future__ import annotations
 
@@ -17,24 +12,24 @@ from driftwood.operators.duplicates import repeated_contents
 from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import drain, read_avro, write_avro, write_lines
-from driftwood.sources.archives import decompress_contents, read_listed_files
-from driftwood.sources.files import read_files, read_lines
+from driftwood.sources.archives import read_listed_files
+from driftwood.sources.files import ZIP, read_files, read_lines
 
 
-def file_lengths(spark: SparkSession, pattern: str, out: str, *, codecs: str = "arrow") -> DataFrame:
+def file_lengths(spark: SparkSession, pattern: str, out: str) -> DataFrame:
     """Write ``path,length`` for every matched file; return ``path, length``.
 
     length is the decoded content's size in UTF-16 code units, terminators and
     BOM included.  Zero-byte files report 0; a file that cannot be
     decompressed fails the job, naming it.
     """
-    lengths = read_files(spark, pattern, codecs=codecs).select("path", utf16_length(F.col("content")).alias("length"))
+    lengths = read_files(spark, pattern).select("path", utf16_length(F.col("content")).alias("length"))
     result = materialize(lengths, "file-lengths")
     write_lines(result, out, F.concat_ws(",", "path", F.col("length").cast("string")))
     return result
 
 
-def word_counts(spark: SparkSession, pattern: str, out: str, *, codecs: str = "arrow") -> DataFrame:
+def word_counts(spark: SparkSession, pattern: str, out: str) -> DataFrame:
     """Count every word of the matched files, write ``word,count`` lines, and return ``word, count``.
 
     A word is a longest run of characters other than Unicode white space, so
@@ -42,7 +37,7 @@ def word_counts(spark: SparkSession, pattern: str, out: str, *, codecs: str = "a
     BOM is dropped, and a file that cannot be decompressed fails the job.
     """
     text = F.regexp_replace("content", r"^\x{FEFF}", "")
-    words = read_files(spark, pattern, codecs=codecs).select(
+    words = read_files(spark, pattern).select(
         F.explode(F.regexp_extract_all(text, F.lit(r"[^\p{IsWhite_Space}]+"), F.lit(0))).alias("word")
     )
     counts = materialize(count_by(words, "word"), "word-counts")
@@ -50,13 +45,13 @@ def word_counts(spark: SparkSession, pattern: str, out: str, *, codecs: str = "a
     return counts
 
 
-def scan_text_files(spark: SparkSession, pattern: str, *, codecs: str = "arrow") -> DataFrame:
+def scan_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read and decode every matched file in full, write nothing; report ``files, chars``.
 
     This is the text-scan workload: each file is decompressed and decoded,
     and its UTF-16 length is observed while the rows are discarded.
     """
-    files = read_files(spark, pattern, codecs=codecs)
+    files = read_files(spark, pattern)
     metrics = drain(files, chars=F.coalesce(F.sum(utf16_length(F.col("content"))), F.lit(0)).cast("bigint"))
     return spark.createDataFrame([(int(metrics["rows"]), int(metrics["chars"]))], "files BIGINT, chars BIGINT")
 
@@ -64,7 +59,7 @@ def scan_text_files(spark: SparkSession, pattern: str, *, codecs: str = "arrow")
 def copy_text_files(spark: SparkSession, pattern: str, out: str) -> DataFrame:
     """Copy each file's decoded content, plus ``\\n``, into text files under ``out``.
 
-    Files that cannot be decompressed are logged and copied as empty content.
+    Files that cannot be read or decompressed are logged and copied as empty content.
     Returns one ``content`` row per input file (without the added newline).
     """
     files = read_files(spark, pattern, on_error="empty").select("content")
@@ -72,15 +67,15 @@ def copy_text_files(spark: SparkSession, pattern: str, out: str) -> DataFrame:
     return files
 
 
-def text_files_to_avro(spark: SparkSession, pattern: str, out: str, avro_schema: str, *, codecs: str = "arrow") -> DataFrame:
+def text_files_to_avro(spark: SparkSession, pattern: str, out: str, avro_schema: str) -> DataFrame:
     """Store each file as one Avro record ``path, content`` with the given schema."""
-    write_avro(conform(read_files(spark, pattern, codecs=codecs), avro_schema), out, avro_schema)
+    write_avro(conform(read_files(spark, pattern), avro_schema), out, avro_schema)
     return read_avro(spark, out).select("path", "content")
 
 
-def folder_length_totals(spark: SparkSession, pattern: str, folder: str, *, codecs: str = "arrow") -> DataFrame:
+def folder_length_totals(spark: SparkSession, pattern: str, folder: str) -> DataFrame:
     """Per ``YYYY/MM/DD`` folder after ``/<folder>/``: ``day, files, chars``."""
-    files = read_files(spark, pattern, codecs=codecs).select(
+    files = read_files(spark, pattern).select(
         day_folder(F.col("path"), folder).alias("day"), utf16_length(F.col("content")).alias("chars")
     )
     return files.where(F.col("day").isNotNull()).groupBy("day").agg(
@@ -89,16 +84,16 @@ def folder_length_totals(spark: SparkSession, pattern: str, folder: str, *, code
 
 
 def note_length_quantiles(
-    spark: SparkSession, pattern: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10000, *, codecs: str = "arrow"
+    spark: SparkSession, pattern: str, qs=(0.5, 0.9, 0.99), accuracy: int = 10000
 ) -> DataFrame:
     """Approximate quantiles of file lengths (UTF-16 units): ``q, length``."""
-    lengths = read_files(spark, pattern, codecs=codecs).select(utf16_length(F.col("content")).alias("length"))
+    lengths = read_files(spark, pattern).select(utf16_length(F.col("content")).alias("length"))
     return length_quantiles(lengths, "length", list(qs), accuracy)
 
 
-def file_length_units(spark: SparkSession, pattern: str, *, codecs: str = "arrow") -> DataFrame:
+def file_length_units(spark: SparkSession, pattern: str) -> DataFrame:
     """Per file: ``bytes, code_points, utf16_units, bom, invalid`` of the decompressed content."""
-    raw = read_files(spark, pattern, decode=False, codecs=codecs)
+    raw = read_files(spark, pattern, decode=False)
     text = decode_utf8(F.col("content"))
     return raw.select(
         "path",
@@ -110,9 +105,9 @@ def file_length_units(spark: SparkSession, pattern: str, *, codecs: str = "arrow
     )
 
 
-def repeated_file_contents(spark: SparkSession, pattern: str, *, codecs: str = "arrow") -> DataFrame:
+def repeated_file_contents(spark: SparkSession, pattern: str) -> DataFrame:
     """Groups of files with identical decoded content: ``paths, files, length``."""
-    return repeated_contents(read_files(spark, pattern, codecs=codecs))
+    return repeated_contents(read_files(spark, pattern))
 
 
 def read_note_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -129,12 +124,11 @@ def forced_gzip_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def zip_archives(spark: SparkSession, pattern: str) -> DataFrame:
-    """The single entry of each matched ``.zip`` archive, decoded: ``path, content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(pattern)
-    visible = files.where(~F.col("_metadata.file_name").rlike(r"^[._]"))
-    return decompress_contents(visible, codec="zip").select(
-        "path", decode_utf8(F.col("raw").cast("string")).alias("content")
-    )
+    """The single entry of each matched ``.zip`` archive, decoded: ``path, content``.
+
+    An archive that cannot be opened fails the job, naming it.
+    """
+    return read_files(spark, pattern, names=ZIP)
 
 
 def read_listed_text(files: DataFrame, *, path_col: str = "path") -> DataFrame:
@@ -148,10 +142,11 @@ def read_listed_text(files: DataFrame, *, path_col: str = "path") -> DataFrame:
 
 
 def unreadable_files(files: DataFrame, *, path_col: str = "path", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The listed files whose bytes cannot be decompressed as their names say.
+    """The listed files that cannot be read or decompressed: ``path, opened`` and the ``keep`` columns.
 
-    Returns ``path`` and the ``keep`` columns of ``files`` (for example a
-    codec) for each unreadable file.
+    ``opened`` is true where the bytes are not what the file's name says, and
+    false where the file could not be read at all.  ``keep`` names columns of
+    ``files`` (for example a codec).
     """
     raw = read_listed_files(files, path_col=path_col, on_error="empty", keep=keep)
-    return raw.where(~F.col("ok")).select("path", *keep)
+    return raw.where(~F.col("ok")).select("path", "opened", *keep)

@@ -76,13 +76,14 @@ def xml_validation_report(files: DataFrame) -> DataFrame:
     ``files`` names every file to check (hidden ones too) with ``path``,
     ``root_tag`` and ``row_tag``.  Returns ``path, well_formed, root_ok,
     records, null_names, default_ages``; all but ``well_formed`` are NULL for
-    a file that does not parse.
+    a file that does not parse, and ``well_formed`` too for one that could not
+    be opened.
     """
     raw = read_listed_files(files, on_error="empty", keep=("root_tag", "row_tag"))
-    report = inspect_xml(raw, keep=("root_tag",))
+    report = inspect_xml(raw, keep=("root_tag", "opened"))
     return report.select(
         "path",
-        "well_formed",
+        F.when(F.col("opened") == "true", F.col("well_formed")).alias("well_formed"),
         F.when(F.col("well_formed"), F.col("root") == F.col("root_tag")).alias("root_ok"),
         "records",
         "null_names",

@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.sources.storage import s3_places
+
 log = logging.getLogger("driftwood")
 
 # File extensions and the codec each one means.
 CODEC_BY_SUFFIX = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".zip": "zip"}
 
-_DECODED_SCHEMA = "path STRING, raw BINARY, ok BOOLEAN"
+_DECODED_SCHEMA = "path STRING, raw BINARY, ok BOOLEAN, opened BOOLEAN"
 
 # Output batches are cut at this many bytes so Arrow buffers stay small.
 _BATCH_BYTES = 64 << 20
@@ -74,21 +76,23 @@ def _decode_rows(items, codec, tolerant, keep=()):
 
     ``load()`` returns the stored bytes; a failure to load or to decompress
     either fails the task naming the file or, when tolerant, gives empty
-    bytes with ``ok = false``.  ``keep`` names string columns carried along.
+    bytes with ``ok = false``.  ``opened`` tells a file that could not be read
+    from one whose bytes are no archive.  ``keep`` names string columns carried along.
     """
     rows, size = [], 0
     for path, load, extra in items:
+        raw, ok, opened = b"", False, False
         try:
-            raw = decompress(load() or b"", codec or codec_for(path))
-            ok = True
+            stored = load() or b""
+            opened = True
+            raw, ok = decompress(stored, codec or codec_for(path)), True
         except MemoryError:
             raise  # the file may be fine, so it must not pass as an empty one
         except Exception as exc:
             if not tolerant:
                 raise RuntimeError(f"cannot read {path}: {exc}") from exc
             log.warning("unreadable file %s: %s", path, exc)
-            raw, ok = b"", False
-        rows.append((path, raw, ok, *extra))
+        rows.append((path, raw, ok, opened, *extra))
         size += len(raw)
         if size >= _BATCH_BYTES:
             yield _batch(rows, keep)
@@ -99,9 +103,9 @@ def _decode_rows(items, codec, tolerant, keep=()):
 
 def _batch(rows, keep) -> pa.RecordBatch:
     cols = list(zip(*rows))
-    types = [pa.string(), pa.binary(), pa.bool_()] + [pa.string()] * len(keep)
+    types = [pa.string(), pa.binary(), pa.bool_(), pa.bool_()] + [pa.string()] * len(keep)
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(cols, types)], names=["path", "raw", "ok", *keep]
+        [pa.array(c, t) for c, t in zip(cols, types)], names=["path", "raw", "ok", "opened", *keep]
     )
 
 
@@ -116,8 +120,8 @@ def decompress_contents(
     """Decompress a (path, content BINARY) DataFrame, one row per file.
 
     ``codec="auto"`` picks the codec from each file's extension; a codec name
-    forces it whatever the name.  Returns ``path, raw BINARY, ok BOOLEAN``;
-    with ``on_error="empty"`` an unreadable file gives empty bytes and
+    forces it whatever the name.  Returns ``path, raw BINARY, ok BOOLEAN, opened
+    BOOLEAN``; with ``on_error="empty"`` an unreadable file gives empty bytes and
     ``ok = false`` instead of failing the job.
     """
     forced = None if codec == "auto" else codec
@@ -147,17 +151,21 @@ def read_listed_files(
 
     The list comes from data (an inventory, a notice log), so nothing is
     filtered by name.  Rows are spread over ``partitions`` tasks by a hash of
-    the path; each task opens its files through Arrow's filesystem layer.
-    Returns ``path, raw BINARY, ok BOOLEAN`` plus the ``keep`` columns (as
-    strings), which ride along so no join on file content is needed later.
+    the path; each task opens its files through Arrow's filesystem layer, with the
+    S3A regions and endpoints set in the session (HDFS needs Hadoop's native
+    client library on the executors).
+    Returns ``path, raw BINARY, ok BOOLEAN, opened BOOLEAN`` plus the ``keep``
+    columns (as strings), which ride along so no join on file content is needed
+    later.  ``opened`` is false for a file that could not be read at all.
     """
     forced = None if codec == "auto" else codec
     tolerant = _tolerant(on_error)
     spark = files.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
+    places = s3_places(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opener = _Opener()
+        opener = _Opener(places)
         for batch in batches:
             paths = batch.column(0).to_pylist()
             kept = list(zip(*[batch.column(i + 1).to_pylist() for i in range(len(keep))])) or [()] * len(paths)
@@ -172,25 +180,34 @@ def read_listed_files(
 class _Opener:
     """Opens Hadoop-style paths through pyarrow filesystems, one per bucket."""
 
-    def __init__(self):
+    def __init__(self, s3_places: dict[str, str] | None = None):
+        self._places = s3_places or {}
         self._cache = {}
 
+    def s3(self, bucket: str):
+        """The file system of a bucket, in the region and at the endpoint set for it."""
+        from pyarrow import fs as pafs
+
+        if bucket not in self._cache:
+            of = lambda key: self._places.get(f"bucket.{bucket}.{key}") or self._places.get(key)
+            region, endpoint = of("endpoint.region"), of("endpoint")
+            if region or endpoint:
+                self._cache[bucket] = pafs.S3FileSystem(region=region, endpoint_override=endpoint)
+            else:
+                self._cache[bucket] = pafs.FileSystem.from_uri(f"s3://{bucket}")[0]
+        return self._cache[bucket]
+
     def read(self, path: str) -> bytes:
         from pyarrow import fs as pafs
 
         if path.startswith("file:"):
             local = "/" + path[len("file:"):].lstrip("/")
-            fs = self._cache.setdefault("file", pafs.LocalFileSystem())
+            fs = self._cache.setdefault("file:", pafs.LocalFileSystem())
             with fs.open_input_stream(local, compression=None) as stream:
                 return stream.readall()
         scheme, _, rest = path.partition("://")
         if scheme in ("s3", "s3a", "s3n"):
-            bucket = rest.split("/", 1)[0]
-            fs = self._cache.get(("s3", bucket))
-            if fs is None:
-                fs, _ = pafs.FileSystem.from_uri(f"s3://{bucket}")
-                self._cache[("s3", bucket)] = fs
-            with fs.open_input_stream(rest, compression=None) as stream:
+            with self.s3(rest.split("/", 1)[0]).open_input_stream(rest, compression=None) as stream:
                 return stream.readall()
         if not rest:
             with open(path, "rb") as handle:

@@ -3,96 +3,92 @@
 Spark keeps each read's file index on the driver and skips names starting
 with ``.`` or ``_``.  Scans drop zero-byte files, so readers that promise one
 row per file add those back from the same index.  Decompression follows the
-file extension: whole-file reads decompress in Python by default (one
-listing, one strict rule; best for many small files) or with Hadoop codecs
-on request (best for large compressed files); line reads use Hadoop's
-streaming codecs so large plain files still split into tasks; zip archives
-always go through Python (:mod:`driftwood.sources.archives`).
+file extension: whole-file reads decompress in Python under one strict rule,
+line reads use Hadoop's streaming codecs so large plain files still split into
+tasks, and zip archives always go through Python
+(:mod:`driftwood.sources.archives`).  A zero-byte file whose name asks for
+decompression is no archive, so every reader treats it as unreadable.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.functions.paths import glob_escape, unescape_listed_path, unescape_path
+from driftwood.functions.paths import is_hidden_name, unescape_path
 from driftwood.functions.text import decode_utf8, split_lines
-from driftwood.sources.archives import decompress_contents
+from driftwood.sources.archives import decompress_contents, read_listed_files
 
-_PACKED = r"\.(gz|bz2|deflate|zip)$"
-_PACKED_NAME = re.compile(_PACKED)
+# Globs for the names of archives.
+ZIP = "*.[zZ][iI][pP]"
+PACKED = "*.{[gG][zZ],[bB][zZ]2,[dD][eE][fF][lL][aA][tT][eE],[zZ][iI][pP]}"
 
 
-def _packed(name):
+def _packed(name: Column) -> Column:
     """True for file names whose extension asks for decompression."""
-    return F.lower(name).rlike(_PACKED)
+    return F.lower(name).rlike(r"\.(gz|bz2|deflate|zip)$")
 
 
-def _listing(spark: SparkSession, pattern: str) -> DataFrame:
+def _listing(spark: SparkSession, pattern: str, names: str | None = None) -> DataFrame:
     """The pattern's files as a ``binaryFile`` relation: listed once, read lazily.
 
     Every branch below is derived from this one DataFrame, so they share one
     file index and the pattern is listed once however many branches read it.
     Selecting only ``path`` and ``length`` reads no content, and filters on
-    ``_metadata.file_name`` prune files before they are opened.
+    ``_metadata.file_name`` prune files before they are opened.  ``names`` is a
+    glob that file names must match; without one, a pattern that matches no
+    file raises.
     """
-    files = spark.read.format("binaryFile").load(pattern)
-    return files.where(_visible(F.col("_metadata.file_name")))
-
-
-def _visible(name):
-    """Names that are not hidden: not starting with ``.`` or ``_`` (partial uploads)."""
-    return ~name.rlike(r"^[._]")
+    reader = spark.read.format("binaryFile")
+    if names is not None:
+        reader = reader.option("pathGlobFilter", names)
+    files = reader.load(pattern)
+    if names is None and files_of(files).isEmpty():
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return files.where(~F.col("_metadata.file_name").rlike(r"^[._]"))
 
 
-def match_files(spark: SparkSession, pattern: str, *, include_empty: bool = True) -> DataFrame:
-    """List the files a pattern matches: ``path STRING, length BIGINT`` (stored bytes).
+def files_of(df: DataFrame) -> DataFrame:
+    """The visible files a DataFrame reads, zero-byte ones included: ``path``.
 
-    Only file metadata is read.  A pattern that matches nothing raises.
-    Zero-byte files, which scans skip, are recovered from the file index when
-    ``include_empty`` is set.
+    Taken from the file indexes that Spark already holds for ``df``, so nothing
+    is listed again.  The paths become a table inside the JVM; none of them is
+    copied to Python.
     """
-    files = _listing(spark, pattern)
-    listing = files.select("path", "length")
-    if not include_empty:
-        return listing
-    return listing.unionByName(_empty_files(spark, files, pattern).withColumn("length", F.lit(0).cast("bigint")))
+    spark = df.sparkSession
+    jvm = spark._jvm
+    listed = df._jdf.inputFiles()
+    objects = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(listed))
+    jvm.java.lang.System.arraycopy(listed, 0, objects, 0, len(listed))
+    paths = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(objects), jvm.org.apache.spark.sql.Encoders.STRING())
+    plain = F.regexp_replace(unescape_path(F.col("value")), "^file:///", "file:/")
+    return DataFrame(paths.toDF(), spark).select(plain.alias("path")).where(~is_hidden_name(F.col("path")))
 
 
-def _listed(files: DataFrame) -> list[str]:
-    """Plain paths of the visible files in a relation's file index (already on the driver)."""
-    paths = map(unescape_listed_path, files.inputFiles())
-    return [p for p in paths if not p.rsplit("/", 1)[-1].startswith((".", "_"))]
+def _sizes(files: DataFrame) -> DataFrame:
+    """``path, length`` of every file of a listing; 0 for those that the scan leaves out."""
+    sizes = files_of(files).join(files.select("path", "length"), "path", "left")
+    return sizes.select("path", F.coalesce("length", F.lit(0)).cast("bigint").alias("length"))
 
 
-def files_of(df: DataFrame) -> DataFrame:
-    """The visible files a DataFrame reads, zero-byte ones included: ``path``.
+def _empty_files(files: DataFrame, packed: Column) -> DataFrame:
+    """Paths of a listing's zero-byte files; fails on one for which ``packed`` holds.
 
-    Taken from the file indexes already built for ``df``, so nothing is
-    listed again; only paths pass through the driver.
+    The check is part of the filter on the length, so it is neither dropped with
+    unused columns nor tried on other files.
     """
-    listed = _listed(df)
-    return df.sparkSession.createDataFrame([(p,) for p in listed], "path STRING")
+    broken = F.raise_error(F.concat(F.lit("cannot read "), F.col("path"), F.lit(": empty archive"))).cast("boolean")
+    empty = F.when(F.col("length") > 0, False).when(packed, broken).otherwise(True)
+    return _sizes(files).where(empty).select("path")
 
 
-def _empty_files(spark: SparkSession, files: DataFrame, pattern: str, listed: list[str] | None = None) -> DataFrame:
-    """Paths of the zero-byte files of a listing.
+def match_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """List the files a pattern matches: ``path STRING, length BIGINT`` (stored bytes).
 
-    The file index (already on the driver, where Spark keeps it) names every
-    file; the ones the scan does not return are the empty files.  A
-    metadata-only count comes first, and only when it falls short of the
-    index are the paths turned into a DataFrame and anti-joined against a
-    metadata-only scan.  Only paths travel, never content.
+    Only file metadata is read, and zero-byte files are listed too.  A pattern
+    that matches nothing raises.
     """
-    listed = _listed(files) if listed is None else listed
-    if not listed:
-        raise FileNotFoundError(f"no file matches {pattern}")
-    if files.select("path").count() == len(listed):
-        return spark.createDataFrame([], "path STRING")
-    everything = spark.createDataFrame([(p,) for p in listed], "path STRING")
-    return everything.join(files.select("path"), "path", "left_anti")
+    return _sizes(_listing(spark, pattern))
 
 
 def read_files(
@@ -101,9 +97,8 @@ def read_files(
     *,
     on_error: str = "fail",
     decode: bool = True,
-    include_empty: bool = True,
     compression: str = "auto",
-    codecs: str = "arrow",
+    names: str | None = None,
 ) -> DataFrame:
     """Read each file whole, decompressed by extension: one row per file.
 
@@ -113,68 +108,36 @@ def read_files(
     ``decode=False`` content keeps the raw decompressed bytes, so byte counts
     and UTF-8 validity can still be measured.
 
-    Plain files are read on the JVM.  With ``codecs="arrow"`` (the default)
-    compressed files travel in Arrow batches to Python, one row per file,
-    and are decompressed there under one strict rule for every codec; the
-    pattern is listed once.  With ``codecs="hadoop"`` a strict read
-    decompresses gzip, bzip2 and deflate with Hadoop codecs on the JVM
-    instead (faster for large compressed files, slower for many small ones,
-    and a second listing); zip archives always go through Python.
-    ``on_error="fail"`` fails the job naming the first unreadable file;
-    ``on_error="empty"`` logs it and yields empty content with ``ok = false``.  ``compression`` names a codec (``gzip``, ``bzip2``,
-    ``deflate``, ``zip``) to apply to every file whatever its name; a
-    zero-byte file is then unreadable too.
+    ``on_error="fail"`` fails the job naming the first unreadable file.  Plain
+    files are then read on the JVM; compressed ones travel in Arrow batches to
+    Python, one row per file.  ``on_error="empty"`` logs a file that cannot be
+    opened, read or decompressed and yields empty content with ``ok = false``;
+    tasks then open every file themselves (:func:`read_listed_files`).
+
+    ``compression`` names a codec (``gzip``, ``bzip2``, ``deflate``, ``zip``) to
+    apply to every file whatever its name.  ``names`` is a glob that file names
+    must match; with it, no match gives no rows instead of an error.
     """
     if on_error not in ("fail", "empty"):
         raise ValueError("on_error must be 'fail' or 'empty'")
-    files = _listing(spark, pattern)
-    listed = _listed(files)
-    if not listed:
-        raise FileNotFoundError(f"no file matches {pattern}")
-    if compression != "auto":
-        return _read_forced(spark, files, pattern, listed, compression, on_error, decode, include_empty)
-    if codecs not in ("arrow", "hadoop"):
-        raise ValueError("codecs must be 'arrow' or 'hadoop'")
-    name = F.col("_metadata.file_name")
-    if on_error == "fail" and codecs == "hadoop":
-        # Hadoop codecs stream-decompress on the JVM and fail on a cut stream.
-        text = spark.read.text(pattern, wholetext=True)
-        everything = text.where(_visible(name) & ~F.lower(name).endswith(".zip")).select(
-            unescape_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("raw"), F.lit(True).alias("ok")
-        )
-        packed_names = [p for p in listed if p.lower().endswith(".zip")]
-        packed_files = files.where(F.lower(name).endswith(".zip"))
+    files = _listing(spark, pattern, names)
+    if on_error == "empty":
+        everything = read_listed_files(files_of(files), codec=compression, on_error="empty")
+    elif compression != "auto":
+        everything = decompress_contents(files, codec=compression)
+        packed = F.lit(True)
     else:
-        everything = files.where(~_packed(name)).select(
-            "path", F.col("content").cast("string").alias("raw"), F.lit(True).alias("ok")
-        )
-        packed_names = [p for p in listed if _PACKED_NAME.search(p.rsplit("/", 1)[-1].lower())]
-        packed_files = files.where(_packed(name))
-    if packed_names:
-        packed = decompress_contents(packed_files, on_error=on_error).select(
-            "path", F.col("raw").cast("string").alias("raw"), "ok"
-        )
-        everything = everything.unionByName(packed)
-    if include_empty:
-        empty = _empty_files(spark, files, pattern, listed).select("path", F.lit("").alias("raw"), F.lit(True).alias("ok"))
-        everything = everything.unionByName(empty)
-    content = decode_utf8(F.col("raw")) if decode else F.col("raw")
-    extra = ["ok"] if on_error == "empty" else []
-    return everything.select("path", content.alias("content"), *extra)
-
-
-def _read_forced(spark, files, pattern, listed, codec, on_error, decode, include_empty) -> DataFrame:
-    everything = decompress_contents(files, codec=codec, on_error=on_error).select(
-        "path", F.col("raw").cast("string").alias("raw"), "ok"
-    )
-    if include_empty:
-        empty = _empty_files(spark, files, pattern, listed)
-        if on_error == "fail":
-            failed = F.raise_error(F.concat(F.lit(f"cannot read as {codec}: "), F.col("path")))
-            empty = empty.select("path", failed.cast("string").alias("raw"), F.lit(False).alias("ok"))
-        else:
-            empty = empty.select("path", F.lit("").alias("raw"), F.lit(False).alias("ok"))
-        everything = everything.unionByName(empty)
+        name = F.col("_metadata.file_name")
+        plain = files.where(~_packed(name)).select("path", F.col("content").alias("raw"), F.lit(True).alias("ok"))
+        archives = decompress_contents(files.where(_packed(name)))
+        if not files_of(files).where(_packed(F.col("path"))).isEmpty():
+            plain = plain.unionByName(archives.select("path", "raw", "ok"))
+        everything = plain
+        packed = _packed(F.col("path"))
+    everything = everything.select("path", F.col("raw").cast("string").alias("raw"), "ok")
+    if on_error == "fail":
+        empty = _empty_files(files, packed)
+        everything = everything.unionByName(empty.select("path", F.lit("").alias("raw"), F.lit(True).alias("ok")))
     content = decode_utf8(F.col("raw")) if decode else F.col("raw")
     extra = ["ok"] if on_error == "empty" else []
     return everything.select("path", content.alias("content"), *extra)
@@ -223,8 +186,8 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
     stay; a final terminator does not start an extra line; a leading BOM is
     not part of the first line.  Lines are decoded as UTF-8 with U+FFFD for
     invalid sequences.  Plain and Hadoop-compressed files are split by the
-    text source (large plain files split across tasks); zip archives, found
-    in the same file index, are unpacked in Python and split on the JVM.
+    text source (large plain files split across tasks); zip archives are
+    unpacked in Python and split on the JVM.
 
     ``with_position`` numbers lines from 1 within each file.  Numbering works
     across file splits: each split's lines are counted, the counts are summed
@@ -235,30 +198,27 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
     (for example gzip under ``.dat`` or ``.log``); such files are read whole.
     """
     if compression != "auto":
-        whole = read_files(spark, pattern, compression=compression, include_empty=False)
-        if with_position:
-            exploded = whole.select("path", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
-            return exploded.select("path", (F.col("line_no") + 1).cast("int").alias("line_no"), "line")
-        return whole.select("path", F.explode(split_lines(F.col("content"))).alias("line"))
+        return _lines_of(read_files(spark, pattern, compression=compression), with_position)
     text = spark.read.text(pattern)
     name = F.col("_metadata.file_name")
-    scan = text.where(_visible(name) & ~F.lower(name).endswith(".zip"))
-    zips = [glob_escape(path) for path in _listed(text) if path.lower().endswith(".zip")]
-    zipped = None
-    if zips:
-        archives = spark.read.format("binaryFile").load(zips).select("path", "content")
-        zipped = decompress_contents(archives).select("path", F.col("raw").cast("string").alias("raw"))
-
-    if not with_position:
-        plain = scan.select(unescape_path(F.col("_metadata.file_path")).alias("path"), decode_utf8(F.col("value")).alias("line"))
-        if zipped is None:
-            return plain
-        return plain.unionByName(zipped.select("path", F.explode(split_lines(decode_utf8(F.col("raw")))).alias("line")))
-
-    plain = number_lines(scan.select(*line_position_columns(), F.col("value")))
-    if zipped is None:
-        return plain
-    unzipped = zipped.select(
-        "path", F.posexplode(split_lines(decode_utf8(F.col("raw")))).alias("line_no", "line")
-    ).select("path", (F.col("line_no") + 1).cast("int").alias("line_no"), "line")
-    return plain.unionByName(unzipped)
+    scan = text.where(~name.rlike(r"^[._]") & ~F.lower(name).endswith(".zip"))
+    if with_position:
+        lines = number_lines(scan.select(*line_position_columns(), F.col("value")))
+    else:
+        lines = scan.select(unescape_path(F.col("_metadata.file_path")).alias("path"), decode_utf8(F.col("value")).alias("line"))
+    archives = files_of(text).where(_packed(F.col("path")))
+    if archives.isEmpty():
+        return lines
+    # The text scan reads no zips, and skips zero-byte archives, which must fail.
+    packed = _listing(spark, pattern, PACKED)
+    zipped = decompress_contents(packed.where(F.lower("_metadata.file_name").endswith(".zip")))
+    broken = _empty_files(packed, F.lit(True)).select("path", F.lit("").alias("raw"))
+    whole = zipped.select("path", F.col("raw").cast("string").alias("raw")).unionByName(broken)
+    return lines.unionByName(_lines_of(whole.select("path", decode_utf8(F.col("raw")).alias("content")), with_position))
+
+
+def _lines_of(whole: DataFrame, with_position: bool) -> DataFrame:
+    """Lines of files read whole (``path, content``), numbered from 1 if asked."""
+    lines = whole.select("path", F.posexplode(split_lines(F.col("content"))).alias("line_no", "line"))
+    position = [(F.col("line_no") + 1).cast("int").alias("line_no")] if with_position else []
+    return lines.select("path", *position, "line")

@@ -79,3 +79,12 @@ def apply_s3a_options(spark, options: dict[str, str]) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for key, value in options.items():
         conf.set(key.removeprefix("spark.hadoop."), value)
+
+
+def s3_places(spark) -> dict[str, str]:
+    """The S3A regions and endpoints of the session, by their keys after ``fs.s3a.``.
+
+    For readers that reach S3 without Hadoop.  Credentials are not among them.
+    """
+    settings = spark.sparkContext._jsc.hadoopConfiguration().getPropsWithPrefix("fs.s3a.")
+    return {key: value for key, value in settings.items() if key.endswith(("endpoint", "endpoint.region")) and value}

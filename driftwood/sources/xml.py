@@ -8,6 +8,8 @@ children are ignored, and a document that is not well-formed fails the job
 to 0, as a record binder with primitive ints does.
 
 Spark reads each XML file in one task, so parallelism follows file count.
+Documents that Spark's reader cannot open or check, such as those in zip archives
+and those that a watch brings, are bound by :func:`parse_records` instead.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from driftwood.functions.delimited import STRICT_INT_PATTERN, XML_SPACE, xml_int_or_zero
 from driftwood.functions.paths import unescape_path
+from driftwood.sources.files import ZIP, files_of, read_files
 
 
 def record_fields(fields) -> dict[str, str]:
@@ -53,6 +56,7 @@ def read_xml(
     *,
     with_path: bool = False,
     root_tag: str | None = None,
+    compression: str = "auto",
 ) -> DataFrame:
     """Bind each ``row_tag`` element of the matched files to a typed row.
 
@@ -65,8 +69,14 @@ def read_xml(
     are parsed.  A file whose root element is never closed, such as an upload cut
     short between two records, raises ``ValueError`` naming it, before any record
     is read; so does a file with another root than ``root_tag``, if given.
+
+    Files are decompressed by extension, zip archives included; ``compression``
+    names a codec (for example gzip) to apply to every file whatever its name.
     """
     fields = record_fields(fields)
+    if compression != "auto":
+        files = read_files(spark, pattern, compression=compression, decode=False)
+        return _bind(parse_records(_documents(files), row_tag, fields, root_tag), fields, with_path)
     check_xml_root(spark, pattern, root_tag)
     schema = ", ".join(f"`{name}` STRING" for name in fields)
     records = (
@@ -77,13 +87,94 @@ def read_xml(
         .option("inferSchema", "false")
         .schema(schema)
         .load(pattern)
-        .where(~F.col("_metadata.file_name").rlike(r"^[._]"))
     )
+    zips = files_of(records).where(F.lower("path").endswith(".zip"))
+    records = records.where(_NOT_ZIPPED)
     if with_path:
         records = records.withColumn("path", unescape_path(F.col("_metadata.file_path")))
+    if not zips.isEmpty():
+        unzipped = parse_records(_documents(read_files(spark, pattern, names=ZIP, decode=False)), row_tag, fields, root_tag)
+        records = records.select(*unzipped.columns[0 if with_path else 1:]).unionByName(unzipped if with_path else unzipped.drop("path"))
     return _bind(records, fields, with_path)
 
 
+# Visible files that Spark's own readers can decompress.
+_NOT_ZIPPED = r"NOT _metadata.file_name RLIKE '^[._]' AND NOT lower(_metadata.file_name) LIKE '%.zip'"
+
+
+def _documents(files: DataFrame) -> DataFrame:
+    """Files read whole, with their bytes as ``raw``."""
+    return files.select("path", F.col("content").cast("binary").alias("raw"))
+
+
+# Bytes handed to the parser at a time.
+_CHUNK = 1 << 20
+
+
+def _parse(path: str, raw: bytes, row_tag: str, names: list[str], root_tag: str | None) -> Iterator[list[tuple]]:
+    """The texts of the named children of each ``row_tag`` element, in lists of some records each."""
+    found: list[tuple] = []
+    depth, record_depth, record, text = 0, 0, {}, None
+
+    def start(name, _attrs):
+        nonlocal depth, record_depth, record, text
+        if not depth and root_tag and name != root_tag:
+            raise ValueError(f"{path}: root element <{name}>, expected <{root_tag}>")
+        depth += 1
+        if record_depth:
+            if depth == record_depth + 1:
+                text = []
+        elif name == row_tag:
+            record_depth, record = depth, {}
+
+    def end(name):
+        nonlocal depth, record_depth, text
+        if record_depth and depth == record_depth + 1:
+            record[name] = "".join(text)
+            text = None
+        elif depth == record_depth:
+            found.append((path, *(record.get(n) for n in names)))
+            record_depth = 0
+        depth -= 1
+
+    def chars(data):
+        if text is not None:
+            text.append(data)
+
+    parser = xml.parsers.expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, chars
+    try:
+        for at in range(0, len(raw), _CHUNK):
+            parser.Parse(raw[at : at + _CHUNK], False)
+            yield found[:]
+            found.clear()
+        parser.Parse(b"", True)
+    except xml.parsers.expat.ExpatError as error:
+        raise ValueError(f"{path}: not a well-formed XML document: {error}") from None
+    yield found
+
+
+def parse_records(documents: DataFrame, row_tag: str, fields: dict[str, str], root_tag: str | None = None) -> DataFrame:
+    """The ``row_tag`` elements of XML documents given as ``path, raw BINARY``: ``path`` and the fields' texts.
+
+    A document that is not well-formed to its end, or has another root than
+    ``root_tag`` if given, fails the job, naming it.  Records leave each task a
+    stretch of the document at a time.
+    """
+    names = list(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for rows in _parse(path, raw.as_py() or b"", row_tag, names, root_tag):
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], names=["path", *names])
+
+    schema = "path STRING" + "".join(f", `{n}` STRING" for n in names)
+    return documents.select("path", "raw").mapInArrow(run, schema)
+
+
 def _bind(records: DataFrame, fields: dict[str, str], with_path: bool) -> DataFrame:
     """Type the string fields: ints strictly with a 0 default, strings as read."""
     cols = [F.col("path")] if with_path else []
@@ -112,7 +203,7 @@ def check_xml_root(spark: SparkSession, pattern: str, root_tag: str | None = Non
     Spark's record reader looks no further than the records, so it takes a
     document that ends after one of them as complete.
     """
-    heads = spark.read.text(pattern, wholetext=True).select(
+    heads = spark.read.text(pattern, wholetext=True).where(_NOT_ZIPPED).select(
         unescape_path(F.col("_metadata.file_path")).alias("path"),
         F.regexp_extract("value", _ROOT_ELEMENT, 1).alias("root"),
         F.regexp_extract("value", _LAST_TAG, 1).alias("last"),

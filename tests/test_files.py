@@ -1,12 +1,14 @@
 import bz2
 import gzip
 import io
+import os
 import zipfile
 import zlib
 
 import pytest
 from filemaker import put
 
+from driftwood import plans
 from driftwood.sources import match_files, read_files, read_lines
 
 
@@ -134,10 +136,55 @@ def test_awkward_file_names_read_alike(spark, folder):
     assert listed == whole == lines == numbered == sorted(names)
 
 
-def test_codec_engines_agree(spark, notes, folder):
-    from driftwood import plans
+@pytest.mark.parametrize("name", ["none.gz", "none.zip"])
+def test_empty_archives_are_unreadable_in_every_reader(spark, folder, name):
+    put(folder, f"e/{name}", b"")
+    put(folder, "e/fine.txt", b"ok")
+    for read in (read_files, read_lines, lambda *a: read_lines(*a, with_position=True)):
+        with pytest.raises(Exception, match=name):
+            read(spark, f"{folder}/e").collect()
+    tolerant = read_files(spark, f"{folder}/e", on_error="empty").collect()
+    assert sorted((r.content, r.ok) for r in tolerant) == [("", False), ("ok", True)]
+    assert sorted(r.length for r in match_files(spark, f"{folder}/e").collect()) == [0, 2]
 
-    pattern = f"{notes}/d/*.*"
-    arrow = sorted(map(tuple, plans.file_lengths(spark, pattern, f"{folder}/out-arrow").collect()))
-    hadoop = sorted(map(tuple, plans.file_lengths(spark, pattern, f"{folder}/out-hadoop", codecs="hadoop").collect()))
-    assert arrow == hadoop and len(arrow) == 10
+
+def test_forced_codecs_and_zip_reads_fail_on_empty_files(spark, folder):
+    put(folder, "g/none.log", b"")
+    with pytest.raises(Exception, match="none.log"):
+        plans.forced_gzip_lines(spark, f"{folder}/g").collect()
+    assert plans.zip_archives(spark, f"{folder}/g").collect() == []
+    put(folder, "g/none.ZIP", b"")
+    with pytest.raises(Exception, match="none.ZIP"):
+        plans.zip_archives(spark, f"{folder}/g").collect()
+
+
+def test_files_that_cannot_be_opened(spark, folder):
+    there = put(folder, "o/there.txt", b"ok")
+    # made-up truncated gzip stream for the test
+    cut = put(folder, "o/cut.gz", gzip.compress(b"x" * 5000)[:-12])
+    gone = put(folder, "o/gone.txt", b"soon gone")
+    files = spark.createDataFrame([(f"file:{p}", "r", "p") for p in (there, cut, gone)], "path STRING, root_tag STRING, row_tag STRING")
+    tolerant = read_files(spark, f"{folder}/o", on_error="empty").select("content", "ok")
+    os.remove(gone)
+    assert sorted(map(tuple, tolerant.collect())) == [("", False), ("", False), ("ok", True)]
+    assert {_name(r.path): r.opened for r in plans.unreadable_files(files).collect()} == {"cut.gz": True, "gone.txt": False}
+    report = {_name(r.path): r.well_formed for r in plans.xml_validation_report(files).collect()}
+    assert report == {"there.txt": False, "cut.gz": False, "gone.txt": None}
+
+
+def test_paths_are_not_copied_to_python(spark, notes, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    monkeypatch.setattr(DataFrame, "inputFiles", lambda self: pytest.fail("copies every path"))
+    assert len(read_files(spark, f"{notes}/d/*.*").collect()) == match_files(spark, f"{notes}/d/*.*").count() == 10
+
+
+def test_samples_do_not_depend_on_the_size_of_tasks(spark, folder):
+    put(folder, "s/a.csv", "".join(f"name{i % 7};{i % 90}\n" for i in range(5000)).encode())
+    take = lambda: sorted(map(tuple, plans.sample_people(spark, f"{folder}/s", 0.1, seed=3).collect()))
+    whole = take()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert take() == whole and abs(len(whole) - 500) < 110
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

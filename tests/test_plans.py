@@ -34,39 +34,19 @@ def test_strict_delimited_conversion_has_no_shuffle_or_python(spark, folder):
     assert "MapInArrow" not in text and "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 
-def test_codec_engines(spark, folder):
+def test_only_archives_pass_through_python(spark, folder):
     put(folder, "p/a.txt", b"x")
     assert "MapInArrow" not in plan(read_files(spark, f"{folder}/p"))
     put(folder, "p/b.txt.gz", gzip.compress(b"y"))
-    assert "MapInArrow" in plan(read_files(spark, f"{folder}/p"))
-    assert "MapInArrow" not in plan(read_files(spark, f"{folder}/p", codecs="hadoop"))
-    put(folder, "p/c.zip", _zip(b"z"))
-    assert "MapInArrow" in plan(read_files(spark, f"{folder}/p", codecs="hadoop"))
-    got = sorted(r.content for r in read_files(spark, f"{folder}/p", codecs="hadoop").collect())
-    assert got == sorted(r.content for r in read_files(spark, f"{folder}/p").collect()) == ["x", "y", "z"]
-
-
-def test_tolerant_reads_prune_each_branch_by_name(spark, folder):
-    put(folder, "q/a.txt", b"x")
-    put(folder, "q/b.txt.gz", gzip.compress(b"z"))
-    text = plan(read_files(spark, f"{folder}/q", on_error="empty", include_empty=False).select(F.length("content")))
+    text = plan(read_files(spark, f"{folder}/p").select(F.length("content")))
     assert "MapInArrow" in text
-    scans = [line for line in text.splitlines() if "FileScan binaryFile" in line]
+    scans = [line for line in text.splitlines() if "FileScan binaryFile" in line and "content" in line.split("]", 1)[0]]
     assert len(scans) == 2
     for scan in scans:
         filters = scan.split("DataFilters: ", 1)[1].split(", Format:", 1)[0]
         assert "RLIKE(file_name" in filters and "RLIKE(lower(file_name" in filters
 
 
-def _zip(data: bytes) -> bytes:
-    import zipfile
-
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        archive.writestr("entry.txt", data)
-    return buffer.getvalue()
-
-
 def test_words_are_runs_between_unicode_spaces(spark, folder):
     put(folder, "in/a.txt", "\ufeffone two\u00a0Two\r\none,\u3000one\n".encode())
     put(folder, "in/b.txt.gz", gzip.compress(b"two"))

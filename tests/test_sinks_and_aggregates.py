@@ -62,8 +62,8 @@ def test_quantiles_rank_error(spark):
 
 def test_sample_is_reproducible(spark):
     df = spark.range(100000).repartition(4, "id")
-    a = sample_rows(df, 0.01, 7).collect()
-    b = sample_rows(df, 0.01, 7).collect()
+    a = sample_rows(df, 0.01, 7, "id").collect()
+    b = sample_rows(df.repartition(9), 0.01, 7, "id").collect()
     assert sorted(a) == sorted(b) and abs(len(a) - 1000) <= 5 * (0.01 * 0.99 * 100000) ** 0.5
 
 

@@ -1,4 +1,6 @@
 import gzip
+import io
+import zipfile
 
 import pytest
 from filemaker import put
@@ -110,3 +112,24 @@ def test_fields_as_ddl(spark, folder):
     as_ddl = read_xml(spark, f"{folder}/x", "person", "name STRING, age INT").collect()
     as_dict = read_xml(spark, f"{folder}/x", "person", {"name": "string", "age": "int"}).collect()
     assert sorted(map(tuple, as_ddl), key=repr) == sorted(map(tuple, as_dict), key=repr)
+
+
+def _zipped(data):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("people.xml", data)
+    return buffer.getvalue()
+
+
+@pytest.mark.parametrize("name, pack, options", [("a.zip", _zipped, {}), ("a.dat", gzip.compress, {"compression": "gzip"})])
+def test_packed_documents_bind_alike(spark, folder, name, pack, options):
+    put(folder, f"x/{name}", pack(DOC.encode()))
+    read = lambda **more: read_xml(spark, f"{folder}/x", "person", "name STRING, age INT", **options, **more)
+    assert sorted(map(tuple, read().collect()), key=repr) == sorted(EXPECTED, key=repr)
+    assert {r.path.rsplit("/", 1)[1] for r in read(with_path=True).collect()} == {name}
+    with pytest.raises(Exception, match="expected <other>"):
+        read(root_tag="other").collect()
+    # made-up upload that was cut short between two records
+    put(folder, f"x/{name}", pack(DOC.split("<person><age/>")[0].encode()))
+    with pytest.raises(Exception, match=name):
+        read().count()
