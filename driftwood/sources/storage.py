@@ -33,9 +33,8 @@ def s3a_options(region: str | None = None, part_size_bytes: int | None = None, b
     return options
 
 
-def _root(uri: Column) -> Column:
-    """``scheme://authority`` of a URI, or ``scheme:`` when it has no authority."""
-    return F.regexp_extract(uri, r"^([A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?)", 1)
+def _scheme(uri: Column) -> Column:
+    return F.regexp_extract(uri, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1)
 
 
 def storage_options_by_file(
@@ -45,29 +44,19 @@ def storage_options_by_file(
 
     ``locations`` has ``uri_prefix, scheme, region, part_size_bytes``.  A file
     takes the location with the longest prefix that starts its URI, or NULLs
-    when none does.  Files and locations are joined on the URI root (scheme
-    and bucket), so each file meets only the locations of its own bucket; the
-    small side is broadcast by adaptive execution when its measured size
-    allows.  Returns ``path, fs_uri, scheme, region, part_size_bytes``.
+    when none does.  Locations are few: they are gathered into one row per scheme,
+    which adaptive execution broadcasts when its measured size allows, and each
+    file picks from them, so the files keep their partitions.  Returns ``path,
+    fs_uri, scheme, region, part_size_bytes``, one row per file.
     """
-    f = files.select(F.col(uri_col).alias("path")).withColumn("_root", _root(F.col("path")))
-    loc = locations.select(
-        "uri_prefix", "scheme", "region", F.col("part_size_bytes").cast("bigint").alias("part_size_bytes")
-    ).withColumn("_root", _root(F.col("uri_prefix")))
-    candidates = f.join(loc, (f["_root"] == loc["_root"]) & f["path"].startswith(loc["uri_prefix"]), "left")
-    best = candidates.groupBy("path").agg(
-        F.max_by(
-            F.struct("scheme", "region", "part_size_bytes"),
-            F.coalesce(F.length("uri_prefix"), F.lit(-1)),
-        ).alias("loc")
-    )
-    return best.select(
-        "path",
-        fs_uri(F.col("path")).alias("fs_uri"),
-        F.col("loc.scheme").alias("scheme"),
-        F.col("loc.region").alias("region"),
-        F.col("loc.part_size_bytes").alias("part_size_bytes"),
+    place = F.struct(
+        F.length("uri_prefix").alias("size"), "uri_prefix", "scheme", "region", F.col("part_size_bytes").cast("bigint").alias("part_size_bytes")
     )
+    places = locations.groupBy(_scheme(F.col("uri_prefix")).alias("_scheme")).agg(F.collect_set(place).alias("_places"))
+    listed = files.select(F.col(uri_col).alias("path")).withColumn("_scheme", _scheme(F.col("path")))
+    longest = F.array_max(F.filter("_places", lambda p: F.col("path").startswith(p["uri_prefix"])))
+    best = listed.join(places, "_scheme", "left").select("path", longest.alias("loc"))
+    return best.select("path", fs_uri(F.col("path")).alias("fs_uri"), "loc.scheme", "loc.region", "loc.part_size_bytes")
 
 
 def apply_s3a_options(spark, options: dict[str, str]) -> None:

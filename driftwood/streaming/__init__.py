@@ -1,6 +1,6 @@
 """Watching folders and notice streams: sources, exactly-once sinks, idle stop."""
 
-from driftwood.streaming.idle import poll_schedule, stop_when_idle
+from driftwood.streaming.idle import stop_when_idle
 from driftwood.streaming.jobs import (
     watch_copy_text_files,
     watch_delimited_name_counts,
@@ -28,7 +28,6 @@ __all__ = [
     "append_batches",
     "latest_version",
     "new_paths",
-    "poll_schedule",
     "read_batches",
     "read_latest",
     "rewrite_counts",

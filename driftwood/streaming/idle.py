@@ -1,19 +1,14 @@
-"""Stopping a watch after an idle period, and replaying a poll schedule.
+"""Stopping a watch after an idle period.
 
 Spark has no trigger that ends after a quiet spell, so :func:`stop_when_idle`
 watches query progress from the driver and stops the query once no poll has
-brought a new file for ``idle`` seconds.  :func:`poll_schedule` computes what
-such a watch picks up from a log of arrival notices, so a run can be
-replayed or audited without waiting in real time.
+brought a new file for ``idle`` seconds.
 """
 
 from __future__ import annotations
 
-import math
 import time
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -46,35 +41,3 @@ def stop_when_idle(query: StreamingQuery, idle_seconds: float = 120.0, check_sec
     if failure is not None:
         raise failure
     return total
-
-
-def poll_schedule(
-    notices: DataFrame, *, path_col: str = "path", time_col: str = "seen_at", poll_seconds: int = 30, idle_seconds: int = 120
-) -> DataFrame:
-    """Which files a folder watch picks up, and at which poll, from a notice log.
-
-    The watch starts at the earliest notice ``t0`` and polls at ``t0``,
-    ``t0 + poll``, ...; a poll picks up every file first announced at or
-    before it and not picked up earlier.  The watch stops after the first
-    poll at which ``idle_seconds`` have passed since the last poll that
-    picked something up.  Returns ``path, poll_at``.
-
-    The stop is found without ordering all polls in one task: a poll that
-    picked files up ends the run when none of the next ``idle / poll`` polls
-    picks anything up, and the earliest such poll is the stop.
-    """
-    step = poll_seconds * 1_000_000
-    idle_polls = math.ceil(idle_seconds / poll_seconds)
-    first = notices.groupBy(path_col).agg(F.min(time_col).alias("_first"))
-    t0 = first.select(F.min(F.unix_micros("_first"))).scalar()
-    polls = first.select(
-        F.col(path_col).alias("path"),
-        F.ceil((F.unix_micros("_first") - t0) / F.lit(step)).cast("bigint").alias("k"),
-    )
-    pickups = polls.select("k").distinct()
-    followed = pickups.select(F.explode(F.sequence(F.col("k") - idle_polls, F.col("k") - 1)).alias("k"))
-    ends = pickups.join(followed, "k", "left_anti")
-    stop = ends.select(F.min("k")).scalar()
-    return polls.where(F.col("k") <= stop).select(
-        "path", F.timestamp_micros(t0 + F.col("k") * F.lit(step)).alias("poll_at")
-    )

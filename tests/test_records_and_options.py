@@ -57,3 +57,13 @@ def test_apply_s3a_options(spark):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     assert conf.get("fs.s3a.bucket.lake.endpoint.region") == "eu-west-3"
     assert conf.get("fs.s3a.bucket.lake.multipart.size") == "16777216"
+
+
+def test_listed_reads_use_the_regions_set_for_a_bucket(spark):
+    from driftwood.sources.archives import _Opener
+    from driftwood.sources.storage import s3_places
+
+    apply_s3a_options(spark, s3a_options("eu-west-3", bucket="there"))
+    places = s3_places(spark)
+    assert places["bucket.there.endpoint.region"] == "eu-west-3" and not any("secret" in key or "access" in key for key in places)
+    assert _Opener(places).s3("there").region == "eu-west-3"

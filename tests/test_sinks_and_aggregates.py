@@ -84,10 +84,10 @@ def test_first_notices_counts_duplicates(spark):
 
 def test_storage_options_pick_longest_prefix(spark):
     files = spark.createDataFrame(
-        [("s3://b1/in/x.txt",), ("s3://b1/y.txt",), ("file:/srv/a.txt",), ("gs://other/z",)], "uri STRING"
+        [("s3://b1/in/x.txt",), ("s3://b1/y.txt",), ("file:/srv/a.txt",), ("gs://other/z",), ("s3://logs-7/a",)], "uri STRING"
     )
     locations = spark.createDataFrame(
-        [("s3://b1/", "s3", "eu-west-3", 5242880), ("s3://b1/in/", "s3", "us-east-2", 16777216), ("file:/srv/", "file", None, None)],
+        [("s3://b1/", "s3", "eu-west-3", 5242880), ("s3://b1/in/", "s3", "us-east-2", 16777216), ("file:/srv/", "file", None, None), ("s3://logs-", "s3", "eu-west-1", None)],
         "uri_prefix STRING, scheme STRING, region STRING, part_size_bytes BIGINT",
     )
     got = {r.path: tuple(r)[1:] for r in storage_options_by_file(files, locations).collect()}
@@ -96,6 +96,7 @@ def test_storage_options_pick_longest_prefix(spark):
         "s3://b1/y.txt": ("s3a://b1/y.txt", "s3", "eu-west-3", 5242880),
         "file:/srv/a.txt": ("file:/srv/a.txt", "file", None, None),
         "gs://other/z": ("gs://other/z", None, None, None),
+        "s3://logs-7/a": ("s3a://logs-7/a", "s3", "eu-west-1", None),
     }
 
 
