@@ -207,14 +207,19 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
     else:
         lines = scan.select(unescape_path(F.col("_metadata.file_path")).alias("path"), decode_utf8(F.col("value")).alias("line"))
     archives = files_of(text).where(_packed(F.col("path")))
-    if archives.isEmpty():
+    found = archives.agg(F.count("*").alias("files"), F.count_if(F.lower("path").endswith(".zip")).alias("zips")).first()
+    if not found.files:
         return lines
     # The text scan reads no zips, and skips zero-byte archives, which must fail.
     packed = _listing(spark, pattern, PACKED)
-    zipped = decompress_contents(packed.where(F.lower("_metadata.file_name").endswith(".zip")))
-    broken = _empty_files(packed, F.lit(True)).select("path", F.lit("").alias("raw"))
-    whole = zipped.select("path", F.col("raw").cast("string").alias("raw")).unionByName(broken)
-    return lines.unionByName(_lines_of(whole.select("path", decode_utf8(F.col("raw")).alias("content")), with_position))
+    if packed.count() < found.files:
+        broken = _empty_files(packed, F.lit(True)).select("path", F.lit("").alias("content"))
+        lines = lines.unionByName(_lines_of(broken, with_position))
+    if found.zips:
+        zipped = decompress_contents(packed.where(F.lower("_metadata.file_name").endswith(".zip")))
+        whole = zipped.select("path", decode_utf8(F.col("raw").cast("string")).alias("content"))
+        lines = lines.unionByName(_lines_of(whole, with_position))
+    return lines
 
 
 def _lines_of(whole: DataFrame, with_position: bool) -> DataFrame:

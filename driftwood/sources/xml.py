@@ -203,10 +203,13 @@ def check_xml_root(spark: SparkSession, pattern: str, root_tag: str | None = Non
     Spark's record reader looks no further than the records, so it takes a
     document that ends after one of them as complete.
     """
+    root = F.regexp_extract("value", _ROOT_ELEMENT, 1)
+    # Most documents end right after the root's closing tag; only others need the search for it.
+    closed = F.rtrim("value", F.lit(XML_SPACE)).endswith(F.concat(F.lit("</"), root, F.lit(">")))
     heads = spark.read.text(pattern, wholetext=True).where(_NOT_ZIPPED).select(
         unescape_path(F.col("_metadata.file_path")).alias("path"),
-        F.regexp_extract("value", _ROOT_ELEMENT, 1).alias("root"),
-        F.regexp_extract("value", _LAST_TAG, 1).alias("last"),
+        root.alias("root"),
+        F.when(closed, root).otherwise(F.regexp_extract("value", _LAST_TAG, 1)).alias("last"),
     )
     wrong = heads.where((F.col("root") != F.col("last")) | (F.lit(root_tag is not None) & (F.col("root") != F.lit(root_tag or "")))).limit(1).collect()
     if wrong and wrong[0].root != wrong[0].last:
