@@ -14,6 +14,8 @@ from driftwood.plans.delimited import (
     valid_people,
     validate_delimited_files,
 )
+from driftwood.plans.exports import compressed_xml_to_avro, delimited_losses, xml_conversion_losses
+from driftwood.plans.inventory import location_inventory, stale_partial_uploads
 from driftwood.plans.notices import arrival_delays, dedupe_file_arrivals, storage_options, unannounced_files
 from driftwood.plans.people import all_people_to_avro, name_counts_all_sources
 from driftwood.plans.text_files import (
@@ -49,8 +51,10 @@ __all__ = [
     "all_people_to_avro",
     "approx_distinct_names",
     "arrival_delays",
+    "compressed_xml_to_avro",
     "copy_text_files",
     "dedupe_file_arrivals",
+    "delimited_losses",
     "delimited_name_counts",
     "delimited_to_avro",
     "delimited_to_avro_quarantine",
@@ -59,6 +63,7 @@ __all__ = [
     "folder_length_totals",
     "forced_gzip_lines",
     "heavy_hitter_names",
+    "location_inventory",
     "name_case_variants",
     "name_counts_all_sources",
     "note_length_quantiles",
@@ -71,12 +76,14 @@ __all__ = [
     "sample_people",
     "scan_text_files",
     "scan_xml",
+    "stale_partial_uploads",
     "storage_options",
     "text_files_to_avro",
     "unannounced_files",
     "unreadable_files",
     "valid_people",
     "validate_delimited_files",
+    "xml_conversion_losses",
     "xml_name_counts",
     "xml_to_avro",
     "xml_to_delimited",

@@ -23,6 +23,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from driftwood.sources.storage import s3_places
 
@@ -71,8 +72,8 @@ def decompress(data: bytes, codec: str | None) -> bytes:
     raise ValueError(f"unknown codec {codec!r}")
 
 
-def _decode_rows(items, codec, tolerant, keep=()):
-    """Decompress files given as (path, load, kept values), yielding record batches.
+def _decode_rows(items, tolerant, keep=()):
+    """Decompress files given as (path, codec, load, kept values), yielding record batches.
 
     ``load()`` returns the stored bytes; a failure to load or to decompress
     either fails the task naming the file or, when tolerant, gives empty
@@ -80,12 +81,12 @@ def _decode_rows(items, codec, tolerant, keep=()):
     from one whose bytes are no archive.  ``keep`` names string columns carried along.
     """
     rows, size = [], 0
-    for path, load, extra in items:
+    for path, codec, load, extra in items:
         raw, ok, opened = b"", False, False
         try:
             stored = load() or b""
             opened = True
-            raw, ok = decompress(stored, codec or codec_for(path)), True
+            raw, ok = decompress(stored, codec), True
         except MemoryError:
             raise  # the file may be fine, so it must not pass as an empty one
         except Exception as exc:
@@ -130,8 +131,8 @@ def decompress_contents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blobs = batch.column(1).to_pylist()
-            items = ((p, (lambda b=b: b), ()) for p, b in zip(batch.column(0).to_pylist(), blobs))
-            yield from _decode_rows(items, forced, tolerant)
+            items = ((p, forced or codec_for(p), (lambda b=b: b), ()) for p, b in zip(batch.column(0).to_pylist(), blobs))
+            yield from _decode_rows(items, tolerant)
 
     return files.select(F.col(path_col).alias("path"), F.col(content_col).alias("content")).mapInArrow(
         run, _DECODED_SCHEMA
@@ -143,6 +144,7 @@ def read_listed_files(
     *,
     path_col: str = "path",
     codec: str | None = "auto",
+    codec_col: str | None = None,
     on_error: str = "fail",
     partitions: int | None = None,
     keep: tuple[str, ...] = (),
@@ -154,6 +156,11 @@ def read_listed_files(
     the path; each task opens its files through Arrow's filesystem layer, with the
     S3A regions and endpoints set in the session (HDFS needs Hadoop's native
     client library on the executors).
+
+    ``codec`` names one codec for all files, by default the one that each file's
+    extension asks for.  ``codec_col`` names a column that gives each file's
+    codec instead, NULL or ``none`` for files stored as they are.
+
     Returns ``path, raw BINARY, ok BOOLEAN, opened BOOLEAN`` plus the ``keep``
     columns (as strings), which ride along so no join on file content is needed
     later.  ``opened`` is false for a file that could not be read at all.
@@ -168,15 +175,41 @@ def read_listed_files(
         opener = _Opener(places)
         for batch in batches:
             paths = batch.column(0).to_pylist()
-            kept = list(zip(*[batch.column(i + 1).to_pylist() for i in range(len(keep))])) or [()] * len(paths)
-            items = ((p, (lambda p=p: opener.read(p)), k) for p, k in zip(paths, kept))
-            yield from _decode_rows(items, forced, tolerant, keep)
+            if codec_col:
+                codecs = [None if c == "none" else c for c in batch.column(1).to_pylist()]
+            else:
+                codecs = [forced or codec_for(p) for p in paths]
+            kept = list(zip(*[batch.column(i + 2).to_pylist() for i in range(len(keep))])) or [()] * len(paths)
+            items = ((p, c, (lambda p=p: opener.read(p)), k) for p, c, k in zip(paths, codecs, kept))
+            yield from _decode_rows(items, tolerant, keep)
 
     schema = _DECODED_SCHEMA + "".join(f", `{k}` STRING" for k in keep)
-    listing = files.select(F.col(path_col).alias("path"), *[F.col(k).cast("string") for k in keep])
+    codecs = F.col(codec_col) if codec_col else F.lit(None)
+    listing = files.select(F.col(path_col).alias("path"), codecs.cast("string").alias("_codec"), *[F.col(k).cast("string") for k in keep])
     return listing.repartition(n, "path").mapInArrow(run, schema)
 
 
+def stored_sizes(files: DataFrame, *, path_col: str = "path") -> DataFrame:
+    """Add each listed file's stored size as ``bytes BIGINT``, NULL for one that does not exist.
+
+    Tasks ask the file system for the sizes; no file is opened.  Hidden names
+    and zero-byte files, which Spark's own listings leave out, are sized too.
+    """
+    spark = files.sparkSession
+    places = s3_places(spark)
+    at = files.columns.index(path_col)
+    schema = StructType([*files.schema.fields, StructField("bytes", LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = _Opener(places)
+        for batch in batches:
+            sizes = pa.array([opener.size(p) for p in batch.column(at).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, sizes], names=schema.names)
+
+    # Each size is a request to the store, so few files are worth many tasks.
+    return files.repartition(max(spark.sparkContext.defaultParallelism * 2, 1), path_col).mapInArrow(run, schema)
+
+
 class _Opener:
     """Opens Hadoop-style paths through pyarrow filesystems, one per bucket."""
 
@@ -197,25 +230,28 @@ class _Opener:
                 self._cache[bucket] = pafs.FileSystem.from_uri(f"s3://{bucket}")[0]
         return self._cache[bucket]
 
-    def read(self, path: str) -> bytes:
+    def place(self, path: str):
+        """The file system that holds a path, and the path within it."""
         from pyarrow import fs as pafs
 
-        if path.startswith("file:"):
-            local = "/" + path[len("file:"):].lstrip("/")
-            fs = self._cache.setdefault("file:", pafs.LocalFileSystem())
-            with fs.open_input_stream(local, compression=None) as stream:
-                return stream.readall()
         scheme, _, rest = path.partition("://")
+        if path.startswith("file:") or not rest:
+            local = "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+            return self._cache.setdefault("file:", pafs.LocalFileSystem()), local
         if scheme in ("s3", "s3a", "s3n"):
-            with self.s3(rest.split("/", 1)[0]).open_input_stream(rest, compression=None) as stream:
-                return stream.readall()
-        if not rest:
-            with open(path, "rb") as handle:
-                return handle.read()
-        fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/"))
+            return self.s3(rest.split("/", 1)[0]), rest
+        return pafs.FileSystem.from_uri(quote(path, safe=":/"))
+
+    def read(self, path: str) -> bytes:
+        fs, inner = self.place(path)
         with fs.open_input_stream(inner, compression=None) as stream:
             return stream.readall()
 
+    def size(self, path: str) -> int | None:
+        """Stored bytes of a file, None if there is none at the path."""
+        fs, inner = self.place(path)
+        return fs.get_file_info(inner).size
+
 
 def _tolerant(on_error: str) -> bool:
     if on_error not in ("fail", "empty"):

@@ -76,7 +76,7 @@ def read_xml(
     fields = record_fields(fields)
     if compression != "auto":
         files = read_files(spark, pattern, compression=compression, decode=False)
-        return _bind(parse_records(_documents(files), row_tag, fields, root_tag), fields, with_path)
+        return bind_records(parse_records(_documents(files), row_tag, fields, root_tag), fields, with_path)
     check_xml_root(spark, pattern, root_tag)
     schema = ", ".join(f"`{name}` STRING" for name in fields)
     records = (
@@ -95,7 +95,7 @@ def read_xml(
     if not zips.isEmpty():
         unzipped = parse_records(_documents(read_files(spark, pattern, names=ZIP, decode=False)), row_tag, fields, root_tag)
         records = records.select(*unzipped.columns[0 if with_path else 1:]).unionByName(unzipped if with_path else unzipped.drop("path"))
-    return _bind(records, fields, with_path)
+    return bind_records(records, fields, with_path)
 
 
 # Visible files that Spark's own readers can decompress.
@@ -175,7 +175,38 @@ def parse_records(documents: DataFrame, row_tag: str, fields: dict[str, str], ro
     return documents.select("path", "raw").mapInArrow(run, schema)
 
 
-def _bind(records: DataFrame, fields: dict[str, str], with_path: bool) -> DataFrame:
+def try_records(documents: DataFrame, row_tag: str, fields: dict[str, str]) -> DataFrame:
+    """Like :func:`parse_records`, but a document that is not well-formed does not fail the job.
+
+    Returns ``path, complete BOOLEAN`` and the fields' texts.  ``complete`` is
+    NULL for records; after those of a document comes one row that says whether
+    it was well-formed to its end.  Records before a break come out too, so that
+    no document is held back; keep those whose document is complete.
+    """
+    names = list(fields)
+    columns = ["path", "complete", *names]
+    types = [pa.string(), pa.bool_(), *[pa.string()] * len(names)]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+                complete = True
+                try:
+                    for rows in _parse(path, raw.as_py() or b"", row_tag, names, None):
+                        if rows:
+                            yield batch_of([(path, None, *row[1:]) for row in rows])
+                except ValueError:
+                    complete = False
+                yield batch_of([(path, complete, *[None] * len(names))])
+
+    schema = "path STRING, complete BOOLEAN" + "".join(f", `{n}` STRING" for n in names)
+    return documents.select("path", "raw").mapInArrow(run, schema)
+
+
+def bind_records(records: DataFrame, fields: dict[str, str], with_path: bool = False) -> DataFrame:
     """Type the string fields: ints strictly with a 0 default, strings as read."""
     cols = [F.col("path")] if with_path else []
     for name, kind in fields.items():
