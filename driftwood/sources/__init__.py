@@ -1,6 +1,6 @@
 """Readers: file listing, whole files, lines, XML records, archives, storage."""
 
-from driftwood.sources.archives import decompress, decompress_contents, read_listed_files
+from driftwood.sources.archives import decompress, decompress_contents, read_listed_files, stored_sizes
 from driftwood.sources.files import files_of, match_files, read_files, read_lines
 from driftwood.sources.storage import apply_s3a_options, fs_uri, s3a_options, storage_options_by_file
 from driftwood.sources.xml import check_xml_root, inspect_xml, read_xml, record_fields
@@ -21,4 +21,5 @@ __all__ = [
     "record_fields",
     "s3a_options",
     "storage_options_by_file",
+    "stored_sizes",
 ]
