@@ -26,11 +26,23 @@ class Rule(NamedTuple):
     version: int = 1
 
 
+_DASHES = "-----"
+#: What stands between the lines of a key: white space, also in escaped form, and marks of quotes, comments and lists.
+_BETWEEN = r"""(?:[\s"'>#*|,;+/]|\\[nrt]?)++"""
+_KEY_HEADER = _BETWEEN + r"(?:[A-Z][A-Za-z]*-[A-Z][A-Za-z]*|Comment|Version):[^\r\n\\]*+"
+_KEY_LINE = _BETWEEN + r"[A-Za-z0-9+/]{16,}+=*+(?!_)"
+_LAST_KEY_LINE = _BETWEEN + r"""[A-Za-z0-9+/]{1,15}+(?:=++|(?=\x20*(?:[\r\n"'\\]|\z)))"""
+#: From the BEGIN line to the END line that comes next, or without one over all lines of the key.
+PRIVATE_KEY = (
+    rf"{_DASHES}BEGIN [A-Z ]*PRIVATE KEY{_DASHES}"
+    rf"(?:[^-]*+(?:-(?!----)[^-]*+)*+{_DASHES}END [A-Z ]*PRIVATE KEY{_DASHES}|(?:{_KEY_HEADER})*+(?:{_KEY_LINE})++(?:{_LAST_KEY_LINE})?+)?+"
+)
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("prefixed", r"(?:gh[opsru]_|glpat-|xox[abprs]-)[A-Za-z0-9_-]{16,}"),
 )
 
