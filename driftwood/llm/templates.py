@@ -25,12 +25,18 @@ BLOCKS = AREAS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockq
 #: Elements whose content is no text of the page.
 HIDDEN = "script|style|noscript|template|textarea|select|button|svg|iframe|title"
 CONTENT, ASIDE = frozenset(("main", "article")), frozenset("head header nav aside footer form dialog".split())
-#: Words in a class, id or role that name something beside the main text.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|related|share|social"
-    r"|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|login|search|complementary|contentinfo)(?=$|[\s_-])",
-    re.IGNORECASE,
+#: Whole class, id and role names of something beside the main text: a word, also with where it is or what part of it.
+_WORDS = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|related|share|social"
+    r"|comments?|replies|disqus|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|login|search|complementary|contentinfo"
 )
+_WHERE = r"site|page|main|global|top|bottom|left|right|primary|secondary|mobile"
+_PART = r"area|bar|box|wrap|wrapper|container|inner|section|list|links|buttons|icons|form|posts|articles|slot|unit|thread|\d+"
+ASIDE_NAME = re.compile(rf"(?:^|(?<=\s))(?:(?:{_WHERE})[_-])*(?:{_WORDS})(?:[_-](?:{_WORDS}|{_WHERE}|{_PART}))*(?=$|\s)", re.IGNORECASE)
+#: Those of them that hold articles of their own; any other may be around the main one.
+GATHERING = re.compile(r"(?:^|[\s_-])(?:ads?|advert|sponsor|promo|sidebar|widget|related|comments?|replies|disqus|complementary)", re.IGNORECASE)
+#: Elements around or of the main text, whose names say nothing about what is in them.
+UNNAMED = frozenset("html body main article".split())
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|</?[a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -42,7 +48,8 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """Split a page into steps: ``("text", ...)``, ``("break", "")``, and ``("area", path)`` where an area begins or ends.
 
-    A path names the open areas from the outermost in, each with its class, id and role.
+    A path names the open areas from the outermost in, each with its class, id and role
+    unless it is one of ``UNNAMED``.
     """
     path, at = [], 0
     for found in _TOKEN.finditer(page):
@@ -52,7 +59,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         name = (found[3] or "").lower()
         if name in AREAS:
             if not found[2]:
-                named = " ".join(filter(None, (a or b or c for a, b, c in _NAMED.findall(found[4]))))
+                named = "" if name in UNNAMED else " ".join(filter(None, (a or b or c for a, b, c in _NAMED.findall(found[4]))))
                 path.append(f"{name} {' '.join(named.split())}".strip().replace("/", "|"))
             elif depth := next((i for i in range(len(path), 0, -1) if path[i - 1].split(" ")[0] == name), 0):
                 del path[depth - 1 :]
@@ -66,8 +73,19 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
 
 
 def beside(path: str) -> bool:
-    """Whether an area, or one around it, holds something other than main text."""
-    return any(part.split(" ")[0] in ASIDE or ASIDE_WORDS.search(part.partition(" ")[2]) for part in path.split("/"))
+    """Whether an area, or one around it, holds something other than main text.
+
+    What is around a ``main`` element is not asked, and what is around an article
+    only whether it gathers articles, as comments do.
+    """
+    parts = [part.partition(" ") for part in path.split("/")]
+    parts = parts[max((i + 1 for i, part in enumerate(parts) if part[0] == "main"), default=0) :]
+    article = next((i for i, part in enumerate(parts) if part[0] == "article"), 0)
+    for i, (name, _, named) in enumerate(parts):
+        found = ASIDE_NAME.search(named)
+        if name in ASIDE or (found and (i >= article or GATHERING.search(found[0]))):
+            return True
+    return False
 
 
 def within_content(path: str) -> bool:
