@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from driftwood.llm import arrays
 
-K, WINDOW = 24, 96
+#: Small, so that also half of a short text is sure to share a hash: 11 characters are enough.
+K, WINDOW = 6, 6
+_HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
 def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +45,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 def encode(hashes: np.ndarray, positions: np.ndarray) -> str:
     """A fingerprint as text: each kept hash in hex, ``@`` and its position, by position."""
-    return " ".join(f"{h:08x}@{p}" for h, p in zip(hashes.tolist(), positions.tolist(), strict=True))
+    if not len(hashes):
+        return ""
+    places = 10 ** np.arange(len(str(int(positions.max()))))[::-1]
+    chars = np.full((len(hashes), 10 + len(places)), ord(" "), np.uint8)
+    chars[:, :8] = _HEX[hashes[:, None] >> np.arange(28, -1, -4, dtype=np.uint32) & np.uint32(15)]
+    chars[:, 8] = ord("@")
+    chars[:, 9:-1] = positions[:, None] // places % 10 + ord("0")
+    filled = np.ones(chars.shape, bool)
+    filled[:, 9:-2] = positions[:, None] >= places[:-1]  # no leading zeros
+    return chars[filled].tobytes()[:-1].decode()
 
 
 def fingerprint(text, k: int = K, window: int = WINDOW):

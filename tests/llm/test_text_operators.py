@@ -156,6 +156,16 @@ def test_shared_passages_share_a_kept_hash():
         assert np.intersect1d(a, b).size
 
 
+@pytest.mark.parametrize("length", [21, 40, 60, 120, 238, 1000])
+def test_half_of_a_text_is_found_whatever_its_length(length):
+    rng = random.Random(length)
+    noise = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    for _ in range(30):
+        text = noise(length)
+        edited = text[: length - length // 2] + noise(length // 2)
+        assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]) > 0
+
+
 def test_fingerprint_columns_take_nulls_and_report_likeness(spark):
     docs = spark.createDataFrame([(None, None), ("abc" * 90, "abc" * 90), ("abc", "xyz")], "a string, b string")
     rows = docs.select(winnowing.compare("a", "b").alias("c"), winnowing.fingerprint("a").alias("f")).collect()
