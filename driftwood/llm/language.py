@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.llm import arrays
@@ -126,17 +126,22 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", excerpts: int = 4000) -> Model:
-    """Train on excerpts of at most ``excerpts`` labelled rows, drawn by a hash of their id.
+    """Train on at most ``excerpts`` labelled rows, equally many for each language, drawn by a hash of their id.
 
-    An excerpt is 256 characters from a place that the hash chooses, so the
+    A language with fewer rows gives all that it has, and every language at least
+    one.  An excerpt is 256 characters from a place that the hash chooses, so the
     driver holds about a megabyte whatever the size of the table.
     """
     chance, text = F.xxhash64(F.col(id_col).cast("string")), F.col(text_col)
     place = F.pmod(chance, F.greatest(F.length(text) - 256, F.lit(0)) + 1).cast("int") + 1
-    labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text) > 0))
-    share = min(1.0, 2 * excerpts / max(1, labelled.count()))  # no task sends the driver more than its part
-    labelled = labelled.where(F.pmod(chance, F.lit(1 << 31)) < int(share * (1 << 31)))
-    rows = labelled.select(chance.alias("_at"), F.col(lang_col).alias("lang"), F.substring(text, place, F.lit(256)).alias("text")).orderBy("_at", "lang", "text").limit(excerpts).collect()
+    labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text) > 0)).select(F.col(lang_col).alias("lang"), chance.alias("_at"), text.alias("_text"), place.alias("_place"))
+    sizes = labelled.groupBy("lang").count().collect()
+    each = max(1, excerpts // max(1, len(sizes)))
+    limits = [(r.lang, int(min(1.0, (2 * each + 30) / r["count"]) * (1 << 31))) for r in sizes]  # some more than needed, so that hardly any draw falls short
+    drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, _limit long")), "lang").where(F.pmod("_at", F.lit(1 << 31)) < F.col("_limit"))
+    drawn = drawn.select("_at", "lang", F.expr("substring(_text, _place, 256)").alias("text"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("_at", "text"))
+    rows = drawn.withColumn("_nth", nth).where(F.col("_nth") <= each).orderBy("_at", "lang", "text").collect()
     if not rows:
         raise ValueError("no labelled text to learn languages from")
     languages = sorted({r.lang for r in rows})
