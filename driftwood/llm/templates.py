@@ -4,12 +4,14 @@ Pages of one host are filled from a template.  Its markup tokens occur equally
 often on the same pages, so tokens that share an occurrence vector over a host's
 pages form an equivalence class.  Classes on enough pages, whose tokens keep
 their order and nest in one another, make up the template; the text between
-its tokens are the slots, and those in the template's content areas are the
-page's text.
+its tokens are the slots.  A slot that has the same text all over the host is
+part of the template too; the others, or those in an element for main content
+if there is one, are the page's text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -41,15 +43,20 @@ _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|</?[a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def _shared(kind: str, name: str) -> bool:
+    """Whether a class, id or role may be the same on other pages; ids and numbered names mostly are a page's own."""
+    return bool(ASIDE_NAME.search(name)) or (kind.lower() != "id" and not re.search(r"\d", name))
+
+
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """Split a page into steps: ``("text", ...)``, ``("break", "")``, and ``("area", path)`` where an area begins or ends.
 
-    A path names the open areas from the outermost in, each with its class, id and role
-    unless it is one of ``UNNAMED``.
+    A path names the open areas from the outermost in, each with its classes, role and id
+    as far as pages share them, unless it is one of ``UNNAMED``.
     """
     path, at = [], 0
     for found in _TOKEN.finditer(page):
@@ -59,8 +66,8 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         name = (found[3] or "").lower()
         if name in AREAS:
             if not found[2]:
-                named = "" if name in UNNAMED else " ".join(filter(None, (a or b or c for a, b, c in _NAMED.findall(found[4]))))
-                path.append(f"{name} {' '.join(named.split())}".strip().replace("/", "|"))
+                named = () if name in UNNAMED else (x for kind, *given in _NAMED.findall(found[4]) for x in "".join(given).split() if _shared(kind, x))
+                path.append(" ".join((name, *named)).replace("/", "|"))
             elif depth := next((i for i in range(len(path), 0, -1) if path[i - 1].split(" ")[0] == name), 0):
                 del path[depth - 1 :]
             yield "area", "/".join(path)
@@ -93,32 +100,55 @@ def within_content(path: str) -> bool:
     return any(part.split(" ")[0] in CONTENT for part in path.split("/"))
 
 
-def main_text(page: str, template: frozenset[str]) -> str:
-    """The text in the content slots of a page: blocks in page order, one to a line.
+def slots(page: str) -> list[tuple[str, str]]:
+    """The path and text of every slot, the stretch from one area token to the next: its blocks, one to a line."""
+    out, blocks, block, path = [], [], [], ""
+    for kind, value in [*tokens(page), ("area", "")]:
+        if kind == "text":
+            block.append(value)
+            continue
+        if text := " ".join(html.unescape("".join(block)).split()):
+            blocks.append(text)
+        block = []
+        if kind == "area":
+            out.append((path, "\n".join(blocks)))
+            blocks, path = [], value
+    return out
 
-    Where the template has an element for main content only slots in such an
-    element count; a page without any is judged like a page without a template.
+
+def slot_key(path: str, text: str) -> str:
+    """A short name for a slot's place and text."""
+    return hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
+def main_text(page: str, fixed: frozenset[str]) -> str:
+    """The text in the content slots of a page, in page order.
+
+    On a page with an element for main content these are the slots in it.  On any
+    other they are all that are neither beside the main text nor ``fixed``, which
+    has the keys of the template's own texts; if that leaves nothing, fixed ones count.
     """
-    steps = list(tokens(page))
-    areas = {path for kind, path in steps if kind == "area"}
-    marked = any(within_content(x) for x in (template & areas or areas))
-    out, block, wanted = [], [], not marked
+    found = slots(page)
+    wanted = {path: not beside(path) for path in {path for path, _ in found}}
+    content = {path for path, good in wanted.items() if good and within_content(path)}
+    kept = [(path, text) for path, text in found if text and (path in content if content else wanted[path])]
+    if fixed and not content:
+        kept = [x for x in kept if slot_key(*x) not in fixed] or kept
+    return "\n".join(text for _, text in kept)
 
-    def close() -> None:
-        if text := " ".join(html.unescape("".join(block)).split()):
-            out.append(text)
-        block.clear()
 
-    for kind, value in steps:
-        if kind == "text":
-            if wanted:
-                block.append(value)
-            continue
-        close()
-        if kind == "area":
-            wanted = not beside(value) and (within_content(value) or not marked)
-    close()
-    return "\n".join(out)
+def open_slots(page: Column) -> Column:
+    """Column: path and key of the slots of a page that are neither beside the main text nor in an element for it."""
+
+    @F.arrow_udf("array<struct<path: string, key: string>>")
+    def run(column: pa.Array) -> pa.Array:
+        out = []
+        for text in column:
+            found = {(p, t) for p, t in slots(text.as_py() or "") if t and not within_content(p) and not beside(p)}
+            out.append([{"path": p, "key": slot_key(p, t)} for p, t in found])
+        return pa.array(out, pa.list_(pa.struct([("path", pa.string()), ("key", pa.string())])))
+
+    return run(page)
 
 
 def area_tokens(page: Column) -> Column:
@@ -144,13 +174,15 @@ def host_of(url: Column) -> Column:
 
 
 def deduce_templates(pages: DataFrame, share: float = 0.5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Return ``(host, template)``: the area paths of each host's template, from the outermost in.
+    """Return ``(host, template, fixed)``: the area paths of each host's template, from the outermost in, and its texts.
 
     The occurrence vector of a path over a host's pages is kept as a sum of
     hashed page ids and counts, which tasks combine before the shuffle; equal
     sums mean equal vectors.  A class is valid if it is on at least ``share`` of
     the host's pages, and its paths nest: each one's surrounding path belongs to
-    a valid class too.
+    a valid class too.  ``fixed`` has the keys of slots in the template whose text is
+    the same on at least ``share`` of the host's addresses, and on three or more:
+    copies of one page say nothing about the others.
     """
     steps = pages.select(host_of(F.col(url_col)).alias("host"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.explode(area_tokens(F.col(html_col))).alias("t"))
     vector = F.pmod(F.xxhash64("id", "t.count"), F.lit(2**31 - 1))
@@ -161,7 +193,14 @@ def deduce_templates(pages: DataFrame, share: float = 0.5, id_col: str = "page_i
     listed = valid.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("members"))
     names = F.transform(F.array_sort("members"), lambda m: m["path"])
     around = lambda path: F.regexp_replace(path, r"/?[^/]*$", "")
-    return listed.select("host", names.alias("_paths")).select("host", F.filter("_paths", lambda p: (around(p) == "") | F.array_contains("_paths", around(p))).alias("template"))
+    templates = listed.select("host", names.alias("_paths")).select("host", F.filter("_paths", lambda p: (around(p) == "") | F.array_contains("_paths", around(p))).alias("template"))
+
+    address = F.coalesce(F.col(url_col), F.col(id_col).cast("string")).alias("address")
+    texts = pages.select(host_of(F.col(url_col)).alias("host"), address, F.explode(open_slots(F.col(html_col))).alias("s")).groupBy("host", "s.path", "s.key").agg(F.count_distinct("address").alias("seen"))
+    sizes = pages.select(host_of(F.col(url_col)).alias("host"), address).groupBy("host").agg(F.count_distinct("address").alias("_all"))
+    common = texts.where("seen >= 3").join(sizes, "host").where(F.col("seen") >= share * F.col("_all")).groupBy("host").agg(F.collect_list(F.struct("path", "key")).alias("_texts"))
+    inside = F.filter("_texts", lambda t: (t["path"] == "") | F.array_contains("template", t["path"]))
+    return templates.join(common, "host", "left").select("host", "template", F.coalesce(F.transform(inside, lambda t: t["key"]), F.array().cast("array<string>")).alias("fixed"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -175,8 +214,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     templates = deduce_templates(pages, id_col=id_col, url_col=url_col, html_col=html_col).checkpoint()  # read apart, a join can divide a large host
 
     @F.arrow_udf("string")
-    def run(column: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(x.as_py() or "", frozenset(t.as_py() or ())) for x, t in zip(column, template, strict=True)], pa.string())
+    def run(column: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([main_text(x.as_py() or "", frozenset(t.as_py() or ())) for x, t in zip(column, fixed, strict=True)], pa.string())
 
     rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col), host_of(F.col(url_col)).alias("_host"))
-    return rows.join(templates, F.col("_host") == templates.host, "left").select(id_col, url_col, run(F.col(html_col), F.col("template")).alias("text"))
+    return rows.join(templates, F.col("_host") == templates.host, "left").select(id_col, url_col, run(F.col(html_col), F.col("fixed")).alias("text"))
