@@ -22,6 +22,8 @@ _CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
 _LETTER = _CAPITAL | np.isin(np.arange(256), np.arange(97, 123)) | (np.arange(256) >= 0xC0)  # a non-ASCII character counts as one
 _STARTS_CHAR = (np.arange(256) & 0xC0) != 0x80
 _END = np.isin(np.arange(256), list(b".!?"))
+#: Sentence ends of other scripts, by their last two or three bytes: Armenian, Arabic, Indic, Tibetan, Burmese, Ethiopic, Khmer, Chinese and Japanese ones.
+_WIDE_ENDS = np.array([int.from_bytes(c.encode(), "big") for c in "։؟۔।॥།༎။።፧។៕…‼⁇⁈⁉。！．？｡"])
 WINDOW = 5
 
 
@@ -36,6 +38,16 @@ def _shared(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return again, later
 
 
+def _ends_sentence(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Flags for the words, given by their ends, whose last character ends a sentence."""
+    found = _END[data[ends - 1]]
+    wide = np.flatnonzero(data[ends - 1] >= 0x80)
+    at = ends[wide]
+    two = data[at - 2].astype(np.int64) << 8 | data[at - 1]
+    found[wide] = np.isin(two, _WIDE_ENDS) | np.isin(data[at - 3].astype(np.int64) << 16 | two, _WIDE_ENDS)
+    return found
+
+
 def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The measures of every row of a block of texts."""
     n, hashed = len(offsets) - 1, arrays.RollingHash(data)
@@ -64,7 +76,7 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         "n_lines": arrays.per_row(line_rows, n),
         "n_capitals": total(_CAPITAL[data]),
         "n_letters": total(_LETTER[data]),
-        "n_ends": arrays.per_row(rows[_END[data[ends - 1]]], n),
+        "n_ends": arrays.per_row(rows[_ends_sentence(data, ends)], n),
     }
 
 
@@ -83,7 +95,11 @@ def text_measures(text: Column) -> Column:
 
 
 def rules(m: Column) -> dict[str, Column]:
-    """Each rule's vote on the measures ``m``: 1 good, -1 bad, 0 no opinion."""
+    """Each rule's vote on the measures ``m``: 1 good, -1 bad, 0 no opinion.
+
+    Lists, verse and some scripts have no sentence ends, so their lack is bad only
+    with more symbols than words; where words are not spaced, each may end a sentence.
+    """
 
     def vote(good: Column, bad: Column) -> Column:
         return F.coalesce(F.when(bad, -1).when(good, 1), F.lit(0))
@@ -96,7 +112,7 @@ def rules(m: Column) -> dict[str, Column]:
         "repeats": vote(never, m.n_repeat_words * 5 > words),
         "copied_lines": vote(never, (m.n_lines >= 4) & (m.n_dup_lines * 10 > 3 * m.n_lines)),
         "word_length": vote(never, (m.word_chars > 15 * words) | (m.word_chars < 2 * words)),
-        "sentences": vote((ends >= 0.02) & (ends <= 0.34), (m.n_words >= 30) & ((ends < 0.005) | (ends > 0.6))),
+        "sentences": vote((ends >= 0.02) & (ends <= 0.34), (m.n_words >= 30) & ((((m.n_ends > 0) | (m.n_symbols > words)) & (ends < 0.005)) | ((ends > 0.6) & (m.word_chars < 8 * words)))),
         "size": vote(m.n_words >= 30, m.n_words < 10),
     }
 

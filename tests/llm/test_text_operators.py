@@ -57,6 +57,20 @@ def test_rules_learn_to_reject_symbols_and_keep_prose(spark):
     assert kept == set(range(80))
 
 
+def test_clean_texts_without_ascii_full_stops_are_kept(spark):
+    rng = random.Random(7)
+    some = lambda words, n: " ".join(rng.choice(words) for _ in range(n))
+    latin, hindi = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("an", "el", "ir", "om")], [f"{a}{b}" for a in "कखगघचछजझ" for b in ("मल", "नर", "िस", "ोत")]
+    prose = [" ".join(some(latin, 9) + "." for _ in range(6)) for _ in range(80)]
+    other = [" ".join(some(hindi, 9) + "।" for _ in range(6)) for _ in range(20)] + ["\n".join(some(latin, 6) for _ in range(9)) for _ in range(20)]
+    noise = [" ".join(f"w{i}x{j}###" for j in range(40)) for i in range(12)]
+    rows = quality.score_quality(table(spark, prose + other + noise), name="q").select("doc_id", "q.*").collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(120))
+    assert {r.n_ends for r in rows if r.doc_id < 100} == {6}
+    place = list(quality.rules(quality.F.col("q"))).index("sentences")
+    assert {r.votes[place] for r in rows if r.doc_id < 100} == {"2"} and {r.votes[place] for r in rows if 100 <= r.doc_id < 120} == {"1"}
+
+
 def test_accuracies_are_found_from_votes_alone():
     rng = np.random.default_rng(2)
     good = rng.random(4000) < 0.8
@@ -215,6 +229,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [found[i].l.language for i in (900, 901, 902)] == ["und"] * 3 and all(0 <= r.l.score <= 1 for r in found.values())
 
 
+def test_rare_languages_are_learned_too(spark):
+    rows = [(i, f"the thing number {i}", "en") if i % 2 else (i, f"das ding nummer {i}", "de") for i in range(4000)] + [(4000, "une chose", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_languages(docs, excerpts=60).languages == ["de", "en", "fr"]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["x"]).where("false")
     for found in (quality.score_quality(docs), simhash.near_duplicates(docs), simhash.keep_one_per_group(docs), repeats.remove_repeats(docs)):
