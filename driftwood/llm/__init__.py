@@ -12,6 +12,9 @@ Each module is one operator on DataFrames with an interface of its own:
 * ``web_archive`` - write pages to ZIP-packaged WARC files and read records in place.
 * ``mixing``      - mix sources to target weights.
 * ``packing``     - pack documents into fixed-length token sequences.
+* ``chat``        - format conversations with any template, and find what to train on.
+* ``vector_codes`` - compress vectors to a few bytes.
+* ``lexical_search`` - rank all documents for a set of queries by shared words.
 
 ``queries`` applies them to whole tables in a folder of Parquet files.
 """

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import language, mixing, packing, quality, repeats, secrets, simhash, templates, web_archive, winnowing
+from driftwood.llm import chat, language, lexical_search, mixing, packing, quality, repeats, secrets, simhash, templates
+from driftwood.llm import vector_codes, web_archive, winnowing
 from driftwood.llm.following import with_next
 from driftwood.session import fresh_dir
 
@@ -105,3 +106,31 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         alike[0].alias("near_edited"),
         alike[1].alias("near_next"),
     )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations as training texts: what can be read back from each, and what a model is trained on."""
+    found = chat.format_conversations(turns).withColumn("said", chat.read_back(F.col("text")))
+    found = found.withColumn("trained", chat.trained_text(F.col("text"), F.col("turns")))
+    listed = F.array_join(F.transform("said", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select(
+        "conv_id",
+        F.size("said").cast("long").alias("n_turns"),
+        F.sha2(listed, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "rewritten",
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, from codebooks trained on all of them."""
+    codes, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
+    return codes.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=50)
