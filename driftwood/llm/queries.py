@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from driftwood.llm import chat, language, lexical_search, mixing, packing, quality, repeats, secrets, simhash, templates
 from driftwood.llm import vector_codes, web_archive, winnowing
-from driftwood.llm.following import with_next
 from driftwood.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -89,23 +88,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
 
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, which ends like the next document begins."""
-    half = F.floor(F.length("text") / 2).cast("int")
-    pairs = with_next(_table(spark, folder, "documents").withColumn("text", F.coalesce("text", F.lit(""))))
-    kept = F.expr("substring(text, 1, length(text) - int(length(text) / 2))")
-    pairs = pairs.withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), half)))
-    found = pairs.withColumn("found", winnowing.compare(F.col("text"), F.col("edited"), F.col("next_text")))
-    alike = F.col("found.likeness")
-    return found.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "found.fingerprint",
-        F.col("found.other_fingerprint").alias("edited_fingerprint"),
-        alike[0].alias("near_edited"),
-        alike[1].alias("near_next"),
+def compared_texts(pairs: DataFrame) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it, and how alike they are.
+
+    ``pairs`` has ``doc_id, text, edited, next_text``; the text is compared with the
+    edited copy and with another document's text.
+    """
+    measured = pairs.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "text", "edited", "next_text"
     )
+    found = winnowing.compare(measured, "text", "edited", "next_text")
+    alike = F.col("likeness")
+    edited = F.col("other_fingerprint").alias("edited_fingerprint")
+    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", edited, alike[0].alias("near_edited"), alike[1].alias("near_next"))
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

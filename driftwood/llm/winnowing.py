@@ -8,19 +8,28 @@ positions say where.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.llm import arrays
 
 #: Small, so that also half of a short text is sure to share a hash: 11 characters are enough.
 K, WINDOW = 6, 6
-_HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
+
+#: Rows of fingerprints that a task hands on at once, so that it holds few texts and results.
+ROWS = 128
+
+_DIGITS = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz-_", np.uint8)
+_VALUES = np.zeros(128, np.int64)
+_VALUES[_DIGITS] = np.arange(64)
 
 
 def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """The kept 32-bit hashes of a text and their positions in characters.
+    """The kept 30-bit hashes of a text and their positions in characters.
 
     A text shorter than ``k`` is hashed as a whole, one with fewer than
     ``window`` hashes keeps its smallest, and an empty one has none.
@@ -33,7 +42,7 @@ def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.
     ranked = (hashes & ~last) | (last - np.arange(len(hashes), dtype=np.uint64))  # of equal hashes the rightmost is least
     least = arrays.window_minima(ranked, min(window, len(ranked)))
     least = least[np.r_[True, least[1:] != least[:-1]]]
-    return (least >> np.uint64(32)).astype(np.uint32), (last - (least & last)).astype(np.int64)
+    return (least >> np.uint64(34)).astype(np.uint32), (last - (least & last)).astype(np.int64)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -43,53 +52,68 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both) if len(a) + len(b) else 1.0
 
 
-def encode(hashes: np.ndarray, positions: np.ndarray) -> str:
-    """A fingerprint as text: each kept hash in hex, ``@`` and its position, by position."""
-    if not len(hashes):
-        return ""
-    places = 10 ** np.arange(len(str(int(positions.max()))))[::-1]
-    chars = np.full((len(hashes), 10 + len(places)), ord(" "), np.uint8)
-    chars[:, :8] = _HEX[hashes[:, None] >> np.arange(28, -1, -4, dtype=np.uint32) & np.uint32(15)]
-    chars[:, 8] = ord("@")
-    chars[:, 9:-1] = positions[:, None] // places % 10 + ord("0")
-    filled = np.ones(chars.shape, bool)
-    filled[:, 9:-2] = positions[:, None] >= places[:-1]  # no leading zeros
-    return chars[filled].tobytes()[:-1].decode()
+def _gap_digits(window: int) -> int:
+    return -(-int(window).bit_length() // 6)
+
+
+def encode(hashes: np.ndarray, positions: np.ndarray, window: int = WINDOW) -> str:
+    """A fingerprint as text: for each kept hash five digits of base 64, and its distance from the one before.
+
+    Two kept hashes are never further apart than ``window``, so one digit is
+    enough for the distance up to a window of 63.
+    """
+    n = _gap_digits(window)
+    gaps = np.diff(positions, prepend=0)
+    digits = np.column_stack([hashes[:, None] >> np.arange(24, -1, -6), gaps[:, None] >> np.arange(6 * n - 6, -1, -6)])
+    return _DIGITS[digits & 63].tobytes().decode()
+
+
+def decode(fingerprint: str, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and positions that :func:`encode` was given."""
+    n = _gap_digits(window)
+    digits = _VALUES[np.frombuffer(fingerprint.encode(), np.uint8)].reshape(-1, 5 + n)
+    value = lambda part: (part << np.arange(6 * part.shape[1] - 6, -1, -6)).sum(1)
+    return value(digits[:, :5]).astype(np.uint32), np.cumsum(value(digits[:, 5:]))
 
 
 def fingerprint(text, k: int = K, window: int = WINDOW):
-    """Column: the winnowing fingerprint of a text as ``hash@position`` items; empty for a null or empty text.
+    """Column: the winnowing fingerprint of a text, as :func:`encode` writes it; empty for a null or empty text.
 
     Any shared passage of ``window + k - 1`` characters gives a shared hash.
     """
 
     @F.arrow_udf("string")
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([encode(*winnow(x.as_py() or "", k, window)) for x in column], pa.string())
+        return pa.array([encode(*winnow(x.as_py() or "", k, window), window) for x in column], pa.string())
 
     return run(text)
 
 
-def compare(text, other, *more, k: int = K, window: int = WINDOW):
-    """Column: fingerprints of two texts, and how alike the first is to the second and to any further ones.
+def compare(rows: DataFrame, text: str, other: str, *more: str, k: int = K, window: int = WINDOW) -> DataFrame:
+    """Fingerprint two text columns, and say how alike the first is to the second and to any further ones.
 
-    A struct of ``fingerprint`` and ``other_fingerprint``, as :func:`fingerprint`
-    gives them, and ``likeness``, the shares of common hashes, from 0 to 1.  Nulls
-    count as empty texts; two empty texts are alike.
+    The text columns give way to ``fingerprint`` and ``other_fingerprint``, as
+    :func:`fingerprint` gives them, and ``likeness``, the shares of common hashes,
+    from 0 to 1.  Nulls count as empty texts; two empty texts are alike.  All other
+    columns and all rows stay.
     """
-
-    @F.arrow_udf("fingerprint string, other_fingerprint string, likeness array<double>")
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = []
-        for i in range(0, max(1, len(columns[0])), 256):  # Python holds few texts at a time
-            prints, shares = ([], []), []
-            for texts in zip(*[c.slice(i, 256) for c in columns], strict=True):
-                kept = [winnow(x.as_py() or "", k, window) for x in texts]
-                for listed, found in zip(prints, kept, strict=False):
-                    listed.append(encode(*found))
-                shares.append([likeness(kept[0][0], x[0]) for x in kept[1:]])
-            values = [pa.array(prints[0], pa.string()), pa.array(prints[1], pa.string()), pa.array(shares, pa.list_(pa.float64()))]
-            parts.append(pa.StructArray.from_arrays(values, names=["fingerprint", "other_fingerprint", "likeness"]))
-        return pa.concat_arrays(parts)
-
-    return run(text, other, *more)
+    texts = [text, other, *more]
+    kept = [c for c in rows.columns if c not in texts]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), ROWS):
+                batch = whole.slice(at, ROWS)
+                prints, others, shares = [], [], []
+                for said in zip(*batch.columns[len(kept) :], strict=True):
+                    found = [winnow(x.as_py() or "", k, window) for x in said]
+                    prints.append(encode(*found[0], window))
+                    others.append(encode(*found[1], window))
+                    shares.append([likeness(found[0][0], x[0]) for x in found[1:]])
+                results = [pa.array(prints, pa.string()), pa.array(others, pa.string()), pa.array(shares, pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *results], names=[*kept, *names])
+
+    names = ["fingerprint", "other_fingerprint", "likeness"]
+    given = rows.select(*kept, *texts)
+    schema = ", ".join(f"`{c}` {given.schema[c].dataType.simpleString()}" for c in kept)
+    return given.mapInArrow(run, f"{schema}, fingerprint string, other_fingerprint string, likeness array<double>")

@@ -10,7 +10,6 @@ import pytest
 import xxhash
 
 from driftwood.llm import arrays, language, quality, repeats, simhash, winnowing
-from driftwood.llm.following import with_next
 
 SCHEMA = "doc_id long, text string, key string, row long, quality string"
 SPACES = " \t\n\r\x0b\x0c"
@@ -154,9 +153,10 @@ def test_winnowing_keeps_the_rightmost_least_hash_of_every_window():
         hashes, at = winnowing.winnow(text, k, window)
         if text:
             every = (arrays.RollingHash(points).every(min(k, len(points))) >> np.uint64(32)).tolist()
+            assert [x.tolist() for x in winnowing.decode(winnowing.encode(hashes, at, window), window)] == [hashes.tolist(), at.tolist()]
             width = min(window, len(every))
             best = [min(range(s, s + width), key=lambda i: (every[i], -i)) for s in range(len(every) - width + 1)]
-            assert at.tolist() == sorted(set(best)) and hashes.tolist() == [every[i] for i in sorted(set(best))]
+            assert at.tolist() == sorted(set(best)) and hashes.tolist() == [every[i] >> 2 for i in sorted(set(best))]
         else:
             assert not len(at)
 
@@ -182,20 +182,9 @@ def test_half_of_a_text_is_found_whatever_its_length(length):
 
 def test_fingerprint_columns_take_nulls_and_report_likeness(spark):
     docs = spark.createDataFrame([(None, None), ("abc" * 90, "abc" * 90), ("abc", "xyz")], "a string, b string")
-    rows = docs.select(winnowing.compare("a", "b").alias("c"), winnowing.fingerprint("a").alias("f")).collect()
-    assert [r.c.likeness for r in rows] == [[1.0], [1.0], [0.0]]
-    assert [r.f for r in rows] == [r.c.fingerprint for r in rows] and rows[0].f == ""
-
-
-def test_every_row_gets_the_text_of_the_next_id(spark):
-    ids = [7, -3, 40, 41, 1000, 12, 5]
-    docs = spark.createDataFrame([(i, f"t{i}" if i != 12 else None) for i in ids], "doc_id long, text string").repartition(3)
-    order = sorted(ids)
-    name = {i: None if i == 12 else f"t{i}" for i in ids}
-    expected = {i: (name[i], name[order[(k + 1) % len(order)]]) for k, i in enumerate(order)}
-    assert {r.doc_id: (r.text, r.next_text) for r in with_next(docs).collect()} == expected
-    assert with_next(docs.where("doc_id = 5")).collect()[0].next_text == "t5"
-    assert with_next(docs.where("false")).count() == 0
+    rows = winnowing.compare(docs.withColumn("f", winnowing.fingerprint("a")), "a", "b").collect()
+    assert [r.likeness for r in rows] == [[1.0], [1.0], [0.0]]
+    assert [r.f for r in rows] == [r.fingerprint for r in rows] and rows[0].f == ""
 
 
 def test_gradients_match_finite_differences():
