@@ -3,10 +3,9 @@
 from driftwood.sources.archives import decompress, decompress_contents, read_listed_files, stored_sizes
 from driftwood.sources.files import files_of, match_files, read_files, read_lines
 from driftwood.sources.storage import apply_s3a_options, fs_uri, s3a_options, storage_options_by_file
-from driftwood.sources.xml import check_xml_root, inspect_xml, read_xml, record_fields
+from driftwood.sources.xml import inspect_xml, read_xml, record_fields
 
 __all__ = [
-    "check_xml_root",
     "apply_s3a_options",
     "decompress",
     "decompress_contents",

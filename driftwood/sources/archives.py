@@ -172,7 +172,7 @@ def read_listed_files(
     places = s3_places(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opener = _Opener(places)
+        opener = Opener(places)
         for batch in batches:
             paths = batch.column(0).to_pylist()
             if codec_col:
@@ -201,7 +201,7 @@ def stored_sizes(files: DataFrame, *, path_col: str = "path") -> DataFrame:
     schema = StructType([*files.schema.fields, StructField("bytes", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opener = _Opener(places)
+        opener = Opener(places)
         for batch in batches:
             sizes = pa.array([opener.size(p) for p in batch.column(at).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, sizes], names=schema.names)
@@ -210,7 +210,7 @@ def stored_sizes(files: DataFrame, *, path_col: str = "path") -> DataFrame:
     return files.repartition(max(spark.sparkContext.defaultParallelism * 2, 1), path_col).mapInArrow(run, schema)
 
 
-class _Opener:
+class Opener:
     """Opens Hadoop-style paths through pyarrow filesystems, one per bucket."""
 
     def __init__(self, s3_places: dict[str, str] | None = None):

@@ -24,12 +24,12 @@ ZIP = "*.[zZ][iI][pP]"
 PACKED = "*.{[gG][zZ],[bB][zZ]2,[dD][eE][fF][lL][aA][tT][eE],[zZ][iI][pP]}"
 
 
-def _packed(name: Column) -> Column:
+def packed_name(name: Column) -> Column:
     """True for file names whose extension asks for decompression."""
     return F.lower(name).rlike(r"\.(gz|bz2|deflate|zip)$")
 
 
-def _listing(spark: SparkSession, pattern: str, names: str | None = None) -> DataFrame:
+def list_files(spark: SparkSession, pattern: str, names: str | None = None) -> DataFrame:
     """The pattern's files as a ``binaryFile`` relation: listed once, read lazily.
 
     Every branch below is derived from this one DataFrame, so they share one
@@ -88,7 +88,7 @@ def match_files(spark: SparkSession, pattern: str) -> DataFrame:
     Only file metadata is read, and zero-byte files are listed too.  A pattern
     that matches nothing raises.
     """
-    return _sizes(_listing(spark, pattern))
+    return _sizes(list_files(spark, pattern))
 
 
 def read_files(
@@ -120,7 +120,7 @@ def read_files(
     """
     if on_error not in ("fail", "empty"):
         raise ValueError("on_error must be 'fail' or 'empty'")
-    files = _listing(spark, pattern, names)
+    files = list_files(spark, pattern, names)
     if on_error == "empty":
         everything = read_listed_files(files_of(files), codec=compression, on_error="empty")
     elif compression != "auto":
@@ -128,12 +128,12 @@ def read_files(
         packed = F.lit(True)
     else:
         name = F.col("_metadata.file_name")
-        plain = files.where(~_packed(name)).select("path", F.col("content").alias("raw"), F.lit(True).alias("ok"))
-        archives = decompress_contents(files.where(_packed(name)))
-        if not files_of(files).where(_packed(F.col("path"))).isEmpty():
+        plain = files.where(~packed_name(name)).select("path", F.col("content").alias("raw"), F.lit(True).alias("ok"))
+        archives = decompress_contents(files.where(packed_name(name)))
+        if not files_of(files).where(packed_name(F.col("path"))).isEmpty():
             plain = plain.unionByName(archives.select("path", "raw", "ok"))
         everything = plain
-        packed = _packed(F.col("path"))
+        packed = packed_name(F.col("path"))
     everything = everything.select("path", F.col("raw").cast("string").alias("raw"), "ok")
     if on_error == "fail":
         empty = _empty_files(files, packed)
@@ -206,12 +206,12 @@ def read_lines(spark: SparkSession, pattern: str, *, with_position: bool = False
         lines = number_lines(scan.select(*line_position_columns(), F.col("value")))
     else:
         lines = scan.select(unescape_path(F.col("_metadata.file_path")).alias("path"), decode_utf8(F.col("value")).alias("line"))
-    archives = files_of(text).where(_packed(F.col("path")))
+    archives = files_of(text).where(packed_name(F.col("path")))
     found = archives.agg(F.count("*").alias("files"), F.count_if(F.lower("path").endswith(".zip")).alias("zips")).first()
     if not found.files:
         return lines
     # The text scan reads no zips, and skips zero-byte archives, which must fail.
-    packed = _listing(spark, pattern, PACKED)
+    packed = list_files(spark, pattern, PACKED)
     if packed.count() < found.files:
         broken = _empty_files(packed, F.lit(True)).select("path", F.lit("").alias("content"))
         lines = lines.unionByName(_lines_of(broken, with_position))

@@ -1,21 +1,22 @@
 """XML record reader and a per-document validator.
 
-Records are bound with Spark's XML source: every ``row_tag`` element outside
-comments becomes a row; child text keeps its surrounding spaces, entities and
-CDATA are decoded, the last of repeated children wins, attributes and unknown
-children are ignored, and a document that is not well-formed fails the job
-(FAILFAST).  Integer fields are read as text and bound strictly, falling back
-to 0, as a record binder with primitive ints does.
-
-Spark reads each XML file in one task, so parallelism follows file count.
-Documents that Spark's reader cannot open or check, such as those in zip archives
-and those that a watch brings, are bound by :func:`parse_records` instead.
+Every ``row_tag`` element outside comments becomes a row; child text keeps its
+surrounding spaces, entities and CDATA are decoded, the last of repeated children
+wins, attributes and unknown children are ignored, and a document that is not
+well-formed to its end fails the job.  Integer fields are read as text and bound
+strictly, falling back to 0, as a record binder with primitive ints does.
+
+Tasks parse the documents as they read them, so every file is read once and checked
+while its records are bound.  Only large plain files are looked at before, and cut
+into stretches for many tasks (:mod:`driftwood.sources.xml_stretches`).
 """
 
 from __future__ import annotations
 
 import re
 import xml.parsers.expat
+import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from driftwood.functions.delimited import STRICT_INT_PATTERN, XML_SPACE, xml_int_or_zero
-from driftwood.functions.paths import unescape_path
-from driftwood.sources.files import ZIP, files_of, read_files
+from driftwood.sources.archives import codec_for, decompress
+from driftwood.sources.files import list_files, packed_name
+from driftwood.sources.xml_parser import RecordParser
+from driftwood.sources.xml_stretches import PIECE, parse_stretches, plan_stretches
 
 
 def record_fields(fields) -> dict[str, str]:
@@ -57,6 +60,7 @@ def read_xml(
     with_path: bool = False,
     root_tag: str | None = None,
     compression: str = "auto",
+    stretch_bytes: int | None = None,
 ) -> DataFrame:
     """Bind each ``row_tag`` element of the matched files to a typed row.
 
@@ -66,110 +70,67 @@ def read_xml(
     string field is the child's text, NULL when absent and '' when empty; an
     int field is the whitespace-trimmed text when it is an optional sign and
     ASCII digits within 32-bit range, else 0.  Only the fields a query uses
-    are parsed.  A file whose root element is never closed, such as an upload cut
-    short between two records, raises ``ValueError`` naming it, before any record
-    is read; so does a file with another root than ``root_tag``, if given.
+    are bound.  A file that is not well-formed to its end, such as an upload cut short
+    between two records, fails the job, naming it; so does a file with another root
+    than ``root_tag``, if given.
 
     Files are decompressed by extension, zip archives included; ``compression``
     names a codec (for example gzip) to apply to every file whatever its name.
+
+    Plain files larger than ``stretch_bytes`` are read by several tasks; by default
+    that is an equal share of all bytes for each core, between 1 and 128 MB.  Where
+    files are cut never changes the rows.  Archives are read whole, one task each, and
+    zero-byte files, which Spark's scans leave out, have no records.
     """
     fields = record_fields(fields)
-    if compression != "auto":
-        files = read_files(spark, pattern, compression=compression, decode=False)
-        return bind_records(parse_records(_documents(files), row_tag, fields, root_tag), fields, with_path)
-    check_xml_root(spark, pattern, root_tag)
-    schema = ", ".join(f"`{name}` STRING" for name in fields)
-    records = (
-        spark.read.format("xml")
-        .option("rowTag", row_tag)
-        .option("ignoreSurroundingSpaces", "false")
-        .option("mode", "FAILFAST")
-        .option("inferSchema", "false")
-        .schema(schema)
-        .load(pattern)
-    )
-    zips = files_of(records).where(F.lower("path").endswith(".zip"))
-    records = records.where(_NOT_ZIPPED)
-    if with_path:
-        records = records.withColumn("path", unescape_path(F.col("_metadata.file_path")))
-    if not zips.isEmpty():
-        unzipped = parse_records(_documents(read_files(spark, pattern, names=ZIP, decode=False)), row_tag, fields, root_tag)
-        records = records.select(*unzipped.columns[0 if with_path else 1:]).unionByName(unzipped if with_path else unzipped.drop("path"))
+    files = list_files(spark, pattern)
+    packed = packed_name(F.col("_metadata.file_name")) if compression == "auto" else F.lit(True)
+    total, largest = files.agg(F.sum("length"), F.max(F.when(~packed, F.col("length")))).first()
+    share = (total or 0) // max(1, spark.sparkContext.defaultParallelism)
+    size = stretch_bytes or max(1 << 20, min(128 << 20, share))
+    large = ~packed & (F.col("length") > size)
+    divided = (largest or 0) > size
+    whole = files.where(~large) if divided else files
+    records = parse_records(whole.select("path", F.col("content").alias("raw")), row_tag, fields, root_tag, codec=compression)
+    if divided:
+        stretches = plan_stretches(files.where(large).select("path"), size)
+        records = records.unionByName(parse_stretches(stretches, row_tag, list(fields), root_tag))
     return bind_records(records, fields, with_path)
 
 
-# Visible files that Spark's own readers can decompress.
-_NOT_ZIPPED = r"NOT _metadata.file_name RLIKE '^[._]' AND NOT lower(_metadata.file_name) LIKE '%.zip'"
-
-
-def _documents(files: DataFrame) -> DataFrame:
-    """Files read whole, with their bytes as ``raw``."""
-    return files.select("path", F.col("content").cast("binary").alias("raw"))
-
-
-# Bytes handed to the parser at a time.
-_CHUNK = 1 << 20
-
-
 def _parse(path: str, raw: bytes, row_tag: str, names: list[str], root_tag: str | None) -> Iterator[list[tuple]]:
     """The texts of the named children of each ``row_tag`` element, in lists of some records each."""
-    found: list[tuple] = []
-    depth, record_depth, record, text = 0, 0, {}, None
+    parser = RecordParser(path, row_tag, names, root_tag)
+    for at in range(0, len(raw), PIECE):
+        parser.feed(raw[at : at + PIECE])
+        yield parser.take()
+    parser.feed(b"", final=True)
+    yield parser.take()
 
-    def start(name, _attrs):
-        nonlocal depth, record_depth, record, text
-        if not depth and root_tag and name != root_tag:
-            raise ValueError(f"{path}: root element <{name}>, expected <{root_tag}>")
-        depth += 1
-        if record_depth:
-            if depth == record_depth + 1:
-                text = []
-        elif name == row_tag:
-            record_depth, record = depth, {}
-
-    def end(name):
-        nonlocal depth, record_depth, text
-        if record_depth and depth == record_depth + 1:
-            record[name] = "".join(text)
-            text = None
-        elif depth == record_depth:
-            found.append((path, *(record.get(n) for n in names)))
-            record_depth = 0
-        depth -= 1
 
-    def chars(data):
-        if text is not None:
-            text.append(data)
-
-    parser = xml.parsers.expat.ParserCreate()
-    parser.buffer_text = True
-    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, chars
-    try:
-        for at in range(0, len(raw), _CHUNK):
-            parser.Parse(raw[at : at + _CHUNK], False)
-            yield found[:]
-            found.clear()
-        parser.Parse(b"", True)
-    except xml.parsers.expat.ExpatError as error:
-        raise ValueError(f"{path}: not a well-formed XML document: {error}") from None
-    yield found
-
-
-def parse_records(documents: DataFrame, row_tag: str, fields: dict[str, str], root_tag: str | None = None) -> DataFrame:
+def parse_records(
+    documents: DataFrame, row_tag: str, fields: dict[str, str], root_tag: str | None = None, *, codec: str | None = None
+) -> DataFrame:
     """The ``row_tag`` elements of XML documents given as ``path, raw BINARY``: ``path`` and the fields' texts.
 
     A document that is not well-formed to its end, or has another root than
     ``root_tag`` if given, fails the job, naming it.  Records leave each task a
-    stretch of the document at a time.
+    stretch of the document at a time.  ``codec`` decompresses the documents first,
+    with ``auto`` as their names say.
     """
     names = list(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for rows in _parse(path, raw.as_py() or b"", row_tag, names, root_tag):
+            for path, stored in zip(batch.column(0).to_pylist(), batch.column(1)):
+                try:
+                    raw = decompress(stored.as_py() or b"", codec_for(path) if codec == "auto" else codec)
+                except (OSError, ValueError, EOFError, zlib.error, zipfile.BadZipFile) as error:
+                    raise ValueError(f"cannot read {path}: {error}") from error
+                for rows in _parse(path, raw, row_tag, names, root_tag):
                     if rows:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], names=["path", *names])
+                        columns = [pa.array([path] * len(rows)), *[pa.array(c, pa.string()) for c in zip(*rows)]]
+                        yield pa.RecordBatch.from_arrays(columns, names=["path", *names])
 
     schema = "path STRING" + "".join(f", `{n}` STRING" for n in names)
     return documents.select("path", "raw").mapInArrow(run, schema)
@@ -197,7 +158,7 @@ def try_records(documents: DataFrame, row_tag: str, fields: dict[str, str]) -> D
                 try:
                     for rows in _parse(path, raw.as_py() or b"", row_tag, names, None):
                         if rows:
-                            yield batch_of([(path, None, *row[1:]) for row in rows])
+                            yield batch_of([(path, None, *row) for row in rows])
                 except ValueError:
                     complete = False
                 yield batch_of([(path, complete, *[None] * len(names))])
@@ -219,36 +180,6 @@ def bind_records(records: DataFrame, fields: dict[str, str], with_path: bool = F
     return records.select(*cols)
 
 
-# Prolog items that may precede the document element: BOM, white space,
-# declarations and processing instructions, comments, a DOCTYPE.
-_ROOT_ELEMENT = r"^\x{FEFF}?(?:\s+|<\?[\s\S]*?\?>|<!--[\s\S]*?-->|<!DOCTYPE[^>]*>)*<([A-Za-z_:][-\w.:]*)"
-
-
-# The last tag of a document, a closing or an empty one, and what may follow it.
-_LAST_TAG = r"<(?:/|(?=[^<>]*/>))([A-Za-z_:][-\w.:]*)[^<>]*>\s*+(?:(?:<!--[\s\S]*?-->|<\?[\s\S]*?\?>)\s*+)*+$"
-
-
-def check_xml_root(spark: SparkSession, pattern: str, root_tag: str | None = None) -> None:
-    """Raise ``ValueError`` naming a matched file whose document element is not closed, or is not ``root_tag``.
-
-    Spark's record reader looks no further than the records, so it takes a
-    document that ends after one of them as complete.
-    """
-    root = F.regexp_extract("value", _ROOT_ELEMENT, 1)
-    # Most documents end right after the root's closing tag; only others need the search for it.
-    closed = F.rtrim("value", F.lit(XML_SPACE)).endswith(F.concat(F.lit("</"), root, F.lit(">")))
-    heads = spark.read.text(pattern, wholetext=True).where(_NOT_ZIPPED).select(
-        unescape_path(F.col("_metadata.file_path")).alias("path"),
-        root.alias("root"),
-        F.when(closed, root).otherwise(F.regexp_extract("value", _LAST_TAG, 1)).alias("last"),
-    )
-    wrong = heads.where((F.col("root") != F.col("last")) | (F.lit(root_tag is not None) & (F.col("root") != F.lit(root_tag or "")))).limit(1).collect()
-    if wrong and wrong[0].root != wrong[0].last:
-        raise ValueError(f"{wrong[0].path}: the root element <{wrong[0].root}> is not closed")
-    if wrong:
-        raise ValueError(f"{wrong[0].path}: root element <{wrong[0].root}>, expected <{root_tag}>")
-
-
 _REPORT_SCHEMA = (
     "path STRING, well_formed BOOLEAN, root STRING, records BIGINT, null_names BIGINT, default_ages BIGINT"
 )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions import text_length
 from driftwood.operators import avro_fields, conform
-from driftwood.sources import apply_s3a_options, check_xml_root, read_files, read_lines, read_xml, s3a_options
+from driftwood.sources import apply_s3a_options, read_files, read_lines, read_xml, s3a_options
 
 NOTE = '{"type": "record", "name": "NoteFile", "fields": [{"name": "path", "type": "string"}, {"name": "content", "type": ["string", "null"]}]}'
 
@@ -48,8 +48,8 @@ def test_root_check(spark, folder):
     put(folder, "x/a.xml", b'<?xml version="1.0"?>\n<!-- note -->\n<root><record><name>A</name></record></root>')
     put(folder, "x/b.xml", b"<export><record><name>B</name></record></export>")
     assert read_xml(spark, f"{folder}/x/a.xml", "record", {"name": "string"}, root_tag="root").count() == 1
-    with pytest.raises(ValueError, match="b.xml"):
-        check_xml_root(spark, f"{folder}/x", "root")
+    with pytest.raises(Exception, match="b.xml: root element <export>, expected <root>"):
+        read_xml(spark, f"{folder}/x", "record", {"name": "string"}, root_tag="root").count()
 
 
 def test_apply_s3a_options(spark):
@@ -60,10 +60,10 @@ def test_apply_s3a_options(spark):
 
 
 def test_listed_reads_use_the_regions_set_for_a_bucket(spark):
-    from driftwood.sources.archives import _Opener
+    from driftwood.sources.archives import Opener
     from driftwood.sources.storage import s3_places
 
     apply_s3a_options(spark, s3a_options("eu-west-3", bucket="there"))
     places = s3_places(spark)
     assert places["bucket.there.endpoint.region"] == "eu-west-3" and not any("secret" in key or "access" in key for key in places)
-    assert _Opener(places).s3("there").region == "eu-west-3"
+    assert Opener(places).s3("there").region == "eu-west-3"

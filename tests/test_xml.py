@@ -97,7 +97,7 @@ def test_a_document_that_ends_between_records_fails(spark, folder, name):
     cut = b"<?xml version='1.0'?>\n<root>\n  <person><name>A</name></person>\n  <person><name>B</name></person>\n"
     put(folder, f"x/{name}", gzip.compress(cut) if name.endswith("gz") else cut)
     for fields in ({"name": "string"}, {"name": "string", "age": "int"}):
-        with pytest.raises(ValueError, match="root.* is not closed"):
+        with pytest.raises(Exception, match=f"{name}: the root element <root> is not closed"):
             read_xml(spark, f"{folder}/x", "person", fields).count()
 
 
