@@ -14,7 +14,7 @@ from driftwood.plans.delimited import (
     valid_people,
     validate_delimited_files,
 )
-from driftwood.plans.exports import compressed_xml_to_avro, delimited_losses, xml_conversion_losses
+from driftwood.plans.exports import compressed_xml_to_avro, delimited_losses, export_ledger, read_exports, sound_people, xml_conversion_losses
 from driftwood.plans.inventory import location_inventory, stale_partial_uploads
 from driftwood.plans.notices import arrival_delays, dedupe_file_arrivals, storage_options, unannounced_files
 from driftwood.plans.people import all_people_to_avro, name_counts_all_sources
@@ -45,19 +45,19 @@ from driftwood.plans.xml_records import (
 )
 
 __all__ = [
-    "current_people",
-    "word_counts",
     "age_value_counts",
     "all_people_to_avro",
     "approx_distinct_names",
     "arrival_delays",
     "compressed_xml_to_avro",
     "copy_text_files",
+    "current_people",
     "dedupe_file_arrivals",
     "delimited_losses",
     "delimited_name_counts",
     "delimited_to_avro",
     "delimited_to_avro_quarantine",
+    "export_ledger",
     "file_length_units",
     "file_lengths",
     "folder_length_totals",
@@ -69,6 +69,7 @@ __all__ = [
     "note_length_quantiles",
     "quarantine_bad_lines",
     "quarantine_lines",
+    "read_exports",
     "read_listed_text",
     "read_note_lines",
     "read_xml_records",
@@ -76,6 +77,7 @@ __all__ = [
     "sample_people",
     "scan_text_files",
     "scan_xml",
+    "sound_people",
     "stale_partial_uploads",
     "storage_options",
     "text_files_to_avro",
@@ -83,6 +85,7 @@ __all__ = [
     "unreadable_files",
     "valid_people",
     "validate_delimited_files",
+    "word_counts",
     "xml_conversion_losses",
     "xml_name_counts",
     "xml_to_avro",

@@ -10,8 +10,8 @@ from driftwood.operators.records import conform
 from driftwood.plans.xml_records import PERSON
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro
-from driftwood.sources.archives import read_listed_files
-from driftwood.sources.xml import bind_records, read_xml, try_records
+from driftwood.sources.listed_lines import read_listed_lines
+from driftwood.sources.xml import read_listed_xml, read_xml
 
 
 def compressed_xml_to_avro(
@@ -25,20 +25,59 @@ def compressed_xml_to_avro(
     ``path`` goes to the Parquet table ``quarantine_out``.  A file that cannot be
     opened fails the job.  Returns the written ``name, age`` rows.
 
-    Each file is parsed once, into a scratch table from which both outputs come.
+    Each file is parsed once, piece by piece, into a scratch table from which both
+    outputs come.
     """
     spark = files.sparkSession
-    stored = read_listed_files(files, codec_col="codec", on_error="empty")
-    missing = F.raise_error(F.concat(F.lit("cannot open "), F.col("path"))).cast("binary")
-    documents = stored.select("path", F.when(F.col("opened"), F.col("raw")).otherwise(missing).alias("raw"))
-    parsed = materialize(try_records(documents, row_tag, PERSON), "parsed-exports")
-    parsed.where(~F.col("complete")).select("path").write.parquet(quarantine_out)
-    whole = parsed.where("complete").select("path")
-    people = parsed.where(F.col("complete").isNull()).join(whole, "path", "left_semi")
-    write_avro(conform(bind_records(people, PERSON), avro_schema), out, avro_schema)
+    listed = files.select("path", _codec(), F.lit(row_tag).alias("row_tag"))
+    parsed = materialize(read_listed_xml(listed, PERSON), "parsed-exports")
+    broken = parsed.where(~F.col("complete")).select("path").distinct()
+    broken.write.parquet(quarantine_out)
+    people = parsed.where(F.col("complete").isNull()).join(broken, "path", "left_anti")
+    write_avro(conform(people.select("name", "age"), avro_schema), out, avro_schema)
     return read_avro(spark, out).select("name", "age")
 
 
+def _codec() -> Column:
+    return F.nullif("codec", F.lit("none")).alias("codec")
+
+
+def read_exports(files: DataFrame) -> DataFrame:
+    """The people of exports of several formats, with what each file gave.
+
+    ``files`` gives ``path``, ``codec`` (NULL or ``none`` for a file stored as it is)
+    and ``row_tag``, the record element of an XML file, NULL for ``name;age`` lines.
+    Returns ``path, complete, ok, name, age``.  A row with ``complete`` is about the
+    file: false if it does not decompress or is not one well-formed document.  Any other
+    row is a record or a line that is not empty, with ``ok`` false for a line without a
+    valid age.  :func:`export_ledger` and :func:`sound_people` read this.
+    """
+    listed = files.select("path", _codec(), "row_tag")
+    records = read_listed_xml(listed.where(F.col("row_tag").isNotNull()), PERSON)
+    lines = read_listed_lines(listed.where(F.col("row_tag").isNull()), on_error="mark").where("complete IS NOT NULL OR line != ''")
+    age = strict_int(field(F.col("line"), 2))
+    of_record = F.col("complete").isNull()
+    people = records.select("path", "complete", F.when(of_record, True).alias("ok"), "name", "age")
+    return people.unionByName(
+        lines.select("path", "complete", F.when(of_record, age.isNotNull()).alias("ok"), field(F.col("line"), 1).alias("name"), age.alias("age"))
+    )
+
+
+def export_ledger(rows: DataFrame) -> DataFrame:
+    """What each file of :func:`read_exports` gave: ``path, complete, people, rejected``; nothing if incomplete."""
+    files = rows.groupBy("path").agg(
+        F.bool_and("complete").alias("complete"), F.count_if("ok").alias("people"), F.count_if(~F.col("ok")).alias("rejected")
+    )
+    counted = [F.when(F.col("complete"), F.col(c)).otherwise(F.lit(0)).cast("long").alias(c) for c in ("people", "rejected")]
+    return files.select("path", "complete", *counted)
+
+
+def sound_people(rows: DataFrame) -> DataFrame:
+    """``name, age`` of the people in complete files of :func:`read_exports`."""
+    broken = rows.where(~F.col("complete")).select("path").distinct()
+    return rows.where("ok").join(broken, "path", "left_anti").select("name", "age")
+
+
 def delimited_losses(people: DataFrame) -> DataFrame:
     """People who would not come back unchanged from unquoted ``name;age`` text.
 

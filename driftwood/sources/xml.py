@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from driftwood.functions.delimited import STRICT_INT_PATTERN, XML_SPACE, xml_int_or_zero
-from driftwood.sources.archives import codec_for, decompress
+from driftwood.sources.archives import codec_for, decompress, stored_sizes
 from driftwood.sources.files import list_files, packed_name
+from driftwood.sources.pieces import PIECE
 from driftwood.sources.xml_parser import RecordParser
-from driftwood.sources.xml_stretches import PIECE, parse_stretches, plan_stretches
+from driftwood.sources.xml_stretches import parse_stretches, plan_stretches, stretch_size, whole_files
 
 
 def record_fields(fields) -> dict[str, str]:
@@ -86,15 +87,17 @@ def read_xml(
     files = list_files(spark, pattern)
     packed = packed_name(F.col("_metadata.file_name")) if compression == "auto" else F.lit(True)
     total, largest = files.agg(F.sum("length"), F.max(F.when(~packed, F.col("length")))).first()
-    share = (total or 0) // max(1, spark.sparkContext.defaultParallelism)
-    size = stretch_bytes or max(1 << 20, min(128 << 20, share))
+    size = stretch_bytes or stretch_size(spark, total)
     large = ~packed & (F.col("length") > size)
     divided = (largest or 0) > size
     whole = files.where(~large) if divided else files
     records = parse_records(whole.select("path", F.col("content").alias("raw")), row_tag, fields, root_tag, codec=compression)
     if divided:
-        stretches = plan_stretches(files.where(large).select("path"), size)
-        records = records.unionByName(parse_stretches(stretches, row_tag, list(fields), root_tag))
+        stretches = plan_stretches(files.where(large).select("path", F.lit(row_tag).alias("row_tag")), size)
+        wrong = stretches.select("path", "wrong").where(F.col("wrong").isNotNull()).limit(1).collect()
+        if wrong:
+            raise ValueError(f"{wrong[0].path}: not a well-formed XML document: {wrong[0].wrong}")
+        records = records.unionByName(parse_stretches(stretches, list(fields), root_tag).drop("complete"))
     return bind_records(records, fields, with_path)
 
 
@@ -136,35 +139,32 @@ def parse_records(
     return documents.select("path", "raw").mapInArrow(run, schema)
 
 
-def try_records(documents: DataFrame, row_tag: str, fields: dict[str, str]) -> DataFrame:
-    """Like :func:`parse_records`, but a document that is not well-formed does not fail the job.
+def read_listed_xml(files: DataFrame, fields: dict[str, str], *, stretch_bytes: int | None = None) -> DataFrame:
+    """The records of XML files that a DataFrame names, without failing on files that are not well-formed.
 
-    Returns ``path, complete BOOLEAN`` and the fields' texts.  ``complete`` is
-    NULL for records; after those of a document comes one row that says whether
-    it was well-formed to its end.  Records before a break come out too, so that
-    no document is held back; keep those whose document is complete.
-    """
-    names = list(fields)
-    columns = ["path", "complete", *names]
-    types = [pa.string(), pa.bool_(), *[pa.string()] * len(names)]
+    ``files`` gives ``path``, ``codec`` (NULL for a file stored as it is) and the
+    record element ``row_tag``.  Returns ``path, complete BOOLEAN`` and the fields,
+    bound as :func:`read_xml` does.  ``complete`` is NULL for records; every file also
+    gives at least one row that says whether it, or a stretch of it, was sound.  A file
+    that is no archive of its codec, or not well-formed to its end, has one that is
+    false; its other records come out too, so keep those of files without such a row.
+    A file that cannot be opened fails the job.
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=columns)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                complete = True
-                try:
-                    for rows in _parse(path, raw.as_py() or b"", row_tag, names, None):
-                        if rows:
-                            yield batch_of([(path, None, *row) for row in rows])
-                except ValueError:
-                    complete = False
-                yield batch_of([(path, complete, *[None] * len(names))])
-
-    schema = "path STRING, complete BOOLEAN" + "".join(f", `{n}` STRING" for n in names)
-    return documents.select("path", "raw").mapInArrow(run, schema)
+    Files are unpacked and parsed piece by piece, so they may be larger than a worker's
+    memory, and large plain ones are read by several tasks.
+    """
+    spark = files.sparkSession
+    sized = stored_sizes(files.select("path", "codec", "row_tag"))
+    total, largest = sized.agg(F.sum("bytes"), F.max(F.when(F.col("codec").isNull(), F.col("bytes")))).first()
+    size = stretch_bytes or stretch_size(spark, total)
+    large = F.col("codec").isNull() & (F.coalesce("bytes", F.lit(0)) > size)
+    n = max(1, spark.sparkContext.defaultParallelism * 2)
+    stretches = whole_files(sized.where(~large).repartition(n))
+    if (largest or 0) > size:
+        stretches = stretches.unionByName(plan_stretches(sized.where(large).select("path", "row_tag"), size))
+    records = parse_stretches(stretches, list(fields), on_error="mark")
+    bound = [xml_int_or_zero(F.col(n)).alias(n) if kind == "int" else F.col(n) for n, kind in fields.items()]
+    return records.select("path", "complete", *bound)
 
 
 def bind_records(records: DataFrame, fields: dict[str, str], with_path: bool = False) -> DataFrame:

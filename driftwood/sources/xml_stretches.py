@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 
 from driftwood.session import materialize
 from driftwood.sources.archives import Opener
+from driftwood.sources.pieces import StoredFile
 from driftwood.sources.storage import s3_places
 from driftwood.sources.xml_parser import RecordParser
 
-#: Bytes that are read or parsed at a time.
-PIECE = 1 << 20
-
 #: A document whose root element starts later than this is read by one task.
 LONGEST_PROLOG = 16 << 20
 
@@ -121,36 +119,6 @@ def summarise(text: bytes) -> dict[str, tuple[str, _Tags]]:
     return found
 
 
-class _File:
-    """Reads stretches of one file, which start and end where a ``<`` does."""
-
-    def __init__(self, opener: Opener, path: str):
-        fs, inner = opener.place(path)
-        self.stream = fs.open_input_file(inner)
-        self.size = self.stream.size()
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *_):
-        self.stream.close()
-
-    def pieces(self, start: int, end: int | None = None) -> Iterator[bytes]:
-        self.stream.seek(start)
-        left = (self.size if end is None else end) - start
-        while left > 0 and (piece := self.stream.read(min(PIECE, left))):
-            left -= len(piece)
-            yield piece
-
-    def tag_from(self, at: int) -> int:
-        """The place of the first ``<`` from ``at`` on, or the end of the file."""
-        for piece in self.pieces(min(at, self.size)):
-            if (found := piece.find(b"<")) >= 0:
-                return at + found
-            at += len(piece)
-        return self.size
-
-
 def _heads(files: DataFrame, places: dict[str, str]) -> DataFrame:
     """``path, prolog, root``: what precedes each file's root element, and where that starts (0: not found)."""
 
@@ -159,7 +127,7 @@ def _heads(files: DataFrame, places: dict[str, str]) -> DataFrame:
         for batch in batches:
             rows = []
             for path in batch["path"].to_pylist():
-                with _File(opener, path) as file:
+                with StoredFile(opener, path) as file:
                     head, prolog = b"", None
                     for piece in file.pieces(0, LONGEST_PROLOG):
                         head += piece
@@ -183,7 +151,7 @@ def _summaries(stretches: DataFrame, places: dict[str, str]) -> DataFrame:
         opener = Opener(places)
         for batch in batches:
             for path, start, end, cut in zip(*[c.to_pylist() for c in batch.columns]):
-                with _File(opener, path) as file:
+                with StoredFile(opener, path) as file:
                     if cut:
                         start, end = file.tag_from(start), file.tag_from(end)
                     text = b"".join(file.pieces(start, end)) if cut else b""
@@ -233,11 +201,12 @@ def _in_order(summaries: DataFrame) -> DataFrame:
 
 
 def plan_stretches(files: DataFrame, size: int) -> DataFrame:
-    """Cut the files at ``path`` into stretches of about ``size`` bytes, and find how each of them starts.
+    """Cut plain files into stretches of about ``size`` bytes, and find how each of them starts.
 
-    Returns ``path, start, end, state, open, prolog``.  A file whose tags do not match
-    up to its end raises ``ValueError`` naming it.  Each stretch is read by one task; a
-    file's summaries, which are small, meet in one.
+    ``files`` gives ``path, row_tag``.  Returns ``path, codec, row_tag, start, end,
+    state, open, prolog, wrong``, where ``wrong`` says what is wrong with a file whose
+    tags do not match up to its end, in a row of its own.  Each stretch is read by one
+    task; a file's summaries, which are small, meet in one.
     """
     spark = files.sparkSession
     places = s3_places(spark)
@@ -247,50 +216,95 @@ def plan_stretches(files: DataFrame, size: int) -> DataFrame:
     stretches = starts.select("path", "start", F.least("size", F.col("start") + F.col("step")).alias("end"), "cut")
     n = heads.select(F.sum(F.ceil(F.col("size") / F.lit(size)))).first()[0] or 1
     ordered = materialize(_in_order(_summaries(stretches.repartition(int(n)), places)), "xml-stretches")
-    wrong = ordered.where(F.col("wrong").isNotNull()).select("path", "wrong").limit(1).collect()
-    if wrong:
-        raise ValueError(f"{wrong[0].path}: not a well-formed XML document: {wrong[0].wrong}")
-    return ordered.where(F.col("start") < F.col("end")).drop("wrong").join(heads.select("path", "prolog"), "path").repartition(int(n))
+    known = files.join(heads.select("path", "prolog"), "path").withColumn("codec", F.lit(None).cast("string"))
+    return ordered.where("start < end OR wrong IS NOT NULL").join(known, "path").select(*STRETCH, "wrong").repartition(int(n))
 
 
-def parse_stretches(stretches: DataFrame, row_tag: str, names: list[str], root_tag: str | None = None) -> DataFrame:
-    """The ``row_tag`` elements that start in each stretch of :func:`plan_stretches`: ``path`` and the named children's texts."""
-    places = s3_places(stretches.sparkSession)
+#: What a task needs to know of its stretch.
+STRETCH = ["path", "codec", "row_tag", "start", "end", "state", "open", "prolog"]
 
-    def records(opener: Opener, path: str, start: int, end: int, state: str, opened: list[bytes], prolog: bytes) -> Iterator[list[tuple]]:
-        after = not opened and start > len(prolog)  # the root element was closed before
-        parser = RecordParser(path, row_tag, names, None if after else root_tag)
-        parser.feed(prolog + (b"<closed/>" if after else b"".join(b"<%s>" % name for name in opened)))
-        parser.take()
-        parser.disown()
-        if state != "text":
-            parser.feed(_SECTIONS[state][0] + (b"x " if state == "instruction" else b""))
-        with _File(opener, path) as file:
-            for piece in file.pieces(start, end):
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """Files given as ``path, codec, row_tag`` as one stretch each, which may be archives."""
+    unknown = {"start": "long", "end": "long", "state": "string", "open": "array<binary>", "prolog": "binary", "wrong": "string"}
+    return files.select("path", "codec", "row_tag", *[F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()])
+
+
+def _stretch_records(
+    opener: Opener, names: list[str], root_tag: str | None, path: str, codec: str | None, row_tag: str, start: int | None,
+    end: int | None, state: str, opened: list[bytes], prolog: bytes,
+) -> Iterator[list[tuple]]:
+    """The records that start in a stretch, some at a time."""
+    if start is None:
+        parser = RecordParser(path, row_tag, names, root_tag)
+        with StoredFile(opener, path) as file:
+            for piece in file.unpacked(codec):
                 parser.feed(piece)
                 yield parser.take()
-            if end == file.size:
-                parser.feed(b"", final=True)
-            else:
-                parser.catch_up()
-                parser.stop()
-                if parser.in_record():
-                    for piece in file.pieces(end):
-                        parser.feed(piece)
-                        if not parser.in_record():
-                            break
-                    else:
-                        parser.feed(b"", final=True)
+        parser.feed(b"", final=True)
+        yield parser.take()
+        return
+    after = not opened and start > len(prolog)  # the root element was closed before
+    parser = RecordParser(path, row_tag, names, None if after else root_tag)
+    parser.feed(prolog + (b"<closed/>" if after else b"".join(b"<%s>" % name for name in opened)))
+    parser.take()
+    parser.disown()
+    if state != "text":
+        parser.feed(_SECTIONS[state][0] + (b"x " if state == "instruction" else b""))
+    with StoredFile(opener, path) as file:
+        for piece in file.pieces(start, end):
+            parser.feed(piece)
             yield parser.take()
+        if end == file.size:
+            parser.feed(b"", final=True)
+        else:
+            parser.catch_up()
+            parser.stop()
+            rest = file.pieces(end)
+            while parser.in_record():
+                piece = next(rest, b"")
+                parser.feed(piece, final=not piece)
+        yield parser.take()
+
+
+def parse_stretches(stretches: DataFrame, names: list[str], root_tag: str | None = None, *, on_error: str = "fail") -> DataFrame:
+    """The records that start in each stretch: ``path, complete`` and the named children's texts.
+
+    ``complete`` is null for records.  With ``on_error="mark"`` a file that is not
+    well-formed does not fail the job: each stretch also gives one row that says
+    whether it was sound, and a file is well-formed if all of its stretches are.
+    Records of other stretches come out all the same, so keep those of whole files.
+    """
+    places = s3_places(stretches.sparkSession)
+    mark = on_error == "mark"
+    columns = ["path", "complete", *names]
+    types = [pa.string(), pa.bool_(), *[pa.string()] * len(names)]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opener = Opener(places)
         for batch in batches:
-            for path, *stretch in zip(*[c.to_pylist() for c in batch.columns]):
-                for rows in records(opener, path, *stretch):
-                    if rows:
-                        columns = [pa.array([path] * len(rows)), *[pa.array(c, pa.string()) for c in zip(*rows)]]
-                        yield pa.RecordBatch.from_arrays(columns, names=["path", *names])
-
-    schema = "path STRING" + "".join(f", `{n}` STRING" for n in names)
-    return stretches.select("path", "start", "end", "state", "open", "prolog").mapInArrow(run, schema)
+            for path, *stretch, wrong in zip(*[c.to_pylist() for c in batch.columns]):
+                try:
+                    if wrong:
+                        raise ValueError(f"{path}: not a well-formed XML document: {wrong}")
+                    for rows in _stretch_records(opener, names, root_tag, path, *stretch):
+                        if rows:
+                            yield batch_of([(path, None, *row) for row in rows])
+                    wrong = False
+                except ValueError:
+                    if not mark:
+                        raise
+                    wrong = True
+                if mark:
+                    yield batch_of([(path, not wrong, *[None] * len(names))])
+
+    schema = "path STRING, complete BOOLEAN" + "".join(f", `{n}` STRING" for n in names)
+    return stretches.select(*STRETCH, "wrong").mapInArrow(run, schema)
+
+
+def stretch_size(spark, total: int | None) -> int:
+    """An equal share of all bytes for each core, between 1 and 128 MB."""
+    return max(1 << 20, min(128 << 20, (total or 0) // max(1, spark.sparkContext.defaultParallelism)))

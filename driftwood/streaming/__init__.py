@@ -5,6 +5,7 @@ from driftwood.streaming.jobs import (
     watch_copy_text_files,
     watch_delimited_name_counts,
     watch_delimited_to_avro,
+    watch_exports,
     watch_file_lengths,
     watch_first_notices,
     watch_quarantine_bad_lines,
@@ -36,6 +37,7 @@ __all__ = [
     "watch_copy_text_files",
     "watch_delimited_name_counts",
     "watch_delimited_to_avro",
+    "watch_exports",
     "watch_file_lengths",
     "watch_first_notices",
     "watch_lines",
