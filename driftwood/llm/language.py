@@ -129,7 +129,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """Train on at most ``excerpts`` labelled rows, equally many for each language, drawn by a hash of their id.
 
     A language with fewer rows gives all that it has, and every language at least
-    one.  An excerpt is 256 characters from a place that the hash chooses, so the
+    one.  Without any labelled text the model knows no language.  An excerpt is 256 characters from a place that the hash chooses, so the
     driver holds about a megabyte whatever the size of the table.
     """
     chance, text = F.xxhash64(F.col(id_col).cast("string")), F.col(text_col)
@@ -143,7 +143,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("_at", "text"))
     rows = drawn.withColumn("_nth", nth).where(F.col("_nth") <= each).orderBy("_at", "lang", "text").collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], *[np.zeros(0, np.float32)] * 3)
     languages = sorted({r.lang for r in rows})
     codes, owner = windows(*arrays.text_rows(pa.array([r.text for r in rows])))
     return train(codes, languages, np.array([languages.index(r.lang) for r in rows])[owner])
@@ -152,8 +152,12 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 def identify(model: Model, text: Column, unknown: str = "und") -> Column:
     """Column: ``(language, score)`` of a text, by all of its bytes.
 
-    A null text, or one without a letter, is ``unknown`` with score 0.
+    A null text, or one without a letter, is ``unknown`` with score 0, and so is
+    any text to a model that knows no language.
     """
+    none = F.struct(F.lit(unknown).alias("language"), F.lit(0.0).alias("score"))
+    if not model.languages:
+        return none
 
     @F.arrow_udf("language string, score double")
     def run(column: pa.Array) -> pa.Array:
@@ -168,5 +172,4 @@ def identify(model: Model, text: Column, unknown: str = "und") -> Column:
         names = np.array(model.languages, object)[total.argmax(axis=1)]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(total.max(axis=1) / np.maximum(size, 1e-9))], names=["language", "score"])
 
-    none = F.struct(F.lit(unknown).alias("language"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), run(text)).otherwise(none)

@@ -129,5 +129,6 @@ def take_copies(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_
     mixed = mixed.select(F.col(id_col).alias("_id"), F.col("size").alias("_words"), F.col("copies").cast("int").alias("_copies"))
     mixed = mixed.withColumn("_place", F.row_number().over(Window.partitionBy("_id").orderBy("_words", "_copies"))).where("_copies > 0")
     nth = F.row_number().over(Window.partitionBy(id_col).orderBy(word_count(F.col(text_col))))
-    both = docs.withColumn("_nth", nth).join(mixed, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_nth") == F.col("_place")))
-    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"), nth.alias("nth"))
+    both = rows.join(mixed, F.col("own").eqNullSafe(F.col("_id")) & (F.col("nth") == F.col("_place")))
+    return both.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

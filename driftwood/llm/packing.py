@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 KNOWN_WORDS = 800_000
 #: Texts that are encoded together.
 TOGETHER = 128
-_PUNCTUATED = re.compile(r"(?:[^\w\s]|_)[.,][ \n]")
+# In lower case, İ ends in a combining dot, which counts as punctuation.
+_PUNCTUATED = re.compile(r"(?:[^\w\s]|_|İ)[.,][ \n]")
 
 
 def _words(text: str) -> list[str]:

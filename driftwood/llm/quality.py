@@ -147,6 +147,14 @@ def posterior(votes: np.ndarray, share: float, likely: np.ndarray) -> np.ndarray
     return 1 / (1 + np.exp(np.clip(log[0] - log[1] + np.log((1 - share) / share), -500, 500)))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the table does not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.5, name: str = "quality") -> DataFrame:
     """Add the column ``name``, a struct of measures, votes, posterior probability and verdict, to every row.
 
@@ -160,11 +168,12 @@ def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.
     equal verdicts; an empty table stays empty; an own column ``name`` of the
     table is replaced, and all others are kept.
     """
-    m = F.col("_measured")
-    measured = docs.withColumn("_measured", text_measures(F.col(text_col)))
+    column = unused_name(docs, "measured")
+    m = F.col(column)
+    measured = docs.withColumn(column, text_measures(F.col(text_col)))
     pattern = F.concat(*[(v + 1).cast("string") for v in rules(m).values()])
     failed = (m.n_words < 10) | (100 * m.n_repeat_words > 20 * m.n_words)
-    counted = docs.select(text_measures(F.col(text_col)).alias("_measured")).groupBy(failed.alias("failed"), pattern.alias("p")).count()
+    counted = docs.select(text_measures(F.col(text_col)).alias(column)).groupBy(failed.alias("failed"), pattern.alias("p")).count()
     counted = [r for r in counted.collect() if not r.failed]  # a row per pattern
     share, likely = fit([(tuple(int(v) - 1 for v in r.p), r["count"]) for r in counted] or [((0,) * len(rules(m)), 1)])
     weights = np.log(likely[1]) - np.log(likely[0])
@@ -174,4 +183,4 @@ def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.
     probability = 1 / (1 + F.exp(-odds))
     fields = [m[x].alias(x) for x in MEASURES] + [pattern.alias("votes"), failed.alias("base_failed"), probability.alias("probability")]
     fields.append((~failed & (probability >= threshold)).alias("kept"))
-    return measured.withColumn(name, F.struct(*fields)).drop("_measured")
+    return measured.withColumn(name, F.struct(*fields)).drop(column)

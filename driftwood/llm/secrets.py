@@ -138,6 +138,7 @@ def redact_secrets(docs: DataFrame, ledger: str | None = None, id_col: str = "do
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = find_secrets(docs, ledger, id_col=id_col, text_col=text_col).where(F.size("secrets") > 0)
     found = found.select(F.col(id_col).alias("_id"), F.col("blob").alias("_blob"), F.col("secrets").alias("_secrets")).distinct()
-    both = docs.join(found, docs[id_col].eqNullSafe(F.col("_id")) & (F.sha2(text, 256) == F.col("_blob")), "left")
-    clean = F.when(F.col("_secrets").isNotNull(), redact(F.col(text_col), F.col("_secrets"))).otherwise(F.col(text_col))
-    return both.select(*[clean.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.sha2(text, 256).alias("blob"))
+    both = rows.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("blob") == F.col("_blob")), "left")
+    clean = F.when(F.col("_secrets").isNotNull(), redact(F.col("text"), F.col("_secrets"))).otherwise(F.col("text"))
+    return both.select(F.col("row").withField(f"`{text_col}`", clean).alias("row")).select("row.*")

@@ -193,4 +193,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = near_duplicates(docs, id_col, text_col, shingle, distance)
     kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col("component_id").alias("_kept")).distinct()
     named = docs.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-    return named.join(kept, F.col(id_col) == F.col("_kept"), "left_semi").unionByName(docs.where(F.col(id_col).isNull()))
+    return named.join(kept, named[id_col] == kept["_kept"], "left_semi").unionByName(docs.where(F.col(id_col).isNull()))

@@ -228,6 +228,9 @@ def test_empty_tables_give_empty_results(spark):
     docs = table(spark, ["x"]).where("false")
     for found in (quality.score_quality(docs), simhash.near_duplicates(docs), simhash.keep_one_per_group(docs), repeats.remove_repeats(docs)):
         assert found.count() == 0
+    unlabelled = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    knows_none = language.fit_languages(unlabelled)
+    assert unlabelled.select(language.identify(knows_none, unlabelled.text)).first()[0] == ("und", 0.0)
 
 
 def test_long_texts_are_blocks_of_their_own():
