@@ -25,6 +25,8 @@ _END = np.isin(np.arange(256), list(b".!?"))
 #: Sentence ends of other scripts, by their last two or three bytes: Armenian, Arabic, Indic, Tibetan, Burmese, Ethiopic, Khmer, Chinese and Japanese ones.
 _WIDE_ENDS = np.array([int.from_bytes(c.encode(), "big") for c in "։؟۔।॥།༎။።፧។៕…‼⁇⁈⁉。！．？｡"])
 WINDOW = 5
+#: How much the view that a bad vote is probably right counts against what the votes show together.
+ANCHOR = 0.25
 
 
 def _shared(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,15 +124,18 @@ def fit(patterns: list[tuple[tuple[int, ...], int]], steps: int = 50) -> tuple[f
 
     ``patterns`` are distinct tuples of votes with their number of documents.
     The search starts from the view that a document with any bad vote is
-    probably bad.  Returns the share and an array by class (bad, good), rule and
+    probably bad.  Each kind of bad text tends to meet one rule alone, and rules that
+    never agree say nothing about each other, so the share ``ANCHOR`` of the evidence
+    stays with that view in every step.  Returns the share and an array by class (bad, good), rule and
     vote (-1, 0, 1).
     """
     votes = np.array([p for p, _ in patterns]).reshape(len(patterns), -1) + 1
     count = np.array([c for _, c in patterns], float)
-    good = np.where((votes == 0).any(axis=1), 0.1, 0.9)
+    good = at_first = np.where((votes == 0).any(axis=1), 0.1, 0.9)
     one_hot = np.eye(3)[votes]
     for _ in range(steps):
-        weight = np.stack([count * (1 - good), count * good])
+        believed = ANCHOR * at_first + (1 - ANCHOR) * good
+        weight = np.stack([count * (1 - believed), count * believed])
         likely = np.einsum("cp,prv->crv", weight, one_hot) + [[[0.2, 1, 0.1]], [[0.1, 1, 0.2]]]
         likely /= likely.sum(axis=2, keepdims=True)
         likely[0, :, 0], likely[1, :, 2] = likely[:, :, 0].max(axis=0), likely[:, :, 2].max(axis=0)  # no rule is worse than chance
