@@ -25,8 +25,8 @@ _END = np.isin(np.arange(256), list(b".!?"))
 #: Sentence ends of other scripts, by their last two or three bytes: Armenian, Arabic, Indic, Tibetan, Burmese, Ethiopic, Khmer, Chinese and Japanese ones.
 _WIDE_ENDS = np.array([int.from_bytes(c.encode(), "big") for c in "։؟۔।॥།༎။።፧។៕…‼⁇⁈⁉。！．？｡"])
 WINDOW = 5
-#: How much the view that a bad vote is probably right counts against what the votes show together.
-ANCHOR = 0.25
+#: How much the first view of the votes counts against what they show together.
+ANCHOR = 0.1
 
 
 def _shared(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,15 +123,16 @@ def fit(patterns: list[tuple[tuple[int, ...], int]], steps: int = 50) -> tuple[f
     """Estimate the share of good documents and every rule's votes on good and on bad ones.
 
     ``patterns`` are distinct tuples of votes with their number of documents.
-    The search starts from the view that a document with any bad vote is
-    probably bad.  Each kind of bad text tends to meet one rule alone, and rules that
-    never agree say nothing about each other, so the share ``ANCHOR`` of the evidence
-    stays with that view in every step.  Returns the share and an array by class (bad, good), rule and
-    vote (-1, 0, 1).
+    The search starts from the view that a document is probably bad if no more than
+    two good votes stand against each bad one.  Each kind of bad text tends to meet one
+    rule alone, and rules that never agree say nothing about each other, so the share
+    ``ANCHOR`` of the evidence stays with that view in every step.  Returns the share
+    and an array by class (bad, good), rule and vote (-1, 0, 1).
     """
     votes = np.array([p for p, _ in patterns]).reshape(len(patterns), -1) + 1
     count = np.array([c for _, c in patterns], float)
-    good = at_first = np.where((votes == 0).any(axis=1), 0.1, 0.9)
+    against = (votes == 0).sum(axis=1)
+    good = at_first = np.where((against == 0) | ((votes == 2).sum(axis=1) > 2 * against), 0.9, 0.1)
     one_hot = np.eye(3)[votes]
     for _ in range(steps):
         believed = ANCHOR * at_first + (1 - ANCHOR) * good
@@ -143,7 +144,7 @@ def fit(patterns: list[tuple[tuple[int, ...], int]], steps: int = 50) -> tuple[f
         likely[0, :, 1] = likely[:, :, 1].min(axis=0)  # an abstention never counts against a document
         share = (weight[1].sum() + 1) / (count.sum() + 2)
         good = posterior(votes - 1, share, likely)
-    return share, likely
+    return ((count * good).sum() + 1) / (count.sum() + 2), likely
 
 
 def posterior(votes: np.ndarray, share: float, likely: np.ndarray) -> np.ndarray:
