@@ -3,6 +3,7 @@
 from driftwood.operators.aggregates import (
     approx_distinct,
     count_by,
+    frequency_sketch,
     heavy_hitters,
     length_quantiles,
     sample_rows,
@@ -26,6 +27,7 @@ __all__ = [
     "count_by",
     "drop_empty",
     "first_notices",
+    "frequency_sketch",
     "heavy_hitters",
     "length_quantiles",
     "line_report",

@@ -25,6 +25,7 @@ from driftwood.plans.text_files import (
     folder_length_totals,
     forced_gzip_lines,
     note_length_quantiles,
+    read_files_across_regions,
     read_listed_text,
     read_note_lines,
     repeated_file_contents,
@@ -70,6 +71,7 @@ __all__ = [
     "quarantine_bad_lines",
     "quarantine_lines",
     "read_exports",
+    "read_files_across_regions",
     "read_listed_text",
     "read_note_lines",
     "read_xml_records",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from driftwood.operators.duplicates import repeated_contents
 from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import drain, read_avro, write_avro, write_lines
-from driftwood.sources.archives import read_listed_files
+from driftwood.sources.archives import connect_s3, read_listed_files
 from driftwood.sources.files import ZIP, read_files, read_lines
+from driftwood.sources.storage import storage_options_by_file
 
 
 def file_lengths(spark: SparkSession, pattern: str, out: str) -> DataFrame:
@@ -141,6 +144,18 @@ def read_listed_text(files: DataFrame, *, path_col: str = "path") -> DataFrame:
     return raw.select("path", decode_utf8(F.col("raw").cast("string")).alias("content"), "ok")
 
 
+def read_files_across_regions(files: DataFrame, locations: DataFrame, *, connect: Callable = connect_s3) -> DataFrame:
+    """Read text files of several object-store regions in one job: ``path, region, content, ok``.
+
+    ``files`` names them by ``uri``.  Each is read with the region and part size of its
+    location, the one with the longest ``uri_prefix`` that starts the URI; ``region`` is
+    NULL for a local file.  Bad files give empty content and ``ok = false``.
+    """
+    placed = storage_options_by_file(files, locations).select("path", "region")
+    raw = read_listed_files(placed, on_error="empty", keep=("region",), locations=locations, connect=connect)
+    return raw.select("path", "region", decode_utf8(F.col("raw").cast("string")).alias("content"), "ok")
+
+
 def unreadable_files(files: DataFrame, *, path_col: str = "path", keep: tuple[str, ...] = ()) -> DataFrame:
     """The listed files that cannot be read or decompressed: ``path, opened`` and the ``keep`` columns.
 

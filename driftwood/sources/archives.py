@@ -17,7 +17,7 @@ import io
 import logging
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from driftwood.sources.storage import s3_places
+from driftwood.sources.storage import location_places, s3_places
 
 log = logging.getLogger("driftwood")
 
@@ -139,6 +139,15 @@ def decompress_contents(
     )
 
 
+def connect_s3(bucket: str, region: str | None, endpoint: str | None):
+    """The Arrow file system of a bucket in a region."""
+    from pyarrow import fs as pafs
+
+    if region or endpoint:
+        return pafs.S3FileSystem(region=region, endpoint_override=endpoint)
+    return pafs.FileSystem.from_uri(f"s3://{bucket}")[0]
+
+
 def read_listed_files(
     files: DataFrame,
     *,
@@ -148,6 +157,8 @@ def read_listed_files(
     on_error: str = "fail",
     partitions: int | None = None,
     keep: tuple[str, ...] = (),
+    locations: DataFrame | None = None,
+    connect: Callable = connect_s3,
 ) -> DataFrame:
     """Read the files a DataFrame names, hidden names included, and decompress them.
 
@@ -161,6 +172,10 @@ def read_listed_files(
     extension asks for.  ``codec_col`` names a column that gives each file's
     codec instead, NULL or ``none`` for files stored as they are.
 
+    ``locations`` (``uri_prefix, region, part_size_bytes``, a row per bucket or so) gives
+    buckets their own region and the size of the parts that are fetched at once, so one
+    job reads from many regions.  ``connect`` makes a bucket's file system, by default S3.
+
     Returns ``path, raw BINARY, ok BOOLEAN, opened BOOLEAN`` plus the ``keep``
     columns (as strings), which ride along so no join on file content is needed
     later.  ``opened`` is false for a file that could not be read at all.
@@ -169,10 +184,10 @@ def read_listed_files(
     tolerant = _tolerant(on_error)
     spark = files.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism * 2, 1)
-    places = s3_places(spark)
+    places = s3_places(spark) | (location_places(locations) if locations is not None else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opener = Opener(places)
+        opener = Opener(places, connect)
         for batch in batches:
             paths = batch.column(0).to_pylist()
             if codec_col:
@@ -211,23 +226,24 @@ def stored_sizes(files: DataFrame, *, path_col: str = "path") -> DataFrame:
 
 
 class Opener:
-    """Opens Hadoop-style paths through pyarrow filesystems, one per bucket."""
+    """Opens Hadoop-style paths through pyarrow filesystems, one per bucket.
 
-    def __init__(self, s3_places: dict[str, str] | None = None):
-        self._places = s3_places or {}
+    ``places`` gives the settings of buckets as :func:`driftwood.sources.storage.s3_places`
+    does, and ``connect`` makes the file system of a bucket from its region and endpoint.
+    """
+
+    def __init__(self, places: dict[str, str] | None = None, connect: Callable = connect_s3):
+        self._places = places or {}
+        self._connect = connect
         self._cache = {}
 
+    def _of(self, bucket: str, key: str) -> str | None:
+        return self._places.get(f"bucket.{bucket}.{key}") or self._places.get(key)
+
     def s3(self, bucket: str):
         """The file system of a bucket, in the region and at the endpoint set for it."""
-        from pyarrow import fs as pafs
-
         if bucket not in self._cache:
-            of = lambda key: self._places.get(f"bucket.{bucket}.{key}") or self._places.get(key)
-            region, endpoint = of("endpoint.region"), of("endpoint")
-            if region or endpoint:
-                self._cache[bucket] = pafs.S3FileSystem(region=region, endpoint_override=endpoint)
-            else:
-                self._cache[bucket] = pafs.FileSystem.from_uri(f"s3://{bucket}")[0]
+            self._cache[bucket] = self._connect(bucket, self._of(bucket, "endpoint.region"), self._of(bucket, "endpoint"))
         return self._cache[bucket]
 
     def place(self, path: str):
@@ -244,7 +260,8 @@ class Opener:
 
     def read(self, path: str) -> bytes:
         fs, inner = self.place(path)
-        with fs.open_input_stream(inner, compression=None) as stream:
+        part = self._of(inner.split("/", 1)[0], "multipart.size") if path.startswith("s3") else None
+        with fs.open_input_stream(inner, compression=None, buffer_size=int(part) if part else None) as stream:
             return stream.readall()
 
     def size(self, path: str) -> int | None:

@@ -77,3 +77,13 @@ def s3_places(spark) -> dict[str, str]:
     """
     settings = spark.sparkContext._jsc.hadoopConfiguration().getPropsWithPrefix("fs.s3a.")
     return {key: value for key, value in settings.items() if key.endswith(("endpoint", "endpoint.region")) and value}
+
+
+def location_places(locations: DataFrame) -> dict[str, str]:
+    """The regions and part sizes of the buckets in a table of locations, keyed as :func:`s3_places` does."""
+    bucket = F.regexp_extract("uri_prefix", r"^s3[an]?://([^/]+)", 1)
+    found = {}
+    for row in locations.select(bucket.alias("bucket"), "region", "part_size_bytes").where("bucket != ''").collect():
+        settings = {"endpoint.region": row.region, "multipart.size": row.part_size_bytes}
+        found |= {f"bucket.{row.bucket}.{key}": str(value) for key, value in settings.items() if value}
+    return found

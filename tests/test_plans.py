@@ -24,7 +24,7 @@ def test_counts_shuffle_once_after_partial_aggregation(spark, folder):
     text = plan(count_by(read_xml(spark, f"{folder}/x", "record", {"name": "string"}), "name"))
     assert text.count("Exchange hashpartitioning") == 1
     assert "partial_count" in text
-    assert "ReadSchema: struct<name:string>" in text
+    assert "ReadSchema: struct<path:string,content:binary>" in text and "age" not in text
 
 
 def test_strict_delimited_conversion_has_no_shuffle_or_python(spark, folder):

@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.operators import approx_distinct, count_by, first_notices, heavy_hitters, length_quantiles, repeated_contents, sample_rows
+from driftwood.operators import approx_distinct, count_by, first_notices, frequency_sketch, heavy_hitters, length_quantiles, repeated_contents, sample_rows
 from driftwood.sinks import drain, read_avro, write_avro, write_lines
 from driftwood.sources import fs_uri, s3a_options, storage_options_by_file
 
@@ -120,3 +120,13 @@ def test_repeated_contents_as_rows(spark):
     )
     got = sorted((r.path, r.files, r.length) for r in repeated_contents(df, as_rows=True).collect())
     assert got == [("a", 2, 4), ("b", 2, 4), ("d", 2, 0), ("e", 2, 0)]
+
+
+def test_heavy_hitters_from_stored_sketches(spark, folder):
+    rows = [(i % 3, "hot" if i % 4 == 0 else None if i % 10 == 1 else f"n{i}") for i in range(6000)] + [(1, "warm")] * 70
+    df = spark.createDataFrame(rows, "delivery int, name string")
+    frequency_sketch(df, "name", "delivery").write.parquet(f"{folder}/sketches")
+    want = {"hot": 1500 / 6070, None: 600 / 6070, "warm": 70 / 6070}
+    for sketches in (None, spark.read.parquet(f"{folder}/sketches")):
+        assert {r.name: r.share for r in heavy_hitters(df, "name", 0.01, sketches=sketches).collect()} == want
+    assert heavy_hitters(df.where("false"), "name").collect() == []
