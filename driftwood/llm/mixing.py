@@ -3,17 +3,18 @@
 Every source gets a target number of words.  The document rates that meet the
 targets while staying as close as possible to taking every document once
 minimise a relative entropy; the convex dual has one multiplier per source and
-is solved by Newton steps over the source table.  Rates are then rounded into
-whole copies, so that each source's words come out near its target.
+is solved by Newton steps, whose sums run over all documents.  Rates are then
+rounded into whole copies, so that each source's words come out near its target.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of a source that one task rounds together.
@@ -52,23 +53,60 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = (5, 2, 1), amou
         level = higher
 
 
-def balance(targets: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Add ``rate``, how often each document of a source is to be taken.
+def balance(sizes: DataFrame, targets: DataFrame, most: float = 2.0, tolerance: float = 1e-6) -> DataFrame:
+    """Solve for every source's ``multiplier``, from which :func:`rate_of` gives its documents' rates.
 
-    Minimises the sum over documents of ``size * (r log r - r + 1)`` under
-    ``sum of size * r = target`` for every source.  Counting the divergence by
-    words makes the rate of a document ``exp(multiplier of its source)``, so long
-    and short documents keep their proportions.  Newton steps in the dual go on
-    until every source is met to ``tolerance``; sources without words, or with a
-    target of 0, take no part.
+    ``sizes`` has ``(source, size, docs)``, a row per source and document size;
+    ``targets`` has a row per source, as :func:`source_targets` gives it.
+
+    Minimises the sum over documents of ``size / log(1 + size) * (r log r - r + 1)``
+    under ``sum of size * r = target`` for every source and ``r <= most``.  The
+    solution tilts each document by ``exp(multiplier * log(1 + size))``: of a source
+    above its target, long documents go first; of one below it, long ones are
+    repeated first.  (With a weight of 1 instead, hardly any long document would
+    stay; with a weight of ``size``, length would not count.)
+
+    Every step sums words and curvature over the documents of all sources, then
+    takes a Newton step in the dual.  A step that leaves the interval known to
+    hold the solution halves that interval instead, so every source ends within
+    ``tolerance`` of its target.  The sums are decimals: their order changes nothing.
     """
-    live = (F.col("source_size") > 0) & (F.col("target") > 0)
-    dual = targets.withColumn("_m", F.lit(0.0))
-    taken = F.col("source_size") * F.exp("_m")
-    while (dual.where(live).agg(F.max(F.abs(taken / F.col("target") - 1))).first()[0] or 0) > tolerance:
-        step = (F.col("target") - taken) / taken  # gradient over curvature
-        dual = dual.withColumn("_m", F.when(live, F.col("_m") + F.greatest(F.least(step, F.lit(2.0)), F.lit(-2.0))).otherwise(0.0)).checkpoint()
-    return dual.withColumn("rate", F.when(live, F.exp("_m")).when(F.col("source_size") > 0, 0.0).otherwise(1.0)).drop("_m")
+    size, target = F.col("source_size"), F.col("target")
+    shortest = math.log(2)  # the tilt of one word, the least there is
+    live = (size > 0) & (target > 0)
+    full = target >= most * size * (1 - tolerance)
+    high = F.when(target > size, math.log(most) / shortest).otherwise(0.0)
+    low = F.when(live & (target < size), F.log(target / size) / shortest).otherwise(0.0)
+    dual = targets.select("source", "source_size", "target", low.alias("low"), high.alias("high"), F.when(live & full, high).otherwise(0.0).alias("multiplier"))
+    dual = dual.where(live).checkpoint()
+
+    rate = rate_of(F.col("size"), F.col("multiplier"), most)
+    words = F.col("docs") * F.col("size") * rate
+    bend = F.when(rate < most, words * F.log1p("size")).otherwise(0.0)
+    exact = lambda x: F.sum(x.cast("decimal(38,9)")).cast("double")
+    while True:
+        sides = sizes.join(_small(dual), sizes.source.eqNullSafe(dual.source)).drop(sizes.source)
+        sums = sides.groupBy(*dual.columns).agg(exact(words).alias("words"), exact(bend).alias("bend")).checkpoint()
+        if (sums.agg(F.max(F.abs(F.col("words") / target - 1))).first()[0] or 0) <= tolerance:
+            return targets.join(_small(sums.select(F.col("source").alias("_s"), "multiplier")), F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
+        over = F.col("words") > target
+        sums = sums.withColumn("high", F.when(over, F.col("multiplier")).otherwise(F.col("high")))
+        sums = sums.withColumn("low", F.when(over, F.col("low")).otherwise(F.col("multiplier")))
+        newton = F.col("multiplier") + F.try_divide(target - F.col("words"), F.col("bend"))
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        met = F.abs(F.col("words") / target - 1) <= tolerance
+        step = F.when(met, F.col("multiplier")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+        dual = sums.withColumn("multiplier", step).select(*dual.columns)
+
+
+def rate_of(size: Column, multiplier: Column, most: float) -> Column:
+    """How often to take a document of so many words: once if it has none, never if its source has no multiplier."""
+    return F.when(size == 0, 1.0).when(multiplier.isNull(), 0.0).otherwise(F.least(F.lit(float(most)), F.exp(multiplier * F.log1p(size))))
+
+
+def _small(sources: DataFrame) -> DataFrame:
+    """A checkpointed table of sources, marked for broadcast unless it is long."""
+    return F.broadcast(sources) if sources.count() <= 10_000 else sources
 
 
 def whole_copies(size: np.ndarray, rate: np.ndarray, most: int) -> np.ndarray:
@@ -100,14 +138,15 @@ def mix(
     rows alone, not on their order or partitions.
 
     Documents without a source form a source of their own.  A text without words
-    (null, empty, blank) adds nothing and is kept once unless its source's rate
-    rounds to another number; repeated rows are decided one by one; an empty
-    table gives an empty result; other columns are ignored.
+    (null, empty, blank) adds nothing and is kept once; repeated rows are decided
+    one by one; an empty table gives an empty result; other columns are ignored.
     """
     sized = docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
-    rates = balance(source_targets(totals, weights, amount, most))
-    joined = sized.join(F.broadcast(rates) if rates.count() <= 10_000 else rates, sized.source.eqNullSafe(rates.source)).drop(rates.source)
+    sizes = sized.groupBy("source", "size").agg(F.count("*").alias("docs")).checkpoint()
+    solved = balance(sizes, source_targets(totals, weights, amount, most).checkpoint(), most).checkpoint()
+    joined = sized.join(_small(solved), sized.source.eqNullSafe(solved.source)).drop(solved.source)
+    joined = joined.withColumn("rate", rate_of(F.col("size"), F.col("multiplier"), most))
     share = F.pmod(F.xxhash64("_id"), F.ceil(F.col("_docs") / SHARE))
 
     def decide(rows: pd.DataFrame) -> pd.DataFrame:
