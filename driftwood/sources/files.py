@@ -1,13 +1,15 @@
 """File listing, whole-file reads and line reads over a path or glob pattern.
 
-Spark keeps each read's file index on the driver and skips names starting
-with ``.`` or ``_``.  Scans drop zero-byte files, so readers that promise one
-row per file add those back from the same index.  Decompression follows the
-file extension: whole-file reads decompress in Python under one strict rule,
-line reads use Hadoop's streaming codecs so large plain files still split into
-tasks, and zip archives always go through Python
-(:mod:`driftwood.sources.archives`).  A zero-byte file whose name asks for
-decompression is no archive, so every reader treats it as unreadable.
+Strict reads go through Spark's file sources, which keep a read's file index on
+the driver and skip names starting with ``.`` or ``_``.  Scans drop zero-byte
+files, so readers that promise one row per file add those back from the same
+index.  Matches and tolerant reads list inside tasks instead
+(:mod:`driftwood.sources.listing`).  Decompression follows the file extension:
+whole-file reads decompress in Python under one strict rule, line reads use
+Hadoop's streaming codecs so large plain files still split into tasks, and zip
+archives always go through Python (:mod:`driftwood.sources.archives`).  A
+zero-byte file whose name asks for decompression is no archive, so every reader
+treats it as unreadable.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.functions.paths import is_hidden_name, unescape_path
+from driftwood.functions.paths import file_name, is_hidden_name, unescape_path
 from driftwood.functions.text import decode_utf8, split_lines
 from driftwood.sources.archives import decompress_contents, read_listed_files
+from driftwood.sources.listing import expand_braces, list_in_tasks, name_rule
 
 # Globs for the names of archives.
 ZIP = "*.[zZ][iI][pP]"
@@ -85,10 +88,21 @@ def _empty_files(files: DataFrame, packed: Column) -> DataFrame:
 def match_files(spark: SparkSession, pattern: str) -> DataFrame:
     """List the files a pattern matches: ``path STRING, length BIGINT`` (stored bytes).
 
-    Only file metadata is read, and zero-byte files are listed too.  A pattern
-    that matches nothing raises.
+    Tasks list the folders (:func:`driftwood.sources.listing.list_in_tasks`), so
+    no list of paths is held on Spark's driver.  Only file metadata is read, and
+    zero-byte files are listed too.  A pattern that matches nothing raises.
     """
-    return _sizes(list_files(spark, pattern))
+    return _manifest(spark, pattern).select("path", "length")
+
+
+def _manifest(spark: SparkSession, pattern: str, names: str | None = None) -> DataFrame:
+    """The files of a pattern, listed by tasks; fails without any unless ``names`` selects some."""
+    files = list_in_tasks(spark, pattern)
+    if names is not None:
+        return files.where(file_name(F.col("path")).rlike("^(?:" + "|".join(name_rule(n) for n in expand_braces(names)) + ")$"))
+    if files.isEmpty():
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return files
 
 
 def read_files(
@@ -112,7 +126,7 @@ def read_files(
     files are then read on the JVM; compressed ones travel in Arrow batches to
     Python, one row per file.  ``on_error="empty"`` logs a file that cannot be
     opened, read or decompressed and yields empty content with ``ok = false``;
-    tasks then open every file themselves (:func:`read_listed_files`).
+    tasks then list and open every file themselves (:func:`read_listed_files`).
 
     ``compression`` names a codec (``gzip``, ``bzip2``, ``deflate``, ``zip``) to
     apply to every file whatever its name.  ``names`` is a glob that file names
@@ -120,27 +134,25 @@ def read_files(
     """
     if on_error not in ("fail", "empty"):
         raise ValueError("on_error must be 'fail' or 'empty'")
-    files = list_files(spark, pattern, names)
     if on_error == "empty":
-        everything = read_listed_files(files_of(files), codec=compression, on_error="empty")
-    elif compression != "auto":
+        found = read_listed_files(_manifest(spark, pattern, names), codec=compression, on_error="empty")
+        raw = found.raw.cast("string")
+        return found.select("path", (decode_utf8(raw) if decode else raw).alias("content"), "ok")
+    files = list_files(spark, pattern, names)
+    if compression != "auto":
         everything = decompress_contents(files, codec=compression)
         packed = F.lit(True)
     else:
         name = F.col("_metadata.file_name")
-        plain = files.where(~packed_name(name)).select("path", F.col("content").alias("raw"), F.lit(True).alias("ok"))
+        plain = files.where(~packed_name(name)).select("path", F.col("content").alias("raw"))
         archives = decompress_contents(files.where(packed_name(name)))
         if not files_of(files).where(packed_name(F.col("path"))).isEmpty():
-            plain = plain.unionByName(archives.select("path", "raw", "ok"))
+            plain = plain.unionByName(archives.select("path", "raw"))
         everything = plain
         packed = packed_name(F.col("path"))
-    everything = everything.select("path", F.col("raw").cast("string").alias("raw"), "ok")
-    if on_error == "fail":
-        empty = _empty_files(files, packed)
-        everything = everything.unionByName(empty.select("path", F.lit("").alias("raw"), F.lit(True).alias("ok")))
-    content = decode_utf8(F.col("raw")) if decode else F.col("raw")
-    extra = ["ok"] if on_error == "empty" else []
-    return everything.select("path", content.alias("content"), *extra)
+    empty = _empty_files(files, packed).select("path", F.lit("").alias("raw"))
+    everything = everything.select("path", F.col("raw").cast("string").alias("raw")).unionByName(empty)
+    return everything.select("path", (decode_utf8(F.col("raw")) if decode else F.col("raw")).alias("content"))
 
 
 def line_position_columns(with_row: bool = True) -> list:
