@@ -17,6 +17,7 @@ from driftwood.operators.delimited import (
     reason,
 )
 from driftwood.operators.duplicates import first_notices, repeated_contents
+from driftwood.operators.history import value_history
 from driftwood.operators.records import avro_fields, conform
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "reason",
     "repeated_contents",
     "sample_rows",
+    "value_history",
 ]

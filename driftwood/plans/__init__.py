@@ -8,6 +8,7 @@ from driftwood.plans.delimited import (
     delimited_to_avro_quarantine,
     heavy_hitter_names,
     name_case_variants,
+    people_history,
     quarantine_bad_lines,
     quarantine_lines,
     sample_people,
@@ -68,6 +69,7 @@ __all__ = [
     "name_case_variants",
     "name_counts_all_sources",
     "note_length_quantiles",
+    "people_history",
     "quarantine_bad_lines",
     "quarantine_lines",
     "read_exports",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.delimited import format_delimited
 from driftwood.operators.aggregates import approx_distinct, count_by, heavy_hitters, sample_rows
 from driftwood.operators.delimited import classify_lines, line_report, parse_delimited, quarantine
+from driftwood.operators.history import value_history
 from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro, write_lines
@@ -116,6 +117,18 @@ def current_people(spark: SparkSession, pattern: str, deliveries: DataFrame) ->
     return newest.select("name", "last.age", "last.path")
 
 
+def people_history(spark: SparkSession, pattern: str, deliveries: DataFrame) -> DataFrame:
+    """Which age each name had from when to when: ``name, version, age, valid_from, valid_to, files``.
+
+    ``deliveries`` gives ``path, modified_at, file_id`` of the matched files.  A
+    file gives a name the age on its last valid line; a file without the name changes
+    nothing.  The versions that still hold are those of :func:`current_people`.
+    """
+    lines = classify_lines(read_lines(spark, pattern, with_position=True)).where("ok")
+    ages = lines.groupBy("path", "name").agg(F.max_by("age", "line_no").alias("age"))
+    return value_history(ages.join(deliveries.select("path", "modified_at", "file_id"), "path"))
+
+
 def name_case_variants(spark: SparkSession, pattern: str) -> DataFrame:
     """Names on valid lines that differ only by letter case.
 
