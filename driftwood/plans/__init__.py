@@ -1,5 +1,6 @@
 """End-to-end jobs: each reads files matched by a pattern, transforms, and writes."""
 
+from driftwood.plans.daily import ledger_of_days, load_days, people_of_days
 from driftwood.plans.delimited import (
     current_people,
     approx_distinct_names,
@@ -15,7 +16,7 @@ from driftwood.plans.delimited import (
     valid_people,
     validate_delimited_files,
 )
-from driftwood.plans.exports import compressed_xml_to_avro, delimited_losses, export_ledger, read_exports, sound_people, xml_conversion_losses
+from driftwood.plans.exports import bad_lines, compressed_xml_to_avro, delimited_losses, export_ledger, read_exports, sound_people, xml_conversion_losses
 from driftwood.plans.inventory import location_inventory, stale_partial_uploads
 from driftwood.plans.notices import arrival_delays, dedupe_file_arrivals, storage_options, unannounced_files
 from driftwood.plans.people import all_people_to_avro, name_counts_all_sources
@@ -51,6 +52,7 @@ __all__ = [
     "all_people_to_avro",
     "approx_distinct_names",
     "arrival_delays",
+    "bad_lines",
     "compressed_xml_to_avro",
     "copy_text_files",
     "current_people",
@@ -65,11 +67,14 @@ __all__ = [
     "folder_length_totals",
     "forced_gzip_lines",
     "heavy_hitter_names",
+    "ledger_of_days",
+    "load_days",
     "location_inventory",
     "name_case_variants",
     "name_counts_all_sources",
     "note_length_quantiles",
     "people_history",
+    "people_of_days",
     "quarantine_bad_lines",
     "quarantine_lines",
     "read_exports",

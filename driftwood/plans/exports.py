@@ -10,7 +10,7 @@ from driftwood.operators.records import conform
 from driftwood.plans.xml_records import PERSON
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro
-from driftwood.sources.listed_lines import read_listed_lines
+from driftwood.sources.listed_lines import line_numbers, read_listed_lines
 from driftwood.sources.xml import read_listed_xml, read_xml
 
 
@@ -50,17 +50,23 @@ def read_exports(files: DataFrame) -> DataFrame:
     Returns ``path, complete, ok, name, age``.  A row with ``complete`` is about the
     file: false if it does not decompress or is not one well-formed document.  Any other
     row is a record or a line that is not empty, with ``ok`` false for a line without a
-    valid age.  :func:`export_ledger` and :func:`sound_people` read this.
+    valid age.  :func:`export_ledger` and :func:`sound_people` read this.  Lines also
+    have ``line``, ``start`` and ``nth``, by which :func:`bad_lines` places them.
     """
     listed = files.select("path", _codec(), "row_tag")
     records = read_listed_xml(listed.where(F.col("row_tag").isNotNull()), PERSON)
-    lines = read_listed_lines(listed.where(F.col("row_tag").isNull()), on_error="mark").where("complete IS NOT NULL OR line != ''")
+    lines = read_listed_lines(listed.where(F.col("row_tag").isNull()), on_error="mark", with_position=True).where("complete IS NOT NULL OR line != ''")
     age = strict_int(field(F.col("line"), 2))
     of_record = F.col("complete").isNull()
     people = records.select("path", "complete", F.when(of_record, True).alias("ok"), "name", "age")
-    return people.unionByName(
-        lines.select("path", "complete", F.when(of_record, age.isNotNull()).alias("ok"), field(F.col("line"), 1).alias("name"), age.alias("age"))
-    )
+    bound = [F.when(of_record, age.isNotNull()).alias("ok"), field(F.col("line"), 1).alias("name"), age.alias("age")]
+    return people.unionByName(lines.select("path", "complete", *bound, "line", "start", "nth"), allowMissingColumns=True)
+
+
+def bad_lines(rows: DataFrame) -> DataFrame:
+    """``path, line_no, line`` of the lines without a valid age in :func:`read_exports`."""
+    lines = rows.where(F.col("start").isNotNull())
+    return line_numbers(lines, lines.where(~F.col("ok"))).select("path", "line_no", "line")
 
 
 def export_ledger(rows: DataFrame) -> DataFrame:
@@ -73,9 +79,9 @@ def export_ledger(rows: DataFrame) -> DataFrame:
 
 
 def sound_people(rows: DataFrame) -> DataFrame:
-    """``name, age`` of the people in complete files of :func:`read_exports`."""
+    """``path, name, age`` of the people in complete files of :func:`read_exports`."""
     broken = rows.where(~F.col("complete")).select("path").distinct()
-    return rows.where("ok").join(broken, "path", "left_anti").select("name", "age")
+    return rows.where("ok").join(broken, "path", "left_anti").select("path", "name", "age")
 
 
 def delimited_losses(people: DataFrame) -> DataFrame:

@@ -50,14 +50,16 @@ def write_avro(
     *,
     mode: str = "errorifexists",
     compression: str | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> None:
     """Write Avro container files, with ``avro_schema`` (JSON) in every file header.
 
     Spark matches Avro fields to columns by name; nullable fields must be
     unions with ``null``.  Without a schema the record is named
-    ``topLevelRecord`` and has no defaults.
+    ``topLevelRecord`` and has no defaults.  ``partition_by`` columns become folders
+    and are no part of the records.
     """
-    writer = df.write.format(avro_format(df.sparkSession)).mode(mode)
+    writer = df.write.format(avro_format(df.sparkSession)).mode(mode).partitionBy(*partition_by)
     if avro_schema:
         writer = writer.option("avroSchema", avro_schema)
     if compression:
