@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The places of all documents in sequences of 4096 tokens; a null or empty text has its end token alone."""
+    """The tokens of all documents, and their places in sequences of 4096; a null or empty text has its end token alone."""
     return packing.pack(docs, tokenizer_file(), max_tokens=4096, end_id=1)
 
 

@@ -36,6 +36,12 @@ def test_stages_hand_on_documents(spark, collection):
 def test_the_last_stage_packs_what_is_left(spark, collection):
     packed = corpus_pipeline.run(spark, collection)
     assert packed.count() > 60 and packed.agg({"length": "max"}).first()[0] <= 4096
+    sequences = {}
+    for r in packed.orderBy("sequence_id", "offset").collect():
+        tokens = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(tokens) and r.length == len(r.ids)
+        tokens += r.ids
+    assert all(len(tokens) <= 4096 and tokens[-1] == 1 for tokens in sequences.values())
 
 
 def test_no_documents_stay_none(spark, collection):
