@@ -16,6 +16,9 @@ from driftwood.sources.xml import inspect_xml, read_xml
 PERSON = {"name": "string", "age": "int"}
 RECORD = {"name": "string", "age": "int", "comment": "string"}
 
+#: Documents that a task checks, about: all of them may be in a worker's memory together.
+FILES_PER_TASK = 64
+
 
 def xml_name_counts(
     spark: SparkSession, pattern: str, out: str, row_tag: str = "record", *, prefix: str | None = None
@@ -79,7 +82,8 @@ def xml_validation_report(files: DataFrame) -> DataFrame:
     a file that does not parse, and ``well_formed`` too for one that could not
     be opened.
     """
-    raw = read_listed_files(files, on_error="empty", keep=("root_tag", "row_tag"))
+    tasks = max(2 * files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK + 1)
+    raw = read_listed_files(files, on_error="empty", keep=("root_tag", "row_tag"), partitions=tasks)
     report = inspect_xml(raw, keep=("root_tag", "opened"))
     return report.select(
         "path",

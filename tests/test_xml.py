@@ -6,6 +6,7 @@ import pytest
 from filemaker import put
 
 from driftwood import plans
+from driftwood.plans import xml_validation_report
 from driftwood.sources import inspect_xml, read_xml
 
 DOC = """<?xml version="1.0"?>
@@ -133,3 +134,8 @@ def test_packed_documents_bind_alike(spark, folder, name, pack, options):
     put(folder, f"x/{name}", pack(DOC.split("<person><age/>")[0].encode()))
     with pytest.raises(Exception, match=name):
         read().count()
+
+
+def test_more_documents_are_checked_by_more_tasks(spark):
+    files = spark.range(3200).selectExpr("concat('file:/none/', id) AS path", "'people' AS root_tag", "'person' AS row_tag")
+    assert xml_validation_report(files).rdd.getNumPartitions() > 50
