@@ -79,7 +79,7 @@ def read_xml(
     names a codec (for example gzip) to apply to every file whatever its name.
 
     Plain files larger than ``stretch_bytes`` are read by several tasks; by default
-    that is an equal share of all bytes for each core, between 1 and 128 MB.  Where
+    that is an equal share of all bytes for each core, between 1 and 8 MB.  Where
     files are cut never changes the rows.  Archives are read whole, one task each, and
     zero-byte files, which Spark's scans leave out, have no records.
     """

@@ -306,5 +306,5 @@ def parse_stretches(stretches: DataFrame, names: list[str], root_tag: str | None
 
 
 def stretch_size(spark, total: int | None) -> int:
-    """An equal share of all bytes for each core, between 1 and 128 MB."""
-    return max(1 << 20, min(128 << 20, (total or 0) // max(1, spark.sparkContext.defaultParallelism)))
+    """An equal share of all bytes for each core, between 1 and 8 MB, as tasks hold a stretch in memory."""
+    return max(1 << 20, min(8 << 20, (total or 0) // max(1, spark.sparkContext.defaultParallelism)))

@@ -8,6 +8,7 @@ from filemaker import put
 from driftwood import plans
 from driftwood.plans import xml_validation_report
 from driftwood.sources import inspect_xml, read_xml
+from driftwood.sources.xml_stretches import stretch_size
 
 DOC = """<?xml version="1.0"?>
 <!-- export -->
@@ -139,3 +140,7 @@ def test_packed_documents_bind_alike(spark, folder, name, pack, options):
 def test_more_documents_are_checked_by_more_tasks(spark):
     files = spark.range(3200).selectExpr("concat('file:/none/', id) AS path", "'people' AS root_tag", "'person' AS row_tag")
     assert xml_validation_report(files).rdd.getNumPartitions() > 50
+
+
+def test_large_inputs_are_cut_into_small_stretches(spark):
+    assert stretch_size(spark, 1 << 50) == 8 << 20
