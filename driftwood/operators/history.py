@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_history(deliveries: DataFrame, key: str = "name", value: str = "age") -> DataFrame:
+def value_history(deliveries: DataFrame, key: str = "name", value: str = "age", *, tasks: int | None = None) -> DataFrame:
     """The periods in which each key kept its value.
 
     ``deliveries`` has ``<key>, <value>, modified_at, file_id``, at most one row per
@@ -20,11 +20,15 @@ def value_history(deliveries: DataFrame, key: str = "name", value: str = "age")
     Only a summary of each day passes through the window over a key's whole
     history, and it tells every day how many runs and deliveries came before, and
     where the next run begins.
+
+    ``tasks`` says in how many tasks to do this; by default, as many as the session
+    has shuffle partitions, each of which grows with the deliveries.
     """
+    tasks = tasks or int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     daily = Window.partitionBy("_key", "_day").orderBy("modified_at", "file_id")
     placed = deliveries.select(
         F.struct(key).alias("_key"), F.struct(value).alias("_value"), F.to_date("modified_at").alias("_day"), "modified_at", "file_id"
-    ).select("*", F.row_number().over(daily).cast("long").alias("_place"), F.lag("_value").over(daily).alias("_before"))
+    ).repartition(tasks, "_key", "_day").select("*", F.row_number().over(daily).cast("long").alias("_place"), F.lag("_value").over(daily).alias("_before"))
     turns = (F.col("_place") > 1) & (F.col("_value") != F.col("_before"))
     # Structs compare with = even where the value in them is NULL.
     start = F.struct(F.col("_place").alias("place"), F.col("modified_at").alias("at"))
@@ -36,7 +40,7 @@ def value_history(deliveries: DataFrame, key: str = "name", value: str = "age")
         F.min(F.when(turns, start)).alias("_first_turn"),
         F.min_by("_value", "_place").alias("_opening"),
         F.max_by("_value", "_place").alias("_closing"),
-    )
+    ).repartition(tasks, "_key")
     along = Window.partitionBy("_key").orderBy("_day")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("_key").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)

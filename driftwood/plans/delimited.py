@@ -14,7 +14,7 @@ from driftwood.operators.history import value_history
 from driftwood.operators.records import conform
 from driftwood.session import materialize
 from driftwood.sinks import read_avro, write_avro, write_lines
-from driftwood.sources.files import files_of, read_lines
+from driftwood.sources.files import files_of, read_lines, tasks_for
 
 
 def valid_people(spark: SparkSession, pattern: str) -> DataFrame:
@@ -117,6 +117,17 @@ def current_people(spark: SparkSession, pattern: str, deliveries: DataFrame) ->
     return newest.select("name", "last.age", "last.path")
 
 
+def _delivered_ages(spark: SparkSession, pattern: str, deliveries: DataFrame, tasks: int) -> DataFrame:
+    """The age that each file gives each name, on its last valid line: ``path, name, age, modified_at, file_id``.
+
+    Lines are shuffled by file and name, so a name that is everywhere burdens no task.
+    The deliveries, a short row per file, go to every task instead of the lines to them.
+    """
+    lines = classify_lines(read_lines(spark, pattern, with_order=True)).where("ok").select("path", "name", "age", "place")
+    ages = lines.repartition(tasks, "path", "name").groupBy("path", "name").agg(F.max_by("age", "place").alias("age"))
+    return ages.join(F.broadcast(deliveries.select("path", "modified_at", "file_id")), "path")
+
+
 def people_history(spark: SparkSession, pattern: str, deliveries: DataFrame) -> DataFrame:
     """Which age each name had from when to when: ``name, version, age, valid_from, valid_to, files``.
 
@@ -124,9 +135,8 @@ def people_history(spark: SparkSession, pattern: str, deliveries: DataFrame) ->
     file gives a name the age on its last valid line; a file without the name changes
     nothing.  The versions that still hold are those of :func:`current_people`.
     """
-    lines = classify_lines(read_lines(spark, pattern, with_position=True)).where("ok")
-    ages = lines.groupBy("path", "name").agg(F.max_by("age", "line_no").alias("age"))
-    return value_history(ages.join(deliveries.select("path", "modified_at", "file_id"), "path"))
+    tasks = tasks_for(spark, pattern)
+    return value_history(_delivered_ages(spark, pattern, deliveries, tasks), tasks=tasks)
 
 
 def name_case_variants(spark: SparkSession, pattern: str) -> DataFrame:

@@ -8,6 +8,7 @@ from filemaker import put
 
 from driftwood import plans
 from driftwood.operators import value_history
+from driftwood.sources import files as sources
 
 
 def test_history_of_many_deliveries(spark):
@@ -37,3 +38,16 @@ def test_people_history_ends_with_the_current_people(spark, folder):
     assert {(r.name, r.version, r.age, r.files) for r in found.collect()} == {("Ann", 1, 3, 2), ("Ann", 2, 5, 1), ("Bob", 1, 2, 2), ("", 1, 4, 1), ("Eve", 1, 7, 1)}
     last = {(r.name, r.age) for r in found.where("valid_to IS NULL").collect()}
     assert last == {(r.name, r.age) for r in plans.current_people(spark, f"{folder}/in", files).collect()}
+
+
+def test_tasks_of_histories_grow_with_the_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(sources, "TASK_BYTES", 50)
+    lines = [f"name {i % 70};{i}" for i in range(300)]
+    path = f"file:{put(folder, 'in/a.csv', chr(10).join(lines).encode())}"
+    delivered = spark.createDataFrame([(path, datetime(2026, 3, 1, tzinfo=UTC), 1)], "path STRING, modified_at TIMESTAMP, file_id BIGINT")
+    tasks = sources.tasks_for(spark, f"{folder}/in")
+    assert tasks > 60
+    for plan in (plans.people_history,):
+        found = plan(spark, f"{folder}/in", delivered)
+        assert {r.name: r.age for r in found.collect()} == {f"name {i % 70}": i for i in range(230, 300)}
+        assert found.rdd.getNumPartitions() == tasks
