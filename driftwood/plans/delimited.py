@@ -109,11 +109,11 @@ def current_people(spark: SparkSession, pattern: str, deliveries: DataFrame) ->
     files modified at the same time the one with the highest id counts, and
     within a file the last valid line of a name.  The order of reading does not
     matter, so an older file that turns up late changes nothing that a newer one
-    holds.  Tasks keep one row per name before the shuffle.
+    holds.
     """
-    lines = classify_lines(read_lines(spark, pattern, with_position=True)).where("ok")
-    dated = lines.join(deliveries.select("path", "modified_at", "file_id"), "path")
-    newest = dated.groupBy("name").agg(F.max(F.struct("modified_at", "file_id", "line_no", "age", "path")).alias("last"))
+    tasks = tasks_for(spark, pattern)
+    dated = _delivered_ages(spark, pattern, deliveries, tasks).repartition(tasks, "name")
+    newest = dated.groupBy("name").agg(F.max(F.struct("modified_at", "file_id", "age", "path")).alias("last"))
     return newest.select("name", "last.age", "last.path")
 
 

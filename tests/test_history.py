@@ -47,7 +47,7 @@ def test_tasks_of_histories_grow_with_the_files(spark, folder, monkeypatch):
     delivered = spark.createDataFrame([(path, datetime(2026, 3, 1, tzinfo=UTC), 1)], "path STRING, modified_at TIMESTAMP, file_id BIGINT")
     tasks = sources.tasks_for(spark, f"{folder}/in")
     assert tasks > 60
-    for plan in (plans.people_history,):
+    for plan in (plans.current_people, plans.people_history):
         found = plan(spark, f"{folder}/in", delivered)
         assert {r.name: r.age for r in found.collect()} == {f"name {i % 70}": i for i in range(230, 300)}
         assert found.rdd.getNumPartitions() == tasks
