@@ -34,7 +34,7 @@ def load_days(files: DataFrame, out: str, avro_schema: str) -> DataFrame:
     rows = materialize(read_exports(files), "daily-rows")
     found = materialize(export_ledger(rows), "daily-ledger")
 
-    people = sound_people(rows).join(files.select("path", "day"), "path")
+    people = sound_people(rows).join(F.broadcast(files.select("path", "day")), "path")
     typed = conform(people.select("name", "age", "day"), avro_schema, keep=("day",))
     write_avro(typed, f"{out}/people/load={load}", avro_schema, partition_by=("day",))
     bad_lines(rows).write.parquet(f"{out}/quarantine/load={load}")

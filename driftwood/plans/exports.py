@@ -79,9 +79,12 @@ def export_ledger(rows: DataFrame) -> DataFrame:
 
 
 def sound_people(rows: DataFrame) -> DataFrame:
-    """``path, name, age`` of the people in complete files of :func:`read_exports`."""
+    """``path, name, age`` of the people in complete files of :func:`read_exports`.
+
+    The paths of broken files go to every task, so no people are shuffled.
+    """
     broken = rows.where(~F.col("complete")).select("path").distinct()
-    return rows.where("ok").join(broken, "path", "left_anti").select("path", "name", "age")
+    return rows.where("ok").join(F.broadcast(broken), "path", "left_anti").select("path", "name", "age")
 
 
 def delimited_losses(people: DataFrame) -> DataFrame:

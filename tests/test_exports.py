@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from filemaker import put
 
 from driftwood import plans
+from driftwood.plans import exports
 
 PERSON = '{"type":"record","name":"Person","fields":[{"name":"name","type":["null","string"]},{"name":"age","type":"int"}]}'
 
@@ -72,3 +73,16 @@ def test_sizes_of_listed_files(spark, folder):
     }
     stale = {(r.path.rsplit("/", 1)[1], r.location, r.bytes) for r in plans.stale_partial_uploads(files, places, new).collect()}
     assert stale == {("_tmp_d", None, 4), ("_tmp_gone", "file:/here/", None)}
+
+
+def test_people_are_not_shuffled_to_drop_broken_files(spark):
+    rows = spark.createDataFrame([("a", None, True, "Ann", 1), ("b", None, True, "Bob", 2), ("b", False, None, None, None)], "path STRING, complete BOOLEAN, ok BOOLEAN, name STRING, age INT")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)
+    try:
+        people = exports.sound_people(rows)
+        assert [tuple(r) for r in people.collect()] == [("a", "Ann", 1)]
+        assert "SortMergeJoin" not in people._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(limit, before)
