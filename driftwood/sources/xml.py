@@ -88,7 +88,8 @@ def read_xml(
     packed = packed_name(F.col("_metadata.file_name")) if compression == "auto" else F.lit(True)
     total, largest = files.agg(F.sum("length"), F.max(F.when(~packed, F.col("length")))).first()
     size = stretch_bytes or stretch_size(spark, total)
-    large = ~packed & (F.col("length") > size)
+    # By its metadata alone, a large file is left out before it is opened: a scan would load all of it.
+    large = ~packed & (F.col("_metadata.file_size") > size)
     divided = (largest or 0) > size
     whole = files.where(~large) if divided else files
     records = parse_records(whole.select("path", F.col("content").alias("raw")), row_tag, fields, root_tag, codec=compression)

@@ -108,3 +108,15 @@ def test_a_document_in_another_encoding_is_read_by_one_task(spark, folder):
     text = "<?xml version='1.0' encoding='UTF-16'?><root>" + RECORDS[0] * 50 + "</root>"
     put(folder, "x/large.xml", text.encode("utf-16"))
     assert read(spark, f"{folder}/x", 100) == [("A", 1, None)] * 50
+
+
+def test_files_that_many_tasks_read_are_not_loaded_whole(spark, folder):
+    put(folder, "x/large.xml", b"<root>" + b"<record><name>A</name></record>" * 100 + b"</root>")
+    put(folder, "x/small.xml", b"<root><record/></root>")
+    longest = "spark.sql.sources.binaryFile.maxLength"
+    before = spark.conf.get(longest)
+    spark.conf.set(longest, 1000)
+    try:
+        assert len(read(spark, f"{folder}/x", 500)) == 101
+    finally:
+        spark.conf.set(longest, before)
